@@ -12,14 +12,18 @@ ranges come from ``carrierkpi.first_month`` and ``carrierkpi.last_month``.
 
 from __future__ import annotations
 
-from datetime import date, datetime
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from .functions.period import Period, add_months, month_period
-from .plans import adhoc, metrics, reports
+from .functions.period import Period, month_period
+from .operators import intervals
+from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
+from .plans import activity, adhoc, history, metrics, quality, reports
 from .profile import LONG_PROFILE, WIDE_PROFILE
-from .sources.tables import load_sources
+from .session import output_root
+from .sources.tables import load_sources, read_prefix_history, read_wide_history, table_path
 
 DEFAULT_AS_OF = date(2024, 6, 15)
 DEFAULT_FIRST_MONTH = date(2024, 1, 1)
@@ -135,3 +139,164 @@ def roster_chargeable(spark: SparkSession, root: str) -> DataFrame:
     """Billing roster over the configured month's (S, E)."""
     p = period(spark)
     return adhoc.roster_chargeable(load_sources(spark, root), p.start_ts, p.end_ts)
+
+
+# --- validation and curated copies -------------------------------------------------
+
+def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
+    """Write ``df`` under the output folder (replacing an earlier run) and read it back."""
+    path = f"{output_root(spark)}/{name}"
+    writer = df.write.mode("overwrite")
+    if partition_by:
+        writer = writer.partitionBy(partition_by)
+    writer.parquet(path)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
+def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
+    """Defect counts per source table and check, stored as the gate's result table."""
+    return _stored(spark, quality.source_quality_report(load_sources(spark, root)), "source_quality_report")
+
+
+def orphan_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    return quality.orphan_subscriptions(load_sources(spark, root))
+
+
+def account_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with their first failing check; clean and failing rows are stored apart."""
+    checked = quality.account_quarantine(load_sources(spark, root).accounts)
+    base = output_root(spark)
+    quality.write_quarantine(checked, f"{base}/accounts_accepted", f"{base}/accounts_quarantine")
+    accepted = spark.read.parquet(f"{base}/accounts_accepted").select(
+        "id", "uid", "msisdn", "partner", F.lit(None).cast("string").alias("reason")
+    )
+    return accepted.unionByName(spark.read.parquet(f"{base}/accounts_quarantine"))
+
+
+def subscription_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """One row per subscription id, stored as the curated subscription table."""
+    subs = load_sources(spark, root).subscriptions
+    return _stored(spark, quality.distinct_subscriptions(subs), "mobile_subscriptions_dedup")
+
+
+def shared_msisdn_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shared_msisdn_accounts(load_sources(spark, root).accounts)
+
+
+def shared_uid_accounts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.shared_uid_accounts(load_sources(spark, root).accounts)
+
+
+def multiple_current_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.multiple_current_rows(load_sources(spark, root).subscriptions)
+
+
+def subscriber_joined_view(spark: SparkSession, root: str) -> DataFrame:
+    """The joined account-subscription-user rows, stored once for reuse."""
+    src = load_sources(spark, root)
+    view = subscriber_joined_view_of(src.accounts, src.subscriptions, src.users)
+    return _stored(spark, view, "subscriber_joined_view")
+
+
+# --- KPI history ---------------------------------------------------------------------
+
+def _wide_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_wide_history(spark, table_path(root, "wide_history"))
+
+
+def _prefix_history(spark: SparkSession, root: str) -> DataFrame:
+    return read_prefix_history(spark, table_path(root, "prefix_history"))
+
+
+def prefix_kpi_pivot(spark: SparkSession, root: str) -> DataFrame:
+    return history.prefix_kpi_pivot(_prefix_history(spark, root))
+
+
+def kpi_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    return history.kpi_month_over_month(_prefix_history(spark, root))
+
+
+def kpi_history_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The de-duplicated one-row-per-month history; conflicting months also go to quarantine."""
+    flagged = history.kpi_history_dedup(_wide_history(spark, root))
+    stored = _stored(spark, flagged, "wide_kpi_history_dedup")
+    stored.where(F.col("conflict")).write.mode("overwrite").parquet(f"{output_root(spark)}/wide_kpi_history_conflicts")
+    return stored
+
+
+def kpi_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    return history.kpi_history_gaps(_wide_history(spark, root), _prefix_history(spark, root))
+
+
+def kpi_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
+    p = period(spark)
+    computed = reports.long_report(load_sources(spark, root), p, LONG_PROFILE)
+    return history.kpi_restatement_diff(_prefix_history(spark, root), computed, p)
+
+
+# --- activity over time --------------------------------------------------------------
+
+def partner_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    first, last = month_range(spark)
+    return activity.partner_monthly_summary(load_sources(spark, root), first, last)
+
+
+def churn_rate_by_prefix(spark: SparkSession, root: str) -> DataFrame:
+    first, last = month_range(spark)
+    return activity.churn_rate_by_prefix(load_sources(spark, root), first, last)
+
+
+def access_recency_histogram(spark: SparkSession, root: str) -> DataFrame:
+    return activity.access_recency_histogram(load_sources(spark, root), period(spark))
+
+
+def accounts_by_partner_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return activity.accounts_by_partner_prefix(load_sources(spark, root).accounts)
+
+
+def plan_mix_by_prefix(spark: SparkSession, root: str) -> DataFrame:
+    return activity.plan_mix_by_prefix(load_sources(spark, root), period(spark))
+
+
+def double_billed_numbers(spark: SparkSession, root: str) -> DataFrame:
+    return activity.double_billed_numbers(load_sources(spark, root), period(spark))
+
+
+def partner_billing_extract(spark: SparkSession, root: str) -> DataFrame:
+    """Chargeable numbers per carrier, stored as one extract folder per carrier code."""
+    extract = activity.partner_billing_extract(load_sources(spark, root), period(spark))
+    path = f"{output_root(spark)}/partner_billing_extract"
+    activity.write_billing_extract(extract, path)
+    return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
+
+
+def placeholder_mail_roster(spark: SparkSession, root: str) -> DataFrame:
+    return activity.placeholder_mail_roster(load_sources(spark, root), period(spark))
+
+
+def late_row_restatement(spark: SparkSession, root: str) -> DataFrame:
+    return activity.late_row_restatement(load_sources(spark, root).subscriptions)
+
+
+def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return activity.cohort_retention(load_sources(spark, root).subscriptions)
+
+
+def account_tenure(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.account_tenure(load_sources(spark, root).subscriptions)
+
+
+def coverage_islands(spark: SparkSession, root: str) -> DataFrame:
+    return intervals.coverage_islands(load_sources(spark, root).subscriptions)
+
+
+def approx_tenure_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return activity.approx_tenure_quantiles(load_sources(spark, root))
+
+
+def approx_distinct_numbers_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    return activity.approx_distinct_numbers_by_partner(load_sources(spark, root))
+
+
+def audit_sample_chargeable(spark: SparkSession, root: str) -> DataFrame:
+    return activity.audit_sample_chargeable(load_sources(spark, root), period(spark))

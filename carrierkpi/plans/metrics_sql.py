@@ -172,11 +172,13 @@ ROSTER_CHARGEABLE = f"""SELECT uid, msisdn, "start", "end", unsubscribed FROM (
 WHERE rn = 1"""
 
 
-def render(sql: str, period: Period) -> str:
-    """Fill in the period's bounds."""
+def render(sql: str, period: Period, **extra: object) -> str:
+    """Fill in the period's bounds and any ``extra`` named values (dates as ISO text)."""
+    values = {k: v.isoformat() if hasattr(v, "isoformat") else v for k, v in extra.items()}
     return sql.format(
         S=period.start.isoformat(),
         E=period.end.isoformat(),
         S_EPOCH=period.start_epoch,
         E_EPOCH=period.end_epoch,
+        **values,
     )

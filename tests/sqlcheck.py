@@ -20,11 +20,23 @@ def duck(root: str) -> duckdb.DuckDBPyConnection:
 
 
 def _norm(v):
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, float) and math.isnan(v):
+        return None
     return v
 
 
+def _close(a, b) -> bool:
+    if len(a) != len(b):
+        return False
+    for x, y in zip(a, b):
+        if isinstance(x, float) or isinstance(y, float):
+            if x is None or y is None or not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                return False
+        elif x != y:
+            return False
+    return True
+
+
 def _key(row):
     return tuple((x is None, str(type(x)), x if x is not None else 0) for x in row)
 
@@ -45,6 +57,7 @@ def assert_same(df, con, sql, columns=None):
     cols = columns or df.columns
     got = rows_of_spark(df, cols)
     want = rows_of_duck(con, sql, cols)
-    assert got == want, f"{len(got)} rows from Spark vs {len(want)} from SQL; first diff: " + str(
-        next(((g, w) for g, w in zip(got, want) if g != w), None)
+    same = len(got) == len(want) and all(_close(g, w) for g, w in zip(got, want))
+    assert same, f"{len(got)} rows from Spark vs {len(want)} from SQL; first diff: " + str(
+        next(((g, w) for g, w in zip(got, want) if not _close(g, w)), None)
     )
