@@ -20,9 +20,10 @@ from pyspark.sql import functions as F
 from .functions.period import Period, month_period
 from .operators import intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
-from .plans import activity, adhoc, history, metrics, quality, reports
+from .plans import activity, adhoc, history, metrics, pipeline, quality, reports
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import output_root
+from .sources import kpi_tables, report_files, schemas, tables
 from .sources.tables import load_sources, read_prefix_history, read_wide_history, table_path
 
 DEFAULT_AS_OF = date(2024, 6, 15)
@@ -300,3 +301,91 @@ def approx_distinct_numbers_by_partner(spark: SparkSession, root: str) -> DataFr
 
 def audit_sample_chargeable(spark: SparkSession, root: str) -> DataFrame:
     return activity.audit_sample_chargeable(load_sources(spark, root), period(spark))
+
+
+# --- snapshots, published files and KPI tables -----------------------------------------
+
+def source_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Store an unchanged snapshot of the three sources; one row count per table."""
+    specs = {name: f"{root.rstrip('/')}/{name}.parquet" for name in schemas.SOURCE_SCHEMAS}
+    return tables.source_snapshot(spark, specs, f"{output_root(spark)}/source_snapshot")
+
+
+def _long_target(work: str, table_path: str) -> pipeline.Target:
+    return pipeline.Target(f"{work}/published", LONG_PROFILE.partner, table_path, f"{work}/staging/long")
+
+
+def _wide_target(work: str, table_path: str) -> pipeline.Target:
+    return pipeline.Target(f"{work}/published", WIDE_PROFILE.partner, table_path, f"{work}/staging/wide")
+
+
+def publish_report_csv(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the per-prefix report as CSV under the output folder and read the file back as text."""
+    work = output_root(spark)
+    p = period(spark)
+    staged = kpi_tables.stage(
+        spark, reports.long_report(load_sources(spark, root), p, LONG_PROFILE),
+        f"{work}/staging/long/{p.start.isoformat()}", schemas.LONG_REPORT,
+    )
+    path = report_files.publish_report(staged, f"{work}/published", LONG_PROFILE.partner, p.start)
+    return report_files.read_report_text(spark, path, [f.name for f in schemas.LONG_REPORT.fields])
+
+
+def load_report_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """Publish the month's per-prefix report, append the file to the KPI table, return the table."""
+    p = period(spark)
+    staged = kpi_tables.stage(
+        spark, reports.long_report(load_sources(spark, root), p, LONG_PROFILE),
+        f"{work}/staging/long/{p.start.isoformat()}", schemas.LONG_REPORT,
+    )
+    path = report_files.publish_report(staged, f"{work}/published", LONG_PROFILE.partner, p.start)
+    report_files.load_report_csv(spark, path, table_path)
+    return kpi_tables.read_kpi_table(spark, table_path, schemas.LONG_REPORT)
+
+
+def delete_month_from(spark: SparkSession, table_path: str) -> DataFrame:
+    """Remove the configured month from a per-prefix KPI table and return the table."""
+    kpi_tables.delete_month(spark, table_path, period(spark).start, schemas.LONG_REPORT)
+    return kpi_tables.read_kpi_table(spark, table_path, schemas.LONG_REPORT)
+
+
+def replace_month_in(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """Replace the configured month of a per-prefix KPI table by a fresh report; return the table."""
+    p = period(spark)
+    staged = kpi_tables.stage(
+        spark, reports.long_report(load_sources(spark, root), p, LONG_PROFILE),
+        f"{work}/staging/long/{p.start.isoformat()}", schemas.LONG_REPORT,
+    )
+    kpi_tables.replace_month(spark, table_path, staged, p.start, schemas.LONG_REPORT)
+    return kpi_tables.read_kpi_table(spark, table_path, schemas.LONG_REPORT)
+
+
+def wide_refresh_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """The wide monthly refresh against the KPI table at ``table_path``; returns the report row."""
+    return pipeline.wide_monthly_refresh(spark, load_sources(spark, root), as_of(spark), _wide_target(work, table_path))
+
+
+def long_refresh_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """The long monthly refresh against the KPI table at ``table_path``; returns the report rows."""
+    return pipeline.long_monthly_refresh(spark, load_sources(spark, root), as_of(spark), _long_target(work, table_path))
+
+
+def refresh_all_into(spark: SparkSession, root: str, wide_table: str, long_table: str, work: str) -> DataFrame:
+    """Both monthly refreshes in order, each isolated from the other's failure."""
+    return pipeline.monthly_refresh_all(
+        spark, load_sources(spark, root), as_of(spark), _wide_target(work, wide_table), _long_target(work, long_table)
+    )
+
+
+def wide_backfill_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    first, last = month_range(spark)
+    return pipeline.wide_report_backfill(
+        spark, load_sources(spark, root), first, last, _wide_target(work, table_path)
+    )
+
+
+def long_backfill_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    first, last = month_range(spark)
+    return pipeline.long_report_backfill(
+        spark, load_sources(spark, root), first, last, _long_target(work, table_path)
+    )
