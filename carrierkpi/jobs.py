@@ -12,15 +12,15 @@ ranges come from ``carrierkpi.first_month`` and ``carrierkpi.last_month``.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .functions.period import Period, month_period
-from .operators import intervals
+from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
-from .plans import activity, adhoc, history, metrics, pipeline, quality, reports
+from .plans import activity, adhoc, churn, forecast, history, metrics, pipeline, quality, reports
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import output_root
 from .sources import kpi_tables, report_files, schemas, tables
@@ -389,3 +389,30 @@ def long_backfill_into(spark: SparkSession, root: str, table_path: str, work: st
     return pipeline.long_report_backfill(
         spark, load_sources(spark, root), first, last, _long_target(work, table_path)
     )
+
+
+# --- graphs ------------------------------------------------------------------------------
+
+def subscriber_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts grouped transitively through shared users or numbers."""
+    return components.identity_clusters(load_sources(spark, root).accounts)
+
+
+# --- models ------------------------------------------------------------------------------
+
+DEFAULT_CHURN_CUTOFF = datetime(2024, 7, 1)
+
+
+def churn_cutoff(spark: SparkSession) -> datetime:
+    value = spark.conf.get("carrierkpi.churn_cutoff", None)
+    return datetime.fromisoformat(value) if value else DEFAULT_CHURN_CUTOFF
+
+
+def churn_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
+    """Churn scores of live accounts at the configured cutoff (default 2024-07-01)."""
+    return churn.churn_risk_scoring(load_sources(spark, root), churn_cutoff(spark))
+
+
+def chargeable_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Next month's chargeable numbers per prefix after the configured month."""
+    return forecast.chargeable_forecast(load_sources(spark, root), _prefix_history(spark, root), as_of(spark))
