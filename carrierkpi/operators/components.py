@@ -1,24 +1,29 @@
-"""Connected components of accounts that share a key, by iterative label propagation.
+"""Connected components of accounts that share a key, by label propagation.
 
 Accounts are nodes; two accounts are connected when they share a key (the
 same user, the same number, ...). Instead of emitting every pair of accounts
 that share a key, which is quadratic in the size of a shared group, the graph
-is kept bipartite: accounts on one side, keys on the other. Each round
+stays bipartite: accounts on one side, keys on the other, one membership row
+per (account, key). Labels start as the account ids and only ever decrease,
+so at the fixed point every account carries the smallest id of its
+component.
 
-1. gives every key the smallest label among its accounts, and
-2. gives every account the smallest label among its keys and its own,
-
-both plain aggregates that Spark combines map-side, so a key shared by a
-third of all accounts is reduced in every task before it is shuffled. Labels
-start as the account ids, so at the fixed point every account carries the
-smallest id of its component. The loop stops when a round changes no label;
-each round's labels are checkpointed to the session's checkpoint folder so
-the plan does not grow with the number of rounds and a lost executor only
-recomputes one round.
+The first round is a full pass: each key takes the smallest id among its
+accounts, each account the smallest label among its keys. After that only
+the frontier moves: accounts whose label dropped in the last round offer
+their new label to their keys, and those keys to their other accounts. The
+frontier shrinks quickly, so later rounds join the membership table with a
+small set (which adaptive execution broadcasts once it has measured it)
+instead of reshuffling the whole graph. All steps are aggregates combined
+map-side, so a key shared by a third of all accounts is reduced in every
+task before it is shuffled. Each round's labels are checkpointed to the
+session's checkpoint folder, which keeps the plan from growing with the
+rounds and bounds what a lost executor recomputes.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -37,6 +42,16 @@ def memberships(accounts: DataFrame, keys: dict[str, Column]) -> DataFrame:
     return out.distinct()
 
 
+def _relabel(labels: DataFrame, offers: DataFrame) -> DataFrame:
+    """Apply ``(id, offer)`` to ``(id, label)``; ``changed`` marks labels that dropped."""
+    joined = labels.join(offers, "id", "left")
+    return joined.select(
+        "id",
+        F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
+        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
+    ).checkpoint()
+
+
 def connected_components(nodes: DataFrame, edges_by_key: DataFrame, max_rounds: int = 1000) -> DataFrame:
     """``id, component``: the smallest node id reachable through shared keys.
 
@@ -44,25 +59,22 @@ def connected_components(nodes: DataFrame, edges_by_key: DataFrame, max_rounds:
     Raises if no fixed point is reached within ``max_rounds`` rather than
     returning a partial answer.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    members = edges_by_key.select("id", "key").cache()
-    labels = nodes.select("id", F.col("id").alias("label")).checkpoint()
-    for _ in range(max_rounds):
-        key_label = members.join(labels, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-        offered = members.join(key_label, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        updated = labels.join(offered, "id", "left").select(
-            "id",
-            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-            (F.col("offer") < F.col("label")).alias("changed"),
-        ).checkpoint()
-        changed = updated.where(F.col("changed")).limit(1).count()
-        labels = updated.select("id", "label")
-        if changed == 0:
-            members.unpersist()
-            return labels.withColumnRenamed("label", "component")
-    members.unpersist()
-    raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+    checkpoint_root(nodes.sparkSession)
+    members = edges_by_key.select("id", "key").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        key_min = members.groupBy("key").agg(F.min("id").alias("key_label"))
+        offers = members.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
+        labels = _relabel(nodes.select("id", F.col("id").alias("label")), offers)
+        for _ in range(max_rounds):
+            frontier = labels.where(F.col("changed")).select("id", "label")
+            if frontier.isEmpty():
+                return labels.select("id", F.col("label").alias("component"))
+            key_offer = members.join(frontier, "id").groupBy("key").agg(F.min("label").alias("key_label"))
+            offers = members.join(key_offer, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
+            labels = _relabel(labels.select("id", "label"), offers)
+        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
+    finally:
+        members.unpersist()
 
 
 def identity_clusters(accounts: DataFrame) -> DataFrame:

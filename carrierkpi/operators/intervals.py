@@ -2,22 +2,26 @@
 
 A subscription row covers the half-open interval ``[start, end)``. Rows with
 a NULL end are open and are not counted; rows with ``end < start`` cover
-nothing and are left out too. Rows repeated under one id count once.
+nothing and are left out too. Rows repeated under one id are exact copies:
+they never move a running maximum, and rows are counted distinct by id.
 
 The textbook way to merge intervals is one window per account ordered by
 start with a running maximum of end. That sorts a whole account in one task,
 and one test account can hold a large share of all rows. Here the running
-maximum is computed as a two-level prefix scan instead:
+maximum is a two-level prefix scan instead:
 
 1. rows are split into buckets by (account, day of start) and each bucket is
-   scanned on its own, in parallel;
-2. a per-bucket summary (its largest end, its latest island start) is scanned
-   per account in bucket order, which is one small row per active day;
-3. each row combines the carry from earlier buckets with its in-bucket scan.
-
-Both joins with the summaries use the (account, bucket) partitioning the
-bucket scan already produced, so they add no shuffle of the rows. The final
-islands are an ordinary aggregate.
+   scanned on its own, in parallel, for the largest end before each row;
+2. a per-bucket summary (largest end, start of its last locally opening row)
+   is scanned per account in bucket order, one small row per active day,
+   giving each bucket the largest end of all earlier buckets and the start
+   of the latest island opened before it (a locally opening row opens a real
+   island exactly when its start exceeds everything before the bucket);
+3. each row combines that carry with its in-bucket scan.
+
+The rows are shuffled once, on (account, bucket); the summary is an
+aggregate of the same scan, and joining it back keeps that partitioning.
+The islands themselves are an ordinary aggregate.
 """
 
 from __future__ import annotations
@@ -25,56 +29,55 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-
-def counted_intervals(subs: DataFrame) -> DataFrame:
-    """``mpaid, id, start, end`` of the distinct rows with a counted interval."""
-    return (
-        subs.where(F.col("end").isNotNull() & F.col("start").isNotNull() & (F.col("end") >= F.col("start")))
-        .select("mpaid", "id", "start", "end")
-        .dropDuplicates(["id"])
-    )
+KEYS = ["_null_account", "_account", "bucket"]
 
 
-def _with_carry(rows: DataFrame, summary: DataFrame, value: str, out: str) -> DataFrame:
-    """Attach the largest ``value`` over strictly earlier buckets of the same account.
-
-    Rows without an account (NULL ``mpaid``) are one account of their own, so
-    the join is null-safe.
-    """
-    w = Window.partitionBy("mpaid").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    carry = summary.select(
-        F.col("mpaid").alias("_m"), F.col("bucket").alias("_b"), F.max(value).over(w).alias(out)
-    )
-    cond = rows["mpaid"].eqNullSafe(carry["_m"]) & (rows["bucket"] == carry["_b"])
-    return rows.join(carry, cond, "left").drop("_m", "_b")
+def counted_intervals(subs: DataFrame) -> DataFrame:
+    """``mpaid, id, start, end`` of the rows with a counted interval (copies kept)."""
+    return subs.where(
+        F.col("end").isNotNull() & F.col("start").isNotNull() & (F.col("end") >= F.col("start"))
+    ).select("mpaid", "id", "start", "end")
 
 
 def island_rows(intervals: DataFrame, bucket: str = "day") -> DataFrame:
     """Each interval with ``island_start``: the start of the island it belongs to.
 
     Two intervals are in one island when they overlap or touch (one's end
-    equals the other's start), transitively.
+    equals the other's start), transitively. Rows without an account (NULL
+    ``mpaid``) form one account of their own.
     """
-    rows = intervals.withColumn("bucket", F.date_trunc(bucket, F.col("start")))
-    order = ["start", "end", "id"]
-    in_bucket = Window.partitionBy("mpaid", "bucket").orderBy(*order)
-    before = in_bucket.rowsBetween(Window.unboundedPreceding, -1)
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-    rows = rows.withColumn("prev_in", F.max("end").over(before))
-    ends = rows.groupBy("mpaid", "bucket").agg(F.max("end").alias("bucket_end"))
-    rows = _with_carry(rows, ends, "bucket_end", "prev_out")
-    prev = F.greatest(F.col("prev_in"), F.col("prev_out"))
-    rows = rows.withColumn("opens", prev.isNull() | (F.col("start") > prev))
+    rows = intervals.select(
+        "*",
+        F.col("mpaid").isNull().alias("_null_account"),
+        F.coalesce(F.col("mpaid"), F.lit(0)).alias("_account"),
+        F.date_trunc(bucket, F.col("start")).alias("bucket"),
+    )
+    in_bucket = Window.partitionBy(*KEYS).orderBy("start", "end", "id")
+    rows = rows.withColumn("prev_in", F.max("end").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
 
-    rows = rows.withColumn("island_in", F.max(F.when(F.col("opens"), F.col("start"))).over(upto))
-    opens = rows.groupBy("mpaid", "bucket").agg(
-        F.max(F.when(F.col("opens"), F.col("start"))).alias("bucket_open")
+    local_open = F.col("prev_in").isNull() | (F.col("start") > F.col("prev_in"))
+    summary = rows.groupBy(*KEYS).agg(
+        F.max("end").alias("bucket_end"), F.max(F.when(local_open, F.col("start"))).alias("last_open")
+    )
+    earlier = (
+        Window.partitionBy("_null_account", "_account").orderBy("bucket")
+        .rowsBetween(Window.unboundedPreceding, -1)
+    )
+    summary = summary.withColumn("carry_end", F.max("bucket_end").over(earlier))
+    opened = F.when(
+        F.col("carry_end").isNull() | (F.col("last_open") > F.col("carry_end")), F.col("last_open")
+    )
+    summary = summary.withColumn("bucket_open", opened).withColumn(
+        "carry_open", F.max("bucket_open").over(earlier)
     )
-    rows = _with_carry(rows, opens, "bucket_open", "island_out")
+
+    rows = rows.join(summary.select(*KEYS, "carry_end", "carry_open"), KEYS, "left")
+    prev = F.greatest(F.col("prev_in"), F.col("carry_end"))
+    rows = rows.withColumn("opens", prev.isNull() | (F.col("start") > prev))
+    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    island_in = F.max(F.when(F.col("opens"), F.col("start"))).over(upto)
     return rows.select(
-        "mpaid", "id", "start", "end",
-        F.coalesce(F.col("island_in"), F.col("island_out")).alias("island_start"),
+        "mpaid", "id", "start", "end", F.coalesce(island_in, F.col("carry_open")).alias("island_start")
     )
 
 
@@ -87,7 +90,9 @@ def coverage_islands(subs: DataFrame, bucket: str = "day") -> DataFrame:
 
 def covered_days(subs: DataFrame, bucket: str = "day") -> DataFrame:
     """``mpaid, covered_days``: length in days of the union of counted intervals."""
-    islands = coverage_islands(subs, bucket)
+    islands = island_rows(counted_intervals(subs), bucket).groupBy("mpaid", "island_start").agg(
+        F.max("end").alias("island_end")
+    )
     return islands.groupBy("mpaid").agg(
         F.sum(
             F.timestamp_diff("MICROSECOND", F.col("island_start"), F.col("island_end")) / F.lit(86_400_000_000.0)
