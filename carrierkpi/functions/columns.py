@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import date, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,9 +30,20 @@ def access_time(col: str | Column = "access") -> Column:
 
 
 def access_date(col: str | Column = "access") -> Column:
-    """Unix seconds as the UTC calendar date."""
+    """Unix seconds as the UTC calendar date, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
-    return F.to_date(F.timestamp_seconds(c).cast("timestamp_ntz"))
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(c / F.lit(86400)).cast("int"))
+
+
+def ntz_literal(value: datetime | date) -> Column:
+    """A wall-clock ``timestamp_ntz`` literal.
+
+    Built from ISO text: a Python ``datetime`` literal would be converted
+    through the Python process's local time zone and then the session's.
+    """
+    if not isinstance(value, datetime):
+        value = datetime(value.year, value.month, value.day)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
 
 
 def utc_month(col: str | Column = "access") -> Column:
@@ -45,13 +58,19 @@ def utc_month(col: str | Column = "access") -> Column:
 
 
 def ntz_micros(col: str | Column) -> Column:
-    """Microseconds since 1970-01-01 of a ``timestamp_ntz`` column (zone free)."""
+    """Wall-clock microseconds since 1970-01-01 00:00 of a ``timestamp_ntz`` column.
+
+    Built from the date and time fields, so it never passes through a time
+    zone: two wall-clock times an hour apart are always 3,600,000,000 apart,
+    whatever the session time zone and its daylight-saving rules.
+    """
     c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_diff("MICROSECOND", F.lit("1970-01-01 00:00:00").cast("timestamp_ntz"), c)
+    days = F.datediff(F.to_date(c), F.lit("1970-01-01").cast("date")).cast("long")
+    minutes = (F.hour(c) * 60 + F.minute(c)).cast("long")
+    micros = (F.date_part(F.lit("SECOND"), c) * F.lit(1_000_000)).cast("long")
+    return days * F.lit(86_400_000_000) + minutes * F.lit(60_000_000) + micros
 
 
 def ntz_seconds_between(start: str | Column, end: str | Column) -> Column:
-    """Seconds from ``start`` to ``end`` (both ``timestamp_ntz``), with fractions."""
-    s = F.col(start) if isinstance(start, str) else start
-    e = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("MICROSECOND", s, e) / F.lit(1_000_000.0)
+    """Wall-clock seconds from ``start`` to ``end`` (both ``timestamp_ntz``), with fractions."""
+    return (ntz_micros(end) - ntz_micros(start)) / F.lit(1_000_000.0)

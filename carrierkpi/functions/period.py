@@ -19,6 +19,8 @@ from zoneinfo import ZoneInfo
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from .columns import ntz_literal
+
 
 @dataclass(frozen=True)
 class Period:
@@ -46,11 +48,11 @@ class Period:
 
     def s(self) -> Column:
         """S as a ``timestamp_ntz`` literal."""
-        return F.lit(self.start_ts).cast("timestamp_ntz")
+        return ntz_literal(self.start_ts)
 
     def e(self) -> Column:
         """E as a ``timestamp_ntz`` literal."""
-        return F.lit(self.end_ts).cast("timestamp_ntz")
+        return ntz_literal(self.end_ts)
 
     def month(self) -> Column:
         """S as a ``date`` literal, the value stored in the KPI tables."""

@@ -29,6 +29,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.columns import ntz_micros
+
 KEYS = ["_null_account", "_account", "bucket"]
 
 
@@ -94,9 +96,7 @@ def covered_days(subs: DataFrame, bucket: str = "day") -> DataFrame:
         F.max("end").alias("island_end")
     )
     return islands.groupBy("mpaid").agg(
-        F.sum(
-            F.timestamp_diff("MICROSECOND", F.col("island_start"), F.col("island_end")) / F.lit(86_400_000_000.0)
-        ).alias("covered_days")
+        F.sum((ntz_micros("island_end") - ntz_micros("island_start")) / F.lit(86_400_000_000.0)).alias("covered_days")
     )
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
-from ..functions.columns import phone_prefix
+from ..functions.columns import ntz_literal, phone_prefix
 from ..functions.period import Period
 from ..operators.aggregates import count_unique, count_values, first_per_group
 from ..operators.joins import with_subscriptions
@@ -102,8 +102,8 @@ def roster_chargeable(
     src: Sources, range_start: datetime, range_end: datetime, profile: Profile = LONG_PROFILE
 ) -> DataFrame:
     """One row per number with uncancelled live cover overlapping [range_start, range_end]."""
-    lo = F.lit(range_start).cast("timestamp_ntz")
-    hi = F.lit(range_end).cast("timestamp_ntz")
+    lo = ntz_literal(range_start)
+    hi = ntz_literal(range_end)
     rows = report_rows(src, profile, needs_users=False).where(
         P.not_cancelled() & (F.col("start") < hi) & (F.col("end") >= lo)
     )

@@ -26,7 +26,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..functions.columns import ntz_seconds_between
+from ..functions.columns import ntz_literal, ntz_seconds_between
 from ..sources.tables import Sources
 
 DAY = 86400.0
@@ -42,7 +42,7 @@ FEATURES = [
 
 
 def _ts(t: datetime):
-    return F.lit(t).cast("timestamp_ntz")
+    return ntz_literal(t)
 
 
 def population(subs: DataFrame, cutoff: datetime) -> DataFrame:
@@ -78,7 +78,7 @@ def features(src: Sources, cutoff: datetime) -> DataFrame:
         (ntz_seconds_between(F.min("start"), t) / F.lit(DAY)).alias("tenure_days"),
         (ntz_seconds_between(F.max("start"), t) / F.lit(DAY)).alias("days_since_last_start"),
         F.sum(F.col("end").isNull().cast("int")).alias("open_rows"),
-        F.sum((F.col("start") >= F.lit(cutoff - timedelta(days=90)).cast("timestamp_ntz")).cast("int")).alias("recent_rows"),
+        F.sum((F.col("start") >= _ts(cutoff - timedelta(days=90))).cast("int")).alias("recent_rows"),
         F.sum(F.coalesce((F.col("current") == 1).cast("int"), F.lit(0))).alias("current_rows"),
     )
     pop = population(subs, cutoff).join(per_account, "mpaid", "left")
