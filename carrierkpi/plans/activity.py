@@ -39,30 +39,43 @@ def _clip(lo: Column, hi: Column, first: date, last: date) -> Column:
     return F.when(a <= b, F.sequence(a, b, F.expr("INTERVAL 1 MONTH"))).otherwise(F.array().cast("array<date>"))
 
 
-def _monthly_events(rows: DataFrame, first: date, last: date) -> DataFrame:
+def _tagged(kind: str, months: Column) -> Column:
+    return F.transform(months, lambda m: F.struct(F.lit(kind).alias("kind"), m.alias("month")))
+
+
+def _monthly_events(rows: DataFrame, first: date, last: date, presence: bool = False) -> DataFrame:
     """Rows tagged with each month in [first, last] where they are chargeable, new or cancelling.
 
     ``kind`` is ``c`` (uncancelled cover overlapping the month, ``start < E``
     and ``end >= S``), ``n`` (``S <= start < E``) or ``x`` (``S <= unsubscribed < E``).
+    Each row is expanded once, into the concatenation of its candidate months
+    of each kind, so the scan and the join upstream run once. With
+    ``presence`` every row also gives one ``p`` event in the first month, so a
+    group with rows but no event in the range still appears.
     """
     first, last = first.replace(day=1), last.replace(day=1)
     start_m = F.trunc("start", "month")
-    charge = rows.where(P.not_cancelled() & F.col("end").isNotNull()).select(
-        "*", F.explode(_clip(start_m, F.trunc("end", "month"), first, last)).alias("month"), F.lit("c").alias("kind")
-    )
-    new = rows.where(F.col("start").isNotNull()).select(
-        "*", F.explode(_clip(start_m, start_m, first, last)).alias("month"), F.lit("n").alias("kind")
-    )
     unsub_m = F.trunc("unsubscribed", "month")
-    cancel = rows.where(F.col("unsubscribed").isNotNull()).select(
-        "*", F.explode(_clip(unsub_m, unsub_m, first, last)).alias("month"), F.lit("x").alias("kind")
-    )
-    events = charge.unionByName(new).unionByName(cancel)
+    empty = F.array().cast("array<date>")
+    charge = F.when(
+        F.col("unsubscribed").isNull() & F.col("end").isNotNull() & F.col("start").isNotNull(),
+        _clip(start_m, F.trunc("end", "month"), first, last),
+    ).otherwise(empty)
+    new = F.when(F.col("start").isNotNull(), _clip(start_m, start_m, first, last)).otherwise(empty)
+    cancel = F.when(F.col("unsubscribed").isNotNull(), _clip(unsub_m, unsub_m, first, last)).otherwise(empty)
+    tags = [_tagged("c", charge), _tagged("n", new), _tagged("x", cancel)]
+    if presence:
+        tags.append(_tagged("p", F.array(F.lit(first))))
+    candidates = F.concat(*tags)
+    events = rows.select("*", F.explode(candidates).alias("_e")).select(
+        "*", F.col("_e.kind").alias("kind"), F.col("_e.month").alias("month")
+    ).drop("_e")
     s, e = _month_bounds(F.col("month"))
     ok = (
         ((F.col("kind") == "c") & (F.col("start") < e) & (F.col("end") >= s))
         | ((F.col("kind") == "n") & (F.col("start") >= s) & (F.col("start") < e))
         | ((F.col("kind") == "x") & (F.col("unsubscribed") >= s) & (F.col("unsubscribed") < e))
+        | (F.col("kind") == "p")
     )
     return events.where(ok)
 
@@ -75,22 +88,36 @@ def partner_monthly_summary(src: Sources, first: date, last: date) -> DataFrame:
     """Chargeable, new and cancelling numbers per carrier code and month, all plans.
 
     Every carrier code with a live row gets a row for every month of the
-    range, with zeros where nothing happened.
+    range, with zeros where nothing happened. Distinct (month, carrier, kind,
+    number) tuples are formed first, shuffled on all four columns so a large
+    carrier is spread out; one aggregate per carrier then counts them per
+    month and kind, and the months become rows. One scan and one join.
     """
     rows = (
         with_subscriptions(src.accounts, src.subscriptions)
         .where(P.is_current() & F.col("partner").isNotNull())
         .select(partner_code().alias("partner_code"), "msisdn", "start", "end", "unsubscribed")
     )
-    counts = _monthly_events(rows, first, last).groupBy("month", "partner_code").agg(
-        _distinct_kind("c").alias("chargeable"), _distinct_kind("n").alias("new"), _distinct_kind("x").alias("cancelling")
+    tuples = _monthly_events(rows, first, last, presence=True).select(
+        "month", "partner_code", "kind", "msisdn"
+    ).distinct()
+    months = months_between(first, last)
+    kinds = [("c", "chargeable"), ("n", "new"), ("x", "cancelling")]
+    per_partner = tuples.groupBy("partner_code").agg(
+        *[
+            F.count(F.when((F.col("month") == F.lit(m)) & (F.col("kind") == k), F.col("msisdn"))).alias(f"{k}{i}")
+            for i, m in enumerate(months)
+            for k, _ in kinds
+        ]
+    )
+    by_month = F.array(
+        *[
+            F.struct(F.lit(m).alias("month"), *[F.col(f"{k}{i}").alias(name) for k, name in kinds])
+            for i, m in enumerate(months)
+        ]
     )
-    months = [F.lit(m) for m in months_between(first, last)]
-    grid = rows.select("partner_code").distinct().select("partner_code", F.explode(F.array(*months)).alias("month"))
-    out = grid.join(counts, ["month", "partner_code"], "left")
-    return out.select(
-        "month", "partner_code",
-        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ["chargeable", "new", "cancelling"]],
+    return per_partner.select("partner_code", F.explode(by_month).alias("r")).select(
+        "r.month", "partner_code", *[F.col(f"r.{name}").cast("bigint").alias(name) for _, name in kinds]
     )
 
 
