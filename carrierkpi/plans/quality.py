@@ -35,42 +35,44 @@ def distinct_subscriptions(subs: DataFrame) -> DataFrame:
     return subs.dropDuplicates(["id"])
 
 
-def source_quality_report(src: Sources) -> DataFrame:
-    """Rows failing each named check, per source table (0 allowed)."""
-    a = src.accounts
-    account_checks = a.agg(
-        _count_if(F.col("msisdn").isNull()).alias("null_msisdn"),
-        _count_if(F.col("msisdn").isNotNull() & ~F.col("msisdn").rlike(DIGITS_ONLY)).alias("msisdn_not_digits"),
-        _count_if(F.col("partner").isNull()).alias("null_partner"),
-        _count_if(F.col("partner").isNotNull() & ~F.col("partner").isin(*KNOWN_PARTNERS)).alias(
-            "partner_not_lower_code"
-        ),
-    )
-    users = src.users.select(F.col("uid").alias("user_uid"))
-    missing_user = (
-        a.where(F.col("uid").isNotNull())
-        .join(users, F.col("uid") == F.col("user_uid"), "left_anti")
-        .agg(F.count(F.lit(1)).alias("uid_without_user"))
+ACCOUNT_CHECKS = ["null_msisdn", "msisdn_not_digits", "null_partner", "partner_not_lower_code", "uid_without_user"]
+SUBSCRIPTION_CHECKS = ["repeated_ids", "orphan_rows", "null_end", "end_before_start", "null_plan", "late_rows"]
+USER_CHECKS = ["null_mail", "placeholder_mail", "zero_access", "null_access"]
+
+
+def _account_checks(accounts: DataFrame, users: DataFrame) -> DataFrame:
+    """One pass over accounts: per-row checks and shared numbers, per number first."""
+    known = users.select(F.col("uid").alias("user_uid"), F.lit(True).alias("has_user"))
+    rows = accounts.join(known, F.col("uid") == F.col("user_uid"), "left")
+    flags = {
+        "null_msisdn": F.col("msisdn").isNull(),
+        "msisdn_not_digits": F.col("msisdn").isNotNull() & ~F.col("msisdn").rlike(DIGITS_ONLY),
+        "null_partner": F.col("partner").isNull(),
+        "partner_not_lower_code": F.col("partner").isNotNull() & ~F.col("partner").isin(*KNOWN_PARTNERS),
+        "uid_without_user": F.col("uid").isNotNull() & F.col("has_user").isNull(),
+    }
+    per_number = rows.groupBy("msisdn").agg(
+        F.count(F.lit(1)).alias("n"), *[_count_if(cond).alias(name) for name, cond in flags.items()]
     )
-    shared = (
-        a.where(F.col("msisdn").isNotNull())
-        .groupBy("msisdn")
-        .agg(F.count(F.lit(1)).alias("n"))
-        .agg(F.coalesce(F.sum(F.when(F.col("n") >= 2, F.col("n"))), F.lit(0)).cast("bigint").alias("shared_msisdn"))
+    return per_number.agg(
+        *[F.sum(name).cast("bigint").alias(name) for name in flags],
+        F.sum(F.when(F.col("msisdn").isNotNull() & (F.col("n") >= 2), F.col("n"))).cast("bigint").alias("shared_msisdn"),
     )
-    accounts = account_checks.crossJoin(missing_user).crossJoin(shared)
 
-    per_id = src.subscriptions.groupBy("id").agg(
+
+def _subscription_checks(subs: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Checks over distinct subscription ids (copies counted once)."""
+    per_id = subs.groupBy("id").agg(
         F.count(F.lit(1)).alias("copies"),
         F.first("mpaid").alias("mpaid"),
         F.first("start").alias("start"),
         F.first("end").alias("end"),
-        F.first("provider_plan", ignorenulls=False).alias("provider_plan"),
+        F.first("provider_plan").alias("provider_plan"),
         F.first("created").alias("created"),
     )
-    account_ids = src.accounts.select(F.col("id").alias("account_id"))
+    account_ids = accounts.select(F.col("id").alias("account_id"))
     with_account = per_id.join(account_ids, F.col("mpaid") == F.col("account_id"), "left")
-    subscriptions = with_account.agg(
+    return with_account.agg(
         _count_if(F.col("copies") > 1).alias("repeated_ids"),
         _count_if(F.col("account_id").isNull()).alias("orphan_rows"),
         _count_if(F.col("end").isNull()).alias("null_end"),
@@ -78,29 +80,30 @@ def source_quality_report(src: Sources) -> DataFrame:
         _count_if(F.col("provider_plan").isNull()).alias("null_plan"),
         _count_if(F.col("created") > F.col("start") + F.expr("INTERVAL 1 DAY")).alias("late_rows"),
     )
-    u = src.users
-    user_checks = u.agg(
+
+
+def _user_checks(users: DataFrame) -> DataFrame:
+    return users.agg(
         _count_if(F.col("mail").isNull()).alias("null_mail"),
         _count_if(F.lower(F.col("mail")).contains("placeholder")).alias("placeholder_mail"),
         _count_if(F.col("access") == 0).alias("zero_access"),
         _count_if(F.col("access").isNull()).alias("null_access"),
     )
-    return (
-        _long_form(
-            "mobile_accounts",
-            accounts,
-            ["null_msisdn", "msisdn_not_digits", "null_partner", "partner_not_lower_code", "uid_without_user", "shared_msisdn"],
-        )
-        .unionByName(
-            _long_form(
-                "mobile_subscriptions",
-                subscriptions,
-                ["repeated_ids", "orphan_rows", "null_end", "end_before_start", "null_plan", "late_rows"],
-            )
-        )
-        .unionByName(
-            _long_form("app_users", user_checks, ["null_mail", "placeholder_mail", "zero_access", "null_access"])
-        )
+
+
+def source_quality_report(src: Sources) -> DataFrame:
+    """Rows failing each named check, per source table (0 allowed).
+
+    Each table is read once for its own checks; the per-table results are
+    turned into rows and stacked.
+    """
+    accounts = _long_form("mobile_accounts", _account_checks(src.accounts, src.users), ACCOUNT_CHECKS + ["shared_msisdn"])
+    subscriptions = _long_form(
+        "mobile_subscriptions", _subscription_checks(src.subscriptions, src.accounts), SUBSCRIPTION_CHECKS
+    )
+    users = _long_form("app_users", _user_checks(src.users), USER_CHECKS)
+    return accounts.unionByName(subscriptions).unionByName(users).select(
+        "table_name", "check_name", F.coalesce(F.col("bad_rows"), F.lit(0)).cast("bigint").alias("bad_rows")
     )
 
 
