@@ -416,3 +416,16 @@ def churn_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
 def chargeable_forecast(spark: SparkSession, root: str) -> DataFrame:
     """Next month's chargeable numbers per prefix after the configured month."""
     return forecast.chargeable_forecast(load_sources(spark, root), _prefix_history(spark, root), as_of(spark))
+
+
+def prefix_history_dedup(spark: SparkSession, root: str) -> DataFrame:
+    """The de-duplicated per-prefix history; conflicting groups also go to quarantine."""
+    flagged = history.prefix_history_dedup(_prefix_history(spark, root))
+    stored = _stored(spark, flagged, "prefix_kpi_history_dedup")
+    stored.where(F.col("conflict")).write.mode("overwrite").parquet(f"{output_root(spark)}/prefix_kpi_history_conflicts")
+    return stored
+
+
+def reactivations_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts whose cover resumed after a gap, per month and carrier code."""
+    return activity.reactivations_by_month(load_sources(spark, root))

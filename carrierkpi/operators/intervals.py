@@ -41,13 +41,8 @@ def counted_intervals(subs: DataFrame) -> DataFrame:
     ).select("mpaid", "id", "start", "end")
 
 
-def island_rows(intervals: DataFrame, bucket: str = "day") -> DataFrame:
-    """Each interval with ``island_start``: the start of the island it belongs to.
-
-    Two intervals are in one island when they overlap or touch (one's end
-    equals the other's start), transitively. Rows without an account (NULL
-    ``mpaid``) form one account of their own.
-    """
+def _scan(intervals: DataFrame, bucket: str) -> DataFrame:
+    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``."""
     rows = intervals.select(
         "*",
         F.col("mpaid").isNull().alias("_null_account"),
@@ -79,7 +74,31 @@ def island_rows(intervals: DataFrame, bucket: str = "day") -> DataFrame:
     upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     island_in = F.max(F.when(F.col("opens"), F.col("start"))).over(upto)
     return rows.select(
-        "mpaid", "id", "start", "end", F.coalesce(island_in, F.col("carry_open")).alias("island_start")
+        "mpaid", "id", "start", "end", prev.alias("prev"), "opens",
+        F.coalesce(island_in, F.col("carry_open")).alias("island_start"),
+    )
+
+
+def island_rows(intervals: DataFrame, bucket: str = "day") -> DataFrame:
+    """Each interval with ``island_start``: the start of the island it belongs to.
+
+    Two intervals are in one island when they overlap or touch (one's end
+    equals the other's start), transitively. Rows without an account (NULL
+    ``mpaid``) form one account of their own.
+    """
+    return _scan(intervals, bucket).select("mpaid", "id", "start", "end", "island_start")
+
+
+def island_openings(intervals: DataFrame, bucket: str = "day") -> DataFrame:
+    """``mpaid, island_start, previous_end`` for every island after an account's first.
+
+    The row that opens an island is the one whose start exceeds every earlier
+    end of its account; that largest earlier end is where the previous island
+    stopped, so gaps come straight out of the prefix scan.
+    """
+    rows = _scan(intervals, bucket)
+    return rows.where(F.col("opens") & F.col("prev").isNotNull()).select(
+        "mpaid", F.col("start").alias("island_start"), F.col("prev").alias("previous_end")
     )
 
 

@@ -18,6 +18,17 @@ SELECT mpaid, min("start") AS island_start, max("end") AS island_end, count(DIST
 FROM g GROUP BY mpaid, island
 """
 
+REACTIVATIONS_BY_MONTH = ISLAND_ROWS + """,
+islands AS (SELECT mpaid, min("start") AS s, max("end") AS e FROM g GROUP BY mpaid, island),
+ordered AS (SELECT *, lag(e) OVER (PARTITION BY mpaid ORDER BY s) AS previous_end FROM islands)
+SELECT CAST(date_trunc('month', o.s) AS DATE) AS month, lower(a.partner) AS partner_code,
+       count(*) AS reactivations, count(DISTINCT o.mpaid) AS accounts,
+       avg((epoch_us(o.s) - epoch_us(o.previous_end)) / 86400000000.0) AS mean_gap_days
+FROM ordered o JOIN mobile_accounts a ON a.id = o.mpaid
+WHERE o.previous_end IS NOT NULL AND a.partner IS NOT NULL
+GROUP BY 1, 2
+"""
+
 ACCOUNT_TENURE = ISLAND_ROWS + """,
 islands AS (SELECT mpaid, min("start") AS s, max("end") AS e FROM g GROUP BY mpaid, island),
 days AS (SELECT mpaid, sum((epoch_us(e) - epoch_us(s)) / 86400000000.0) AS covered_days FROM islands GROUP BY mpaid)

@@ -15,10 +15,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import predicates as P
-from ..functions.columns import partner_code, phone_prefix, utc_month
+from ..functions.columns import ntz_micros, partner_code, phone_prefix, utc_month
 from ..functions.period import Period, months_between
 from ..operators.aggregates import count_unique
-from ..operators.intervals import account_tenure
+from ..operators.intervals import account_tenure, counted_intervals, island_openings
 from ..operators.joins import joined_rows, with_subscriptions
 from ..profile import LONG_PROFILE, WIDE_PROFILE, Profile
 from ..sources.tables import Sources
@@ -317,3 +317,24 @@ def audit_sample_chargeable(
     first = ranked.withColumn("n1", F.row_number().over(w1)).where(F.col("n1") <= k)
     w2 = Window.partitionBy("prefix").orderBy("r", "msisdn")
     return first.withColumn("n2", F.row_number().over(w2)).where(F.col("n2") <= k).select("prefix", "msisdn")
+
+
+def reactivations_by_month(src: Sources) -> DataFrame:
+    """Accounts whose cover resumed after a real gap, per month of the restart and carrier code.
+
+    Islands are the merged periods of ``coverage_islands``; every island after
+    an account's first is a reactivation, its gap the time since the previous
+    island ended. One row per (month, partner_code): reactivations, distinct
+    accounts and the mean gap in days. Accounts without a partner are left out.
+    """
+    openings = island_openings(counted_intervals(src.subscriptions))
+    accounts = src.accounts.where(F.col("partner").isNotNull()).select(
+        F.col("id").alias("account_id"), partner_code().alias("partner_code")
+    )
+    rows = openings.join(accounts, F.col("mpaid") == F.col("account_id"), "inner")
+    gap_days = (ntz_micros("island_start") - ntz_micros("previous_end")) / F.lit(86_400_000_000.0)
+    return rows.groupBy(F.trunc("island_start", "month").alias("month"), "partner_code").agg(
+        F.count(F.lit(1)).alias("reactivations"),
+        F.count_distinct("mpaid").alias("accounts"),
+        F.avg(gap_days).alias("mean_gap_days"),
+    )

@@ -61,6 +61,25 @@ def kpi_history_dedup(history: DataFrame) -> DataFrame:
     return rows.join(per_month, "month").select("month", *WIDE_COUNTS, "conflict")
 
 
+def prefix_history_dedup(history: DataFrame) -> DataFrame:
+    """Distinct rows of the per-prefix history, flagged when their (month, prefix, metric) conflicts.
+
+    A group conflicts when it holds two or more distinct rows, i.e. different
+    counts for the same month, prefix and label; such rows are kept, flagged.
+    """
+    rows = history.distinct()
+    per_key = rows.groupBy("month", "prefix", "metric").agg((F.count(F.lit(1)) >= 2).alias("conflict")).select(
+        F.col("month").alias("k_month"), F.col("prefix").alias("k_prefix"), F.col("metric").alias("k_metric"),
+        "conflict",
+    )
+    cond = (
+        (F.col("month") == F.col("k_month"))
+        & F.col("prefix").eqNullSafe(F.col("k_prefix"))
+        & (F.col("metric") == F.col("k_metric"))
+    )
+    return rows.join(per_key, cond).select("month", "prefix", "subscribers", "metric", "conflict")
+
+
 def kpi_history_gaps(wide_history: DataFrame, prefix_history: DataFrame) -> DataFrame:
     """Months missing between each table's first and last stored month."""
 

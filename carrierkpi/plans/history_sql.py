@@ -41,6 +41,13 @@ WITH d AS (SELECT DISTINCT * FROM wide_kpi_history)
 SELECT d.*, count(*) OVER (PARTITION BY month) >= 2 AS conflict FROM d
 """
 
+PREFIX_HISTORY_DEDUP = """
+WITH d AS (SELECT DISTINCT * FROM prefix_kpi_history)
+SELECT month, prefix, subscribers, metric,
+       count(*) OVER (PARTITION BY month, prefix, metric) >= 2 AS conflict
+FROM d
+"""
+
 KPI_HISTORY_GAPS = """
 WITH w AS (SELECT DISTINCT month FROM wide_kpi_history),
      p AS (SELECT DISTINCT month FROM prefix_kpi_history),

@@ -10,6 +10,7 @@ part file, and publishing again replaces it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -59,13 +60,20 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType = schemas
     )
 
 
-def load_report_csv(spark: SparkSession, path: str, table_path: str, schema: StructType = schemas.LONG_REPORT) -> None:
-    """Append a published file to a month-partitioned KPI table, all or nothing.
+def load_report_csv(
+    spark: SparkSession, path: str, target: str | Mapping[str, str], schema: StructType = schemas.LONG_REPORT
+) -> None:
+    """Append a published file to a KPI table, all or nothing.
 
-    A malformed line fails the load and leaves the table unchanged. Loading
-    twice appends twice.
+    ``target`` is the path of a month-partitioned Parquet table, or Spark JDBC
+    options (``url``, ``dbtable`` and credentials) of a warehouse table. A
+    malformed line fails the load and leaves a Parquet table unchanged.
+    Loading twice appends twice.
     """
     parsed = read_report_csv(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
-    # The append job parses every field; if any line fails, Spark aborts the
-    # job before its commit and no file of it becomes part of the table.
-    parsed.write.mode("append").partitionBy("month").parquet(table_path)
+    if isinstance(target, str):
+        # The append job parses every field; if any line fails, Spark aborts
+        # the job before its commit and no file of it becomes part of the table.
+        parsed.write.mode("append").partitionBy("month").parquet(target)
+    else:
+        parsed.write.format("jdbc").options(**dict(target)).mode("append").save()

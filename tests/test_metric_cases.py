@@ -124,3 +124,23 @@ def test_repeated_subscription_rows_change_nothing(spark):
     once = sorted(tuple(r) for r in reports.long_report(src, p).collect())
     twice = sorted(tuple(r) for r in reports.long_report(doubled, p).collect())
     assert once == twice
+
+
+def test_duplicate_subscription_row_changes_only_row_count(spark):
+    from carrierkpi.plans import adhoc
+
+    p = month_period(AS_OF)
+    src = _sources(spark, "beta", {"uid": None})
+    doubled = Sources(src.accounts, src.subscriptions.unionByName(src.subscriptions), src.users)
+
+    def everything(s):
+        out = {"long": sorted(map(tuple, reports.long_report(s, p).collect()))}
+        for name in ("cumulative_users", "confirmed_email", "new_subscribers"):
+            out[name] = sorted(map(tuple, adhoc.adhoc_count(s, name, p).collect()))
+        out["cancelled_on_join"] = sorted(map(tuple, adhoc.adhoc_cancelled_on_join(s, p).collect()))
+        out["rows"] = sorted(map(tuple, adhoc.adhoc_unconfirmed_rows(s, p).collect()))
+        return out
+
+    once, twice = everything(src), everything(doubled)
+    assert {k for k in once if once[k] != twice[k]} == {"rows"}
+    assert twice["rows"] == [("551", 2)]

@@ -70,6 +70,8 @@ CASES = {
     "cohort_retention": activity_sql.COHORT_RETENTION,
     "account_tenure": intervals_sql.ACCOUNT_TENURE,
     "coverage_islands": intervals_sql.COVERAGE_ISLANDS,
+    "prefix_history_dedup": history_sql.PREFIX_HISTORY_DEDUP,
+    "reactivations_by_month": intervals_sql.REACTIVATIONS_BY_MONTH,
 }
 
 
