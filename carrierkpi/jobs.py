@@ -37,10 +37,12 @@ def _conf_date(spark: SparkSession, key: str, default: date) -> date:
 
 
 def as_of(spark: SparkSession) -> date:
+    """The report day: the ``carrierkpi.as_of`` setting, else ``DEFAULT_AS_OF``."""
     return _conf_date(spark, "carrierkpi.as_of", DEFAULT_AS_OF)
 
 
 def month_range(spark: SparkSession) -> tuple[date, date]:
+    """First and last month of range queries, from the session settings or the defaults."""
     return (
         _conf_date(spark, "carrierkpi.first_month", DEFAULT_FIRST_MONTH),
         _conf_date(spark, "carrierkpi.last_month", DEFAULT_LAST_MONTH),
@@ -48,6 +50,7 @@ def month_range(spark: SparkSession) -> tuple[date, date]:
 
 
 def period(spark: SparkSession, tz: str = "UTC") -> Period:
+    """The report period (S, E) of the configured month."""
     return month_period(as_of(spark), tz)
 
 
@@ -109,30 +112,37 @@ def approx_long_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def adhoc_cumulative_users(spark: SparkSession, root: str) -> DataFrame:
+    """Linked users per prefix with a live row started by E's midnight."""
     return adhoc.adhoc_count(load_sources(spark, root), "cumulative_users", period(spark))
 
 
 def adhoc_confirmed_email(spark: SparkSession, root: str) -> DataFrame:
+    """Linked, uncancelled numbers per prefix started before E."""
     return adhoc.adhoc_count(load_sources(spark, root), "confirmed_email", period(spark))
 
 
 def adhoc_new_subscribers(spark: SparkSession, root: str) -> DataFrame:
+    """Linked users per prefix whose uncancelled live row started in the month, before E."""
     return adhoc.adhoc_count(load_sources(spark, root), "new_subscribers", period(spark))
 
 
 def adhoc_cancelled_on_join(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct numbers per prefix over all accounts (the conditions sit in the join)."""
     return adhoc.adhoc_cancelled_on_join(load_sources(spark, root), period(spark))
 
 
 def adhoc_unconfirmed_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Joined rows (not distinct) per prefix of unlinked, uncancelled live rows started before E."""
     return adhoc.adhoc_unconfirmed_rows(load_sources(spark, root), period(spark))
 
 
 def roster_active(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user whose latest access falls in the month, with mail."""
     return adhoc.roster_active(load_sources(spark, root), period(spark))
 
 
 def roster_inactive(spark: SparkSession, root: str) -> DataFrame:
+    """One row per user whose latest access is before the month, with mail."""
     return adhoc.roster_inactive(load_sources(spark, root), period(spark))
 
 
@@ -160,6 +170,7 @@ def source_quality_report(spark: SparkSession, root: str) -> DataFrame:
 
 
 def orphan_subscriptions(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct subscription rows whose account does not exist."""
     return quality.orphan_subscriptions(load_sources(spark, root))
 
 
@@ -181,14 +192,17 @@ def subscription_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def shared_msisdn_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers held by two or more accounts."""
     return quality.shared_msisdn_accounts(load_sources(spark, root).accounts)
 
 
 def shared_uid_accounts(spark: SparkSession, root: str) -> DataFrame:
+    """Users linked to two or more accounts."""
     return quality.shared_uid_accounts(load_sources(spark, root).accounts)
 
 
 def multiple_current_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts with two or more live subscription rows."""
     return quality.multiple_current_rows(load_sources(spark, root).subscriptions)
 
 
@@ -210,10 +224,12 @@ def _prefix_history(spark: SparkSession, root: str) -> DataFrame:
 
 
 def prefix_kpi_pivot(spark: SparkSession, root: str) -> DataFrame:
+    """The per-prefix history as one row per (month, prefix), one column per metric."""
     return history.prefix_kpi_pivot(_prefix_history(spark, root))
 
 
 def kpi_month_over_month(spark: SparkSession, root: str) -> DataFrame:
+    """Each stored per-prefix value next to the previous calendar month's."""
     return history.kpi_month_over_month(_prefix_history(spark, root))
 
 
@@ -226,10 +242,12 @@ def kpi_history_dedup(spark: SparkSession, root: str) -> DataFrame:
 
 
 def kpi_history_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Months missing inside each history table's span."""
     return history.kpi_history_gaps(_wide_history(spark, root), _prefix_history(spark, root))
 
 
 def kpi_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
+    """Differences between the stored month and a fresh per-prefix report."""
     p = period(spark)
     computed = reports.long_report(load_sources(spark, root), p, LONG_PROFILE)
     return history.kpi_restatement_diff(_prefix_history(spark, root), computed, p)
@@ -238,28 +256,34 @@ def kpi_restatement_diff(spark: SparkSession, root: str) -> DataFrame:
 # --- activity over time --------------------------------------------------------------
 
 def partner_monthly_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Chargeable, new and cancelling numbers per carrier code and month of the range."""
     first, last = month_range(spark)
     return activity.partner_monthly_summary(load_sources(spark, root), first, last)
 
 
 def churn_rate_by_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Cancelled over chargeable numbers per month of the range and prefix."""
     first, last = month_range(spark)
     return activity.churn_rate_by_prefix(load_sources(spark, root), first, last)
 
 
 def access_recency_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """Linked users by carrier code and whole months since their latest access."""
     return activity.access_recency_histogram(load_sources(spark, root), period(spark))
 
 
 def accounts_by_partner_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts, numbers and linked accounts per carrier code and prefix."""
     return activity.accounts_by_partner_prefix(load_sources(spark, root).accounts)
 
 
 def plan_mix_by_prefix(spark: SparkSession, root: str) -> DataFrame:
+    """Chargeable numbers per prefix and provider plan, the excluded plan included."""
     return activity.plan_mix_by_prefix(load_sources(spark, root), period(spark))
 
 
 def double_billed_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers chargeable through two or more subscription rows in the month."""
     return activity.double_billed_numbers(load_sources(spark, root), period(spark))
 
 
@@ -272,34 +296,42 @@ def partner_billing_extract(spark: SparkSession, root: str) -> DataFrame:
 
 
 def placeholder_mail_roster(spark: SparkSession, root: str) -> DataFrame:
+    """Covered wide-profile accounts whose user still has a placeholder email."""
     return activity.placeholder_mail_roster(load_sources(spark, root), period(spark))
 
 
 def late_row_restatement(spark: SparkSession, root: str) -> DataFrame:
+    """Months with subscription rows written after the month had closed."""
     return activity.late_row_restatement(load_sources(spark, root).subscriptions)
 
 
 def cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Accounts of each first-subscription month still covered k months later."""
     return activity.cohort_retention(load_sources(spark, root).subscriptions)
 
 
 def account_tenure(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: first start, last end, rows and days covered."""
     return intervals.account_tenure(load_sources(spark, root).subscriptions)
 
 
 def coverage_islands(spark: SparkSession, root: str) -> DataFrame:
+    """Each account's merged periods of continuous cover."""
     return intervals.coverage_islands(load_sources(spark, root).subscriptions)
 
 
 def approx_tenure_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate p50, p90 and p99 of covered days per carrier code."""
     return activity.approx_tenure_quantiles(load_sources(spark, root))
 
 
 def approx_distinct_numbers_by_partner(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct numbers per carrier code among subscribed accounts."""
     return activity.approx_distinct_numbers_by_partner(load_sources(spark, root))
 
 
 def audit_sample_chargeable(spark: SparkSession, root: str) -> DataFrame:
+    """A seeded uniform sample of up to 20 chargeable numbers per prefix."""
     return activity.audit_sample_chargeable(load_sources(spark, root), period(spark))
 
 
@@ -378,6 +410,7 @@ def refresh_all_into(spark: SparkSession, root: str, wide_table: str, long_table
 
 
 def wide_backfill_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """Recompute and replace the one-row report for every month of the configured range."""
     first, last = month_range(spark)
     return pipeline.wide_report_backfill(
         spark, load_sources(spark, root), first, last, _wide_target(work, table_path)
@@ -385,6 +418,7 @@ def wide_backfill_into(spark: SparkSession, root: str, table_path: str, work: st
 
 
 def long_backfill_into(spark: SparkSession, root: str, table_path: str, work: str) -> DataFrame:
+    """Recompute and replace the per-prefix report for every month of the configured range."""
     first, last = month_range(spark)
     return pipeline.long_report_backfill(
         spark, load_sources(spark, root), first, last, _long_target(work, table_path)
@@ -404,6 +438,7 @@ DEFAULT_CHURN_CUTOFF = datetime(2024, 7, 1)
 
 
 def churn_cutoff(spark: SparkSession) -> datetime:
+    """The churn cutoff: the ``carrierkpi.churn_cutoff`` setting, else ``DEFAULT_CHURN_CUTOFF``."""
     value = spark.conf.get("carrierkpi.churn_cutoff", None)
     return datetime.fromisoformat(value) if value else DEFAULT_CHURN_CUTOFF
 
