@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import calendar
 from dataclasses import dataclass
-from datetime import date, datetime, timedelta, timezone
+from datetime import date, datetime, timezone
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
@@ -92,7 +92,3 @@ def months_between(first: date, last: date) -> list[date]:
         out.append(start)
         start = add_months(start, 1)
     return out
-
-
-def day_after(day: date) -> date:
-    return day + timedelta(days=1)

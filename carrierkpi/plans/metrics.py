@@ -19,7 +19,6 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from ..functions import predicates as P
 from ..functions.columns import phone_prefix
@@ -138,7 +137,3 @@ def long_metric(src: Sources, metric: Metric, period: Period, profile: Profile =
     """One row per phone prefix with a kept row: ``prefix, subscribers``."""
     rows = report_rows(src, profile, metric.needs_users).where(metric.rule(profile, period))
     return count_unique(rows, metric.key, by=[phone_prefix("msisdn", profile.prefix_len).alias("prefix")])
-
-
-def prefix_counts_frame(df: DataFrame) -> DataFrame:
-    return df.select(F.col("prefix").cast("string"), F.col("subscribers").cast("bigint"))

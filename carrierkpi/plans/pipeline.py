@@ -14,6 +14,7 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -99,10 +100,9 @@ def _backfill(
     """
     months = months_between(first, last)
     log_path = f"{target.staging_path}/_progress/{months[0].isoformat()}_{months[-1].isoformat()}"
-    done: set[date] = set()
     try:
         done = {r["month"] for r in spark.read.parquet(log_path).select("month").distinct().collect()}
-    except Exception:
+    except AnalysisException:
         done = set()
     for m in months:
         if m in done:
