@@ -7,20 +7,21 @@ they never move a running maximum, and rows are counted distinct by id.
 
 The textbook way to merge intervals is one window per account ordered by
 start with a running maximum of end. That sorts a whole account in one task,
-and one test account can hold a large share of all rows. Here the running
-maximum is a two-level prefix scan instead:
-
-1. rows are split into buckets by (account, day of start) and each bucket is
-   scanned on its own, in parallel, for the largest end before each row;
-2. a per-bucket summary (largest end, start of its last locally opening row)
-   is scanned per account in bucket order, one small row per active day,
-   giving each bucket the largest end of all earlier buckets and the start
-   of the latest island opened before it (a locally opening row opens a real
-   island exactly when its start exceeds everything before the bucket);
-3. each row combines that carry with its in-bucket scan.
-
-The rows are shuffled once, on (account, bucket); the summary is an
-aggregate of the same scan, and joining it back keeps that partitioning.
+and one account can hold a large share of all rows, even on a single day.
+Here the running maximum is a two-level prefix scan over ranges instead:
+
+1. rows are range-partitioned on (account, start, end, id), so Spark samples
+   the order and cuts it into pieces of similar size wherever the rows are,
+   splitting a hot account into many consecutive pieces; each piece of each
+   account is scanned on its own, in parallel, for the largest end before
+   each row;
+2. a summary per (account, piece) (largest end, start of its last locally
+   opening row) is scanned per account in piece order, at most one small row
+   per piece, giving each piece the largest end of all earlier pieces and the
+   start of the latest island opened before it (a locally opening row opens
+   a real island exactly when its start exceeds everything before the piece);
+3. each row combines that carry with its in-piece scan.
+
 The islands themselves are an ordinary aggregate.
 """
 
@@ -30,8 +31,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz_micros
+from ..session import checkpoint_root
 
-KEYS = ["_null_account", "_account", "bucket"]
+KEYS = ["_null_account", "_account", "piece"]
 
 
 def counted_intervals(subs: DataFrame) -> DataFrame:
@@ -41,37 +43,45 @@ def counted_intervals(subs: DataFrame) -> DataFrame:
     ).select("mpaid", "id", "start", "end")
 
 
-def _scan(intervals: DataFrame, bucket: str) -> DataFrame:
+def _scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
     """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``."""
-    rows = intervals.select(
+    n = pieces or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = intervals.select(
         "*",
         F.col("mpaid").isNull().alias("_null_account"),
         F.coalesce(F.col("mpaid"), F.lit(0)).alias("_account"),
-        F.date_trunc(bucket, F.col("start")).alias("bucket"),
     )
-    in_bucket = Window.partitionBy(*KEYS).orderBy("start", "end", "id")
-    rows = rows.withColumn("prev_in", F.max("end").over(in_bucket.rowsBetween(Window.unboundedPreceding, -1)))
+    # Range bounds come from a sample, so the pieces are materialized once:
+    # both the summary and the rows below must see the same assignment.
+    checkpoint_root(intervals.sparkSession)
+    rows = (
+        keyed.repartitionByRange(n, "_null_account", "_account", "start", "end", "id")
+        .withColumn("piece", F.spark_partition_id())
+        .checkpoint()
+    )
+    in_piece = Window.partitionBy(*KEYS).orderBy("start", "end", "id")
+    rows = rows.withColumn("prev_in", F.max("end").over(in_piece.rowsBetween(Window.unboundedPreceding, -1)))
 
     local_open = F.col("prev_in").isNull() | (F.col("start") > F.col("prev_in"))
     summary = rows.groupBy(*KEYS).agg(
-        F.max("end").alias("bucket_end"), F.max(F.when(local_open, F.col("start"))).alias("last_open")
+        F.max("end").alias("piece_end"), F.max(F.when(local_open, F.col("start"))).alias("last_open")
     )
     earlier = (
-        Window.partitionBy("_null_account", "_account").orderBy("bucket")
+        Window.partitionBy("_null_account", "_account").orderBy("piece")
         .rowsBetween(Window.unboundedPreceding, -1)
     )
-    summary = summary.withColumn("carry_end", F.max("bucket_end").over(earlier))
+    summary = summary.withColumn("carry_end", F.max("piece_end").over(earlier))
     opened = F.when(
         F.col("carry_end").isNull() | (F.col("last_open") > F.col("carry_end")), F.col("last_open")
     )
-    summary = summary.withColumn("bucket_open", opened).withColumn(
-        "carry_open", F.max("bucket_open").over(earlier)
+    summary = summary.withColumn("piece_open", opened).withColumn(
+        "carry_open", F.max("piece_open").over(earlier)
     )
 
     rows = rows.join(summary.select(*KEYS, "carry_end", "carry_open"), KEYS, "left")
     prev = F.greatest(F.col("prev_in"), F.col("carry_end"))
     rows = rows.withColumn("opens", prev.isNull() | (F.col("start") > prev))
-    upto = in_bucket.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     island_in = F.max(F.when(F.col("opens"), F.col("start"))).over(upto)
     return rows.select(
         "mpaid", "id", "start", "end", prev.alias("prev"), "opens",
@@ -79,39 +89,39 @@ def _scan(intervals: DataFrame, bucket: str) -> DataFrame:
     )
 
 
-def island_rows(intervals: DataFrame, bucket: str = "day") -> DataFrame:
+def island_rows(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
     """Each interval with ``island_start``: the start of the island it belongs to.
 
     Two intervals are in one island when they overlap or touch (one's end
     equals the other's start), transitively. Rows without an account (NULL
     ``mpaid``) form one account of their own.
     """
-    return _scan(intervals, bucket).select("mpaid", "id", "start", "end", "island_start")
+    return _scan(intervals, pieces).select("mpaid", "id", "start", "end", "island_start")
 
 
-def island_openings(intervals: DataFrame, bucket: str = "day") -> DataFrame:
+def island_openings(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
     """``mpaid, island_start, previous_end`` for every island after an account's first.
 
     The row that opens an island is the one whose start exceeds every earlier
     end of its account; that largest earlier end is where the previous island
     stopped, so gaps come straight out of the prefix scan.
     """
-    rows = _scan(intervals, bucket)
+    rows = _scan(intervals, pieces)
     return rows.where(F.col("opens") & F.col("prev").isNotNull()).select(
         "mpaid", F.col("start").alias("island_start"), F.col("prev").alias("previous_end")
     )
 
 
-def coverage_islands(subs: DataFrame, bucket: str = "day") -> DataFrame:
+def coverage_islands(subs: DataFrame, pieces: int | None = None) -> DataFrame:
     """One row per maximal island: ``mpaid, island_start, island_end, rows``."""
-    return island_rows(counted_intervals(subs), bucket).groupBy("mpaid", "island_start").agg(
+    return island_rows(counted_intervals(subs), pieces).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end"), F.count_distinct("id").alias("rows")
     ).select("mpaid", "island_start", "island_end", "rows")
 
 
-def covered_days(subs: DataFrame, bucket: str = "day") -> DataFrame:
+def covered_days(subs: DataFrame, pieces: int | None = None) -> DataFrame:
     """``mpaid, covered_days``: length in days of the union of counted intervals."""
-    islands = island_rows(counted_intervals(subs), bucket).groupBy("mpaid", "island_start").agg(
+    islands = island_rows(counted_intervals(subs), pieces).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end")
     )
     return islands.groupBy("mpaid").agg(
@@ -119,14 +129,14 @@ def covered_days(subs: DataFrame, bucket: str = "day") -> DataFrame:
     )
 
 
-def account_tenure(subs: DataFrame, bucket: str = "day") -> DataFrame:
+def account_tenure(subs: DataFrame, pieces: int | None = None) -> DataFrame:
     """Per account: first start, last end, distinct rows and days covered."""
     stats = subs.groupBy("mpaid").agg(
         F.min("start").alias("first_start"),
         F.max("end").alias("last_end"),
         F.count_distinct("id").alias("rows"),
     )
-    days = covered_days(subs, bucket).withColumnRenamed("mpaid", "_mpaid")
+    days = covered_days(subs, pieces).withColumnRenamed("mpaid", "_mpaid")
     joined = stats.join(days, stats["mpaid"].eqNullSafe(days["_mpaid"]), "left")
     return joined.select(
         "mpaid", "first_start", "last_end", "rows",

@@ -63,13 +63,33 @@ def joined_rows(
     return with_users(df, users) if users is not None else df
 
 
+def with_all_subscriptions(accounts: DataFrame, subs: DataFrame) -> DataFrame:
+    """The left join of accounts to subscription rows, written so a hot account can be split.
+
+    Adaptive execution can split a skewed key only on the side whose rows an
+    outer join preserves, and here the hot side (one account's many rows) is
+    the other one. So the join is the inner join, which it can split, plus
+    the accounts without any subscription row, found by an anti-join against
+    the distinct subscribed ``mpaid`` values and padded with NULLs.
+    """
+    s = _subscriptions(subs)
+    matched = accounts.join(s, F.col("mpaid") == F.col("id"), "inner")
+    subscribed = subs.select(F.col("mpaid").alias("_mpaid")).distinct()
+    unmatched = accounts.join(subscribed, F.col("id") == F.col("_mpaid"), "left_anti")
+    fields = {f.name: f.dataType for f in s.schema.fields}
+    padded = unmatched.select(
+        *accounts.columns, *[F.lit(None).cast(fields[c]).alias(c) for c in s.columns]
+    )
+    return matched.unionByName(padded)
+
+
 def subscriber_joined_view(accounts: DataFrame, subs: DataFrame, users: DataFrame) -> DataFrame:
     """The denormalized account-subscription-user rows, one per joined row.
 
     An account with no subscription gives one row with NULL subscription
     columns; subscription rows of unknown accounts are absent.
     """
-    return joined_rows(accounts, subs, users).select(
+    return with_users(with_all_subscriptions(accounts, subs), users).select(
         "id",
         "uid",
         "msisdn",
