@@ -19,7 +19,10 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from . import schemas
 
-CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "None", "dateFormat": "yyyy-MM-dd"}
+# Spark's CSV writer trims values unless told otherwise; a prefix such as
+# '595 ' must survive the round trip exactly.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+CSV_OPTIONS = {"header": "false", "quote": '"', "escape": '"', "nullValue": "None", "dateFormat": "yyyy-MM-dd", **KEEP_SPACES}
 
 
 def report_csv_path(root: str, name: str, month: date) -> str:
@@ -44,7 +47,11 @@ def publish_report(df: DataFrame, root: str, name: str, month: date) -> str:
 def read_report_text(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """A published file with every field as text, as written (``None`` kept as text)."""
     schema = StructType([StructField(c, StringType()) for c in columns])
-    return spark.read.schema(schema).options(header="false", quote='"', escape='"', mode="FAILFAST").csv(path)
+    return (
+        spark.read.schema(schema)
+        .options(header="false", quote='"', escape='"', mode="FAILFAST", **KEEP_SPACES)
+        .csv(path)
+    )
 
 
 def read_report_csv(spark: SparkSession, path: str, schema: StructType = schemas.LONG_REPORT) -> DataFrame:
@@ -55,7 +62,7 @@ def read_report_csv(spark: SparkSession, path: str, schema: StructType = schemas
     """
     return (
         spark.read.schema(schema)
-        .options(header="false", quote='"', escape='"', mode="FAILFAST", dateFormat="yyyy-MM-dd")
+        .options(header="false", quote='"', escape='"', mode="FAILFAST", dateFormat="yyyy-MM-dd", **KEEP_SPACES)
         .csv(path)
     )
 

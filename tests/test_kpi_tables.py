@@ -84,7 +84,9 @@ def test_failed_computation_keeps_old_rows(spark):
 def test_publish_writes_headerless_quoted_csv_and_replaces(spark):
     root = tempfile.mkdtemp(prefix="pub-")
     # Made-up report row whose label holds a comma and a quote.
-    rows = _rows(spark, [(JUNE, None, 5, "Active Users"), (JUNE, "591", 7, 'odd, "label"')])
+    rows = _rows(
+        spark, [(JUNE, None, 5, "Active Users"), (JUNE, "591", 7, 'odd, "label"'), (JUNE, " 59 ", 2, "Active Users")]
+    )
     publish_report(rows, root, "beta", JUNE)
     publish_report(rows, root, "beta", JUNE)
     path = report_csv_path(root, "beta", JUNE)
@@ -92,7 +94,9 @@ def test_publish_writes_headerless_quoted_csv_and_replaces(spark):
     parts = glob.glob(os.path.join(path, "part-*"))
     assert len(parts) == 1
     lines = sorted(open(parts[0]).read().splitlines())
-    assert lines == ['2024-06-01,591,7,"odd, ""label"""', "2024-06-01,None,5,Active Users"]
+    assert lines == ["2024-06-01, 59 ,2,Active Users", '2024-06-01,591,7,"odd, ""label"""', "2024-06-01,None,5,Active Users"]
+    back = sorted(r.prefix for r in read_report_csv(spark, path).collect())
+    assert back == [" 59 ", "591", "None"]
 
 
 def test_load_appends_by_position_and_keeps_none_text(spark):
