@@ -12,7 +12,7 @@ import pytest
 
 from carrierkpi import jobs
 from carrierkpi.functions.period import month_period
-from carrierkpi.operators import intervals_sql
+from carrierkpi.operators import components_sql, intervals_sql
 from carrierkpi.plans import activity_sql, history_sql, metrics_sql, quality_sql
 
 from sqlcheck import assert_same, duck
@@ -70,6 +70,7 @@ CASES = {
     "cohort_retention": activity_sql.COHORT_RETENTION,
     "account_tenure": intervals_sql.ACCOUNT_TENURE,
     "coverage_islands": intervals_sql.COVERAGE_ISLANDS,
+    "subscriber_identity_clusters": components_sql.SUBSCRIBER_IDENTITY_CLUSTERS,
     "prefix_history_dedup": history_sql.PREFIX_HISTORY_DEDUP,
     "reactivations_by_month": intervals_sql.REACTIVATIONS_BY_MONTH,
 }
