@@ -94,23 +94,29 @@ def _backfill(
 ) -> DataFrame:
     """Replace every month of [first, last] in turn, skipping months a stopped run finished.
 
-    Progress is a small Parquet log next to the staging folder: a month is
-    logged only after its replacement committed, so a restart redoes at most
-    the month that was in flight, and replacing is idempotent anyway.
+    Progress is a small Parquet log next to the staging folder, one row per
+    finished month of a numbered run: a month is logged only after its
+    replacement committed, so a restart redoes at most the month that was in
+    flight (and replacing is idempotent anyway). A finished run appends a
+    marker row without a month, so the next backfill of the same range is a
+    new run that recomputes every month.
     """
     months = months_between(first, last)
     log_path = f"{target.staging_path}/_progress/{months[0].isoformat()}_{months[-1].isoformat()}"
     try:
-        done = {r["month"] for r in spark.read.parquet(log_path).select("month").distinct().collect()}
+        log = spark.read.parquet(log_path).collect()
     except AnalysisException:
-        done = set()
+        log = []
+    run = sum(1 for r in log if r["month"] is None)
+    done = {r["month"] for r in log if r["run"] == run and r["month"] is not None}
     for m in months:
         if m in done:
             continue
         p = month_period(m, profile.tz)
         staged = stage(spark, build(src, p, profile), f"{target.staging_path}/{m.isoformat()}", schema)
         replace_month(spark, target.table_path, staged, m, schema)
-        spark.createDataFrame([(m,)], "month date").write.mode("append").parquet(log_path)
+        spark.createDataFrame([(run, m)], "run int, month date").write.mode("append").parquet(log_path)
+    spark.createDataFrame([(run, None)], "run int, month date").write.mode("append").parquet(log_path)
     table = read_kpi_table(spark, target.table_path, schema)
     return table.where((F.col("month") >= F.lit(months[0])) & (F.col("month") <= F.lit(months[-1])))
 
