@@ -124,3 +124,35 @@ def test_malformed_file_fails_whole_load(spark, line):
     assert read_kpi_table(spark, path, schemas.LONG_REPORT).count() == 6
     with pytest.raises(Exception):
         read_report_csv(spark, folder).collect()
+
+
+def test_date_typed_sources_read_as_midnight(spark):
+    from carrierkpi.sources.tables import read_source
+
+    folder = tempfile.mkdtemp(prefix="src-")
+    path = os.path.join(folder, "mobile_subscriptions.parquet")
+    # Made-up rows whose time columns are stored as plain dates.
+    spark.createDataFrame(
+        [(1, 2, date(2024, 1, 5), None, date(2024, 2, 1), 1, 1, date(2024, 1, 5))],
+        "id bigint, mpaid bigint, start date, end date, unsubscribed date, current int, provider_plan int, created date",
+    ).write.parquet(path)
+    row = read_source(spark, path, schemas.SUBSCRIPTIONS).first()
+    assert str(row.start) == "2024-01-05 00:00:00" and row.end is None
+    assert read_source(spark, path, schemas.SUBSCRIPTIONS).schema == schemas.SUBSCRIPTIONS
+
+
+def test_command_line_run_and_refresh(spark, sf001):
+    from carrierkpi.__main__ import main
+    from carrierkpi.sources.tables import read_prefix_history, read_wide_history, table_path
+
+    out = tempfile.mkdtemp(prefix="cli-")
+    assert main(["run", "long_chargeable", sf001, "--as-of", "2024-06-15", "--output", os.path.join(out, "lc")]) == 0
+    assert spark.read.parquet(os.path.join(out, "lc")).columns == ["prefix", "subscribers"]
+    wide, long = os.path.join(out, "wide"), os.path.join(out, "long")
+    write_kpi_table(read_wide_history(spark, table_path(sf001, "wide_history")), wide, schemas.WIDE_REPORT)
+    write_kpi_table(read_prefix_history(spark, table_path(sf001, "prefix_history")), long, schemas.LONG_REPORT)
+    code = main(["refresh", sf001, "--as-of", "2024-06-15", "--wide-table", wide, "--long-table", long,
+                 "--publish-root", os.path.join(out, "pub")])
+    spark.conf.unset("carrierkpi.as_of")
+    assert code == 0
+    assert os.path.isdir(report_csv_path(os.path.join(out, "pub"), "alpha", JUNE))
