@@ -241,17 +241,20 @@ def cohort_retention(subs: DataFrame) -> DataFrame:
     cohorts = subs.where(F.col("mpaid").isNotNull()).groupBy("mpaid").agg(
         F.trunc(F.min("start"), "month").alias("cohort")
     )
+    # Month M is covered when start < first day of M+1 and end > first day of
+    # M, i.e. M runs from the month of start to the month of the instant just
+    # before end (none when that is earlier).
     rows = subs.where(
-        F.col("end").isNotNull() & F.col("start").isNotNull() & (F.col("end") > F.col("start"))
-        & F.col("mpaid").isNotNull()
+        F.col("end").isNotNull() & F.col("start").isNotNull() & F.col("mpaid").isNotNull()
     ).select(
         "mpaid",
         F.trunc("start", "month").alias("m0"),
         F.trunc(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), "month").alias("m1"),
     )
-    covered = rows.select(
-        "mpaid", F.explode(F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    ).distinct()
+    months = F.when(
+        F.col("m0") <= F.col("m1"), F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))
+    ).otherwise(F.array().cast("array<date>"))
+    covered = rows.select("mpaid", F.explode(months).alias("month")).distinct()
     retained = covered.join(cohorts, "mpaid").groupBy("cohort", "month").agg(
         F.count(F.lit(1)).alias("retained")
     )
