@@ -1,7 +1,8 @@
 """Reading the operational tables with their declared schemas.
 
-A source is either a Parquet snapshot (a path) or a JDBC table (a dict of
-Spark JDBC options). Columns are selected by name and cast to the declared
+A source is a Parquet snapshot (a path), a table of the session catalog
+(``table:<name>``, e.g. a Hive, Delta or Iceberg table the session can see)
+or a JDBC table (a dict of Spark JDBC options). Columns are selected by name and cast to the declared
 type, so a ``date``-typed time column reads as midnight and extra columns are
 never scanned. The cast is a no-op for columns already of the right type and
 keeps Parquet filter pushdown intact.
@@ -33,7 +34,9 @@ def read_source(spark: SparkSession, spec: SourceSpec, schema: StructType) -> Da
     a parallel read, ``partitionColumn``/``lowerBound``/``upperBound``/
     ``numPartitions``) which Spark's JDBC source turns into range scans.
     """
-    if isinstance(spec, str):
+    if isinstance(spec, str) and spec.startswith("table:"):
+        raw = spark.table(spec[len("table:"):])
+    elif isinstance(spec, str):
         raw = spark.read.parquet(spec)
     else:
         options = {"preferTimestampNTZ": "true", **dict(spec)}

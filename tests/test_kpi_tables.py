@@ -156,3 +156,11 @@ def test_command_line_run_and_refresh(spark, sf001):
     spark.conf.unset("carrierkpi.as_of")
     assert code == 0
     assert os.path.isdir(report_csv_path(os.path.join(out, "pub"), "alpha", JUNE))
+
+
+def test_catalog_table_source(spark, sf001):
+    from carrierkpi.sources.tables import read_source
+
+    spark.read.parquet(os.path.join(sf001, "app_users.parquet")).createOrReplaceTempView("users_snapshot")
+    df = read_source(spark, "table:users_snapshot", schemas.USERS)
+    assert df.schema == schemas.USERS and df.count() == 12001
