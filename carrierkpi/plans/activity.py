@@ -43,7 +43,9 @@ def _tagged(kind: str, months: Column) -> Column:
     return F.transform(months, lambda m: F.struct(F.lit(kind).alias("kind"), m.alias("month")))
 
 
-def _monthly_events(rows: DataFrame, first: date, last: date, presence: bool = False) -> DataFrame:
+def _monthly_events(
+    rows: DataFrame, first: date, last: date, presence: bool = False, kinds: str = "cnx"
+) -> DataFrame:
     """Rows tagged with each month in [first, last] where they are chargeable, new or cancelling.
 
     ``kind`` is ``c`` (uncancelled cover overlapping the month, ``start < E``
@@ -51,7 +53,8 @@ def _monthly_events(rows: DataFrame, first: date, last: date, presence: bool = F
     Each row is expanded once, into the concatenation of its candidate months
     of each kind, so the scan and the join upstream run once. With
     ``presence`` every row also gives one ``p`` event in the first month, so a
-    group with rows but no event in the range still appears.
+    group with rows but no event in the range still appears. ``kinds`` limits
+    the events produced.
     """
     first, last = first.replace(day=1), last.replace(day=1)
     start_m = F.trunc("start", "month")
@@ -63,7 +66,7 @@ def _monthly_events(rows: DataFrame, first: date, last: date, presence: bool = F
     ).otherwise(empty)
     new = F.when(F.col("start").isNotNull(), _clip(start_m, start_m, first, last)).otherwise(empty)
     cancel = F.when(F.col("unsubscribed").isNotNull(), _clip(unsub_m, unsub_m, first, last)).otherwise(empty)
-    tags = [_tagged("c", charge), _tagged("n", new), _tagged("x", cancel)]
+    tags = [_tagged(k, months) for k, months in (("c", charge), ("n", new), ("x", cancel)) if k in kinds]
     if presence:
         tags.append(_tagged("p", F.array(F.lit(first))))
     candidates = F.concat(*tags)
@@ -126,7 +129,7 @@ def churn_rate_by_prefix(src: Sources, first: date, last: date, profile: Profile
     rows = joined_rows(src.accounts, src.subscriptions).where(base_filter(profile)).select(
         phone_prefix("msisdn", profile.prefix_len).alias("prefix"), "msisdn", "start", "end", "unsubscribed"
     )
-    events = _monthly_events(rows, first, last).where(F.col("kind") != "n")
+    events = _monthly_events(rows, first, last, kinds="cx")
     out = events.groupBy("month", "prefix").agg(
         _distinct_kind("x").alias("cancelled"), _distinct_kind("c").alias("chargeable")
     )
@@ -205,8 +208,13 @@ def partner_billing_extract(src: Sources, period: Period, profile: Profile = LON
 
 
 def write_billing_extract(extract: DataFrame, path: str) -> None:
-    """One extract folder per carrier code (``partner_code=<code>``), replaced on rerun."""
-    extract.repartition("partner_code").write.mode("overwrite").partitionBy("partner_code").parquet(path)
+    """One extract folder per carrier code (``partner_code=<code>``), replaced on rerun.
+
+    The extract is written as it comes out of its aggregate, spread over
+    (carrier, number), so a carrier with most numbers is written by many
+    tasks; sorting each task's rows by carrier keeps one file open at a time.
+    """
+    extract.sortWithinPartitions("partner_code").write.mode("overwrite").partitionBy("partner_code").parquet(path)
 
 
 def placeholder_mail_roster(src: Sources, period: Period, profile: Profile = WIDE_PROFILE) -> DataFrame:
@@ -291,9 +299,12 @@ def approx_tenure_quantiles(src: Sources, accuracy: int = 10000) -> DataFrame:
 
 def approx_distinct_numbers_by_partner(src: Sources, rsd: float = 0.01) -> DataFrame:
     """Estimated distinct numbers per carrier code among accounts with a subscription row."""
-    subscribed = src.accounts.join(
-        src.subscriptions.select(F.col("mpaid")), F.col("id") == F.col("mpaid"), "left_semi"
-    ).where(F.col("partner").isNotNull())
+    # De-duplicate the subscribed accounts first: a semi join cannot split a
+    # hot key on its right side, but the distinct keys are one row each.
+    subscribed_ids = src.subscriptions.select(F.col("mpaid")).distinct()
+    subscribed = src.accounts.join(subscribed_ids, F.col("id") == F.col("mpaid"), "left_semi").where(
+        F.col("partner").isNotNull()
+    )
     return subscribed.groupBy(partner_code().alias("partner_code")).agg(
         F.approx_count_distinct("msisdn", rsd).cast("double").alias("numbers_estimate")
     )
