@@ -88,9 +88,12 @@ def monthly_refresh_all(
     return spark.createDataFrame(status, schemas.REFRESH_STATUS)
 
 
+BaseBuilder = Callable[[DataFrame, Period, Profile], DataFrame]
+
+
 def _backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile,
-    build: Builder, schema: StructType,
+    build: BaseBuilder, schema: StructType,
 ) -> DataFrame:
     """Replace every month of [first, last] in turn, skipping months a stopped run finished.
 
@@ -100,6 +103,10 @@ def _backfill(
     flight (and replacing is idempotent anyway). A finished run appends a
     marker row without a month, so the next backfill of the same range is a
     new run that recomputes every month.
+
+    The report's base rows (carrier, live rows, plan: independent of the
+    month) are stored once per run, and every month is computed from them,
+    so the sources are scanned and joined once rather than once per month.
     """
     months = months_between(first, last)
     log_path = f"{target.staging_path}/_progress/{months[0].isoformat()}_{months[-1].isoformat()}"
@@ -109,11 +116,14 @@ def _backfill(
         log = []
     run = sum(1 for r in log if r["month"] is None)
     done = {r["month"] for r in log if r["run"] == run and r["month"] is not None}
-    for m in months:
-        if m in done:
-            continue
+    todo = [m for m in months if m not in done]
+    if todo:
+        base_path = f"{target.staging_path}/_base"
+        reports.report_base(src, profile).write.mode("overwrite").parquet(base_path)
+        base = spark.read.parquet(base_path)
+    for m in todo:
         p = month_period(m, profile.tz)
-        staged = stage(spark, build(src, p, profile), f"{target.staging_path}/{m.isoformat()}", schema)
+        staged = stage(spark, build(base, p, profile), f"{target.staging_path}/{m.isoformat()}", schema)
         replace_month(spark, target.table_path, staged, m, schema)
         spark.createDataFrame([(run, m)], "run int, month date").write.mode("append").parquet(log_path)
     spark.createDataFrame([(run, None)], "run int, month date").write.mode("append").parquet(log_path)
@@ -125,11 +135,11 @@ def wide_report_backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile = WIDE_PROFILE
 ) -> DataFrame:
     """Recompute and replace the one-row report for every month of a range."""
-    return _backfill(spark, src, first, last, target, profile, reports.wide_report, schemas.WIDE_REPORT)
+    return _backfill(spark, src, first, last, target, profile, reports.wide_report_from_base, schemas.WIDE_REPORT)
 
 
 def long_report_backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile = LONG_PROFILE
 ) -> DataFrame:
     """Recompute and replace the per-prefix report for every month of a range."""
-    return _backfill(spark, src, first, last, target, profile, reports.long_report, schemas.LONG_REPORT)
+    return _backfill(spark, src, first, last, target, profile, reports.long_report_from_base, schemas.LONG_REPORT)

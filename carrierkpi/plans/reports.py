@@ -39,9 +39,27 @@ def _distinct_if(key: str, flag: str) -> Column:
     return F.expr(f"count(DISTINCT `{key}`) FILTER (WHERE `{flag}`)")
 
 
+BASE_COLUMNS = ["uid", "msisdn", "start", "end", "unsubscribed", "mail", "access"]
+
+
+def report_base(src: Sources, profile: Profile) -> DataFrame:
+    """The joined rows a report of ``profile`` reads, for any month.
+
+    Carrier, live-row and plan filters do not depend on the month, so a run
+    over many months can store these rows once (a fraction of the sources,
+    seven columns) and compute every month from them.
+    """
+    rows = joined_rows(src.accounts, src.subscriptions, src.users).where(base_filter(profile))
+    return rows.select(*BASE_COLUMNS)
+
+
 def wide_report(src: Sources, period: Period, profile: Profile = WIDE_PROFILE) -> DataFrame:
     """Exactly one row: ``month`` (S) and the eight wide metrics, in order."""
-    rows = joined_rows(src.accounts, src.subscriptions, src.users).where(base_filter(profile))
+    return wide_report_from_base(report_base(src, profile), period, profile)
+
+
+def wide_report_from_base(rows: DataFrame, period: Period, profile: Profile = WIDE_PROFILE) -> DataFrame:
+    """The one-row report from rows of ``report_base``."""
     flagged = _flagged(rows, WIDE_METRICS, profile, period)
     counts = flagged.agg(*[_distinct_if(m.key, f"_f{i}").alias(m.name) for i, m in enumerate(WIDE_METRICS)])
     return counts.select(period.month().alias("month"), *[F.col(m.name) for m in WIDE_METRICS])
@@ -71,7 +89,11 @@ def _long_counts(rows: DataFrame, by: Sequence[Column], metrics: Sequence[Metric
 
 def long_report(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
     """The eight per-prefix metrics stacked as ``month, prefix, subscribers, metric``."""
-    rows = joined_rows(src.accounts, src.subscriptions, src.users).where(base_filter(profile))
+    return long_report_from_base(report_base(src, profile), period, profile)
+
+
+def long_report_from_base(rows: DataFrame, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
+    """The per-prefix report from rows of ``report_base``."""
     prefix = phone_prefix("msisdn", profile.prefix_len).alias("prefix")
     grouped = _long_counts(rows, [prefix], LONG_METRICS, profile, period)
     out = _stacked(grouped, ["prefix"], LONG_METRICS, period)

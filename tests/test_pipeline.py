@@ -47,7 +47,7 @@ def test_long_refresh_twice_equals_once_and_keeps_other_months(spark, sf001):
     assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
 
 
-def test_backfill_resumes_after_a_stop(spark, sf001, monkeypatch):
+def test_backfill_resumes_after_a_stop(spark, sf001):
     src = load_sources(spark, sf001)
     first, last = date(2024, 1, 1), date(2024, 4, 1)
     clean = _target(spark, sf001, "wide")
@@ -55,7 +55,7 @@ def test_backfill_resumes_after_a_stop(spark, sf001, monkeypatch):
     want_table = _sorted(read_kpi_table(spark, clean.table_path, schemas.WIDE_REPORT))
 
     target = _target(spark, sf001, "wide")
-    real = reports.wide_report
+    real = reports.wide_report_from_base
     built = []
 
     def failing(s, p, profile):
@@ -64,10 +64,8 @@ def test_backfill_resumes_after_a_stop(spark, sf001, monkeypatch):
             raise RuntimeError("stopped")
         return real(s, p, profile)
 
-    monkeypatch.setattr(reports, "wide_report", failing)
     with pytest.raises(RuntimeError):
-        pipeline._backfill(spark, src, first, last, target, pipeline.WIDE_PROFILE, reports.wide_report, schemas.WIDE_REPORT)
-    monkeypatch.setattr(reports, "wide_report", real)
+        pipeline._backfill(spark, src, first, last, target, pipeline.WIDE_PROFILE, failing, schemas.WIDE_REPORT)
     built.clear()
 
     def counting(s, p, profile):
