@@ -66,28 +66,43 @@ def long_monthly_refresh(
     return _refresh(spark, src, as_of, target, profile, reports.long_report, schemas.LONG_REPORT)
 
 
-def monthly_refresh_all(
-    spark: SparkSession, src: Sources, as_of: date, wide: Target, long: Target,
-    wide_profile: Profile = WIDE_PROFILE, long_profile: Profile = LONG_PROFILE,
+REFRESHES = {"wide": wide_monthly_refresh, "long": long_monthly_refresh}
+
+
+def refresh(
+    spark: SparkSession, src: Sources, as_of: date, runs: list[tuple[str, str, Profile, Target]]
 ) -> DataFrame:
-    """Run the wide refresh, then the long refresh, each isolated from the other's failure.
+    """Run several refreshes in order, each isolated from the others' failures.
 
-    Returns one status row per refresh: ``report``, ``month`` and ``succeeded``.
+    ``runs`` lists ``(name, kind, profile, target)`` with kind ``wide`` or
+    ``long``, so any number of carriers can be refreshed in one session.
+    Returns one status row per run: ``report`` (its name), ``month`` and
+    ``succeeded``.
     """
     month = month_period(as_of).start
     status = []
-    for report, job, target, profile in (
-        ("wide", wide_monthly_refresh, wide, wide_profile),
-        ("long", long_monthly_refresh, long, long_profile),
-    ):
+    for name, kind, profile, target in runs:
         try:
-            job(spark, src, as_of, target, profile)
-            status.append((report, month, True))
+            REFRESHES[kind](spark, src, as_of, target, profile)
+            status.append((name, month, True))
         except Exception:
-            status.append((report, month, False))
+            status.append((name, month, False))
     return spark.createDataFrame(status, schemas.REFRESH_STATUS)
 
 
+def monthly_refresh_all(
+    spark: SparkSession, src: Sources, as_of: date, wide: Target, long: Target,
+    wide_profile: Profile = WIDE_PROFILE, long_profile: Profile = LONG_PROFILE,
+) -> DataFrame:
+    """Run the wide refresh, then the long refresh, each isolated from the other's failure.
+
+    Returns one status row per refresh: ``report``, ``month`` and ``succeeded``.
+    """
+    return refresh(
+        spark, src, as_of, [("wide", "wide", wide_profile, wide), ("long", "long", long_profile, long)]
+    )
+
+
 BaseBuilder = Callable[[DataFrame, Period, Profile], DataFrame]
 
 
