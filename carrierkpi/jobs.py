@@ -461,6 +461,11 @@ def prefix_history_dedup(spark: SparkSession, root: str) -> DataFrame:
     return stored
 
 
+def account_covered_months(spark: SparkSession, root: str) -> DataFrame:
+    """Per account: first and last covered month, months covered and months lapsed in between."""
+    return activity.account_covered_months(load_sources(spark, root))
+
+
 def reactivations_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose cover resumed after a gap, per month and carrier code."""
     return activity.reactivations_by_month(load_sources(spark, root))

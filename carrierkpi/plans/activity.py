@@ -249,20 +249,7 @@ def cohort_retention(subs: DataFrame) -> DataFrame:
     cohorts = subs.where(F.col("mpaid").isNotNull()).groupBy("mpaid").agg(
         F.trunc(F.min("start"), "month").alias("cohort")
     )
-    # Month M is covered when start < first day of M+1 and end > first day of
-    # M, i.e. M runs from the month of start to the month of the instant just
-    # before end (none when that is earlier).
-    rows = subs.where(
-        F.col("end").isNotNull() & F.col("start").isNotNull() & F.col("mpaid").isNotNull()
-    ).select(
-        "mpaid",
-        F.trunc("start", "month").alias("m0"),
-        F.trunc(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), "month").alias("m1"),
-    )
-    months = F.when(
-        F.col("m0") <= F.col("m1"), F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))
-    ).otherwise(F.array().cast("array<date>"))
-    covered = rows.select("mpaid", F.explode(months).alias("month")).distinct()
+    covered = covered_months(subs)
     retained = covered.join(cohorts, "mpaid").groupBy("cohort", "month").agg(
         F.count(F.lit(1)).alias("retained")
     )
@@ -352,3 +339,44 @@ def reactivations_by_month(src: Sources) -> DataFrame:
         F.count_distinct("mpaid").alias("accounts"),
         F.avg(gap_days).alias("mean_gap_days"),
     )
+
+
+def covered_months(subs: DataFrame) -> DataFrame:
+    """Distinct ``(mpaid, month)`` pairs where a counted row covers the month.
+
+    A row with an end covers month M when ``start < first day of M+1`` and
+    ``end > first day of M``: from the month of start to the month of the
+    instant just before end. Each row expands only into its own months.
+    """
+    rows = subs.where(
+        F.col("end").isNotNull() & F.col("start").isNotNull() & F.col("mpaid").isNotNull()
+    ).select(
+        "mpaid",
+        F.trunc("start", "month").alias("m0"),
+        F.trunc(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), "month").alias("m1"),
+    )
+    months = F.when(
+        F.col("m0") <= F.col("m1"), F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))
+    ).otherwise(F.array().cast("array<date>"))
+    return rows.select("mpaid", F.explode(months).alias("month")).distinct()
+
+
+def account_covered_months(src: Sources) -> DataFrame:
+    """Per account: first and last covered month, months with cover and months without inside that span.
+
+    A lifetime view of each carrier account: how long it has been a
+    subscriber and how often its cover lapsed. Accounts join their carrier
+    code (NULL when the account row is missing or has no partner).
+    """
+    per_account = covered_months(src.subscriptions).groupBy("mpaid").agg(
+        F.min("month").alias("first_month"),
+        F.max("month").alias("last_month"),
+        F.count(F.lit(1)).alias("covered_months"),
+    )
+    accounts = src.accounts.select(F.col("id").alias("account_id"), partner_code().alias("partner_code"))
+    joined = per_account.join(accounts, F.col("mpaid") == F.col("account_id"), "left")
+    span = F.months_between(F.col("last_month"), F.col("first_month")).cast("bigint") + F.lit(1)
+    return joined.select(
+        "mpaid", "partner_code", "first_month", "last_month", "covered_months",
+        (span - F.col("covered_months")).alias("lapsed_months"),
+    )

@@ -122,6 +122,21 @@ FROM grid g
 """
 
 
+ACCOUNT_COVERED_MONTHS = """
+WITH d AS (SELECT DISTINCT mpaid, CAST(date_trunc('month', "start") AS DATE) AS m0,
+                  CAST(date_trunc('month', "end" - INTERVAL 1 MICROSECOND) AS DATE) AS m1
+           FROM mobile_subscriptions
+           WHERE "end" IS NOT NULL AND "start" IS NOT NULL AND mpaid IS NOT NULL),
+covered AS (SELECT DISTINCT d.mpaid, CAST(g AS DATE) AS month
+            FROM d, generate_series(d.m0, d.m1, INTERVAL 1 MONTH) t(g) WHERE d.m0 <= d.m1),
+per AS (SELECT mpaid, min(month) AS first_month, max(month) AS last_month, count(*) AS covered_months
+        FROM covered GROUP BY mpaid)
+SELECT p.mpaid, lower(a.partner) AS partner_code, p.first_month, p.last_month, p.covered_months,
+       datediff('month', p.first_month, p.last_month) + 1 - p.covered_months AS lapsed_months
+FROM per p LEFT JOIN mobile_accounts a ON a.id = p.mpaid
+"""
+
+
 def _all_partner_long() -> str:
     parts = []
     for label, sql in LONG_LABELS:

@@ -73,6 +73,7 @@ CASES = {
     "subscriber_identity_clusters": components_sql.SUBSCRIBER_IDENTITY_CLUSTERS,
     "prefix_history_dedup": history_sql.PREFIX_HISTORY_DEDUP,
     "reactivations_by_month": intervals_sql.REACTIVATIONS_BY_MONTH,
+    "account_covered_months": activity_sql.ACCOUNT_COVERED_MONTHS,
 }
 
 
