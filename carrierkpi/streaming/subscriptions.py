@@ -16,6 +16,13 @@ a restart after a stop neither loses nor double-counts a row. The report is
 the count of tuples per group in the sink, which is small: one row per
 distinct key.
 
+For the per-prefix counts the stream also maintains the answer directly:
+every tuple that reaches the sink is new, so each micro-batch's tuple count
+per (prefix, metric) is an exact increment. Each batch writes its tuples and
+its increments under its batch id, replacing that folder if the batch is
+replayed after a failure, so the stored result is exactly once, and reading
+the report sums a few rows per batch instead of scanning every tuple.
+
 State grows with the number of distinct tuples, which is the size of the
 answer itself; for very large key sets use the RocksDB state store provider.
 """
@@ -88,22 +95,46 @@ def start_to_sink(
     return writer.start(sink)
 
 
+def _write_batch(sink: str):
+    """``foreachBatch`` writer: the batch's new tuples and their counts per (prefix, metric)."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{sink}/tuples/batch={batch_id}")
+        counts = batch.groupBy("prefix", "metric").agg(F.count("key").alias("subscribers"))
+        counts.write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}")
+
+    return write
+
+
+def start_counting(
+    tuples: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
+) -> StreamingQuery:
+    """Maintain tuples and per-(prefix, metric) counts under ``sink``, one folder per batch."""
+    writer = tuples.writeStream.foreachBatch(_write_batch(sink)).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif processing_time:
+        writer = writer.trigger(processingTime=processing_time)
+    return writer.start()
+
+
 def _sink(spark: SparkSession, sink: str, columns: str) -> DataFrame:
     return spark.read.schema(columns).parquet(sink)
 
 
+def _counts(spark: SparkSession, sink: str) -> DataFrame:
+    counts = _sink(spark, f"{sink}/counts", "prefix string, metric string, subscribers bigint, batch bigint")
+    return counts.groupBy("prefix", "metric").agg(F.sum("subscribers").alias("subscribers"))
+
+
 def long_report_from_sink(spark: SparkSession, sink: str, period: Period) -> DataFrame:
-    """The per-prefix report for ``period`` from the maintained tuples."""
-    t = _sink(spark, sink, "prefix string, metric string, key string")
-    return t.groupBy("prefix", "metric").agg(F.count_distinct("key").alias("subscribers")).select(
-        period.month().alias("month"), "prefix", "subscribers", "metric"
-    )
+    """The per-prefix report for ``period`` from the maintained counts."""
+    return _counts(spark, sink).select(period.month().alias("month"), "prefix", "subscribers", "metric")
 
 
 def prefix_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
-    """One metric's distinct keys per prefix from the maintained tuples."""
-    t = _sink(spark, sink, "prefix string, metric string, key string")
-    return t.groupBy("prefix").agg(F.count_distinct("key").alias("subscribers"))
+    """One metric's counts per prefix from the maintained counts."""
+    return _counts(spark, sink).select("prefix", "subscribers")
 
 
 def daily_tuples(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
@@ -136,7 +167,7 @@ def run_long_report(
 ) -> DataFrame:
     """Bring the streamed per-prefix report up to date with everything landed; return it."""
     stream = subscription_stream(spark, landing, max_files_per_trigger)
-    start_to_sink(metric_tuples(stream, accounts, users, period), sink, checkpoint).awaitTermination()
+    start_counting(metric_tuples(stream, accounts, users, period), sink, checkpoint).awaitTermination()
     return long_report_from_sink(spark, sink, period)
 
 
@@ -147,7 +178,7 @@ def run_chargeable_by_prefix(
     """Bring the streamed chargeable count per prefix up to date; return it."""
     stream = subscription_stream(spark, landing, max_files_per_trigger)
     tuples = metric_tuples(stream, accounts, None, period, [LONG["chargeable"]])
-    start_to_sink(tuples, sink, checkpoint).awaitTermination()
+    start_counting(tuples, sink, checkpoint).awaitTermination()
     return prefix_counts_from_sink(spark, sink)
 
 
