@@ -4,24 +4,22 @@ Subscription rows arrive as Parquet files in a landing folder, in any order:
 late rows (written long after their start) and repeated rows included. The
 accounts and users tables are static.
 
-Every result here is a set of distinct keys per group (distinct numbers per
-prefix and metric, distinct row ids per day and carrier). The streaming query
-therefore maintains exactly that set: each micro-batch joins its rows to the
-static tables, turns them into the result's (group, key) tuples, and
-``dropDuplicates`` on the tuple keeps only tuples never seen before, with no
-watermark, so a row is never dropped for arriving late. New tuples are
-appended to a Parquet sink. The checkpoint records both the source offsets
-and the de-duplication state, and the file sink commits each batch once, so
-a restart after a stop neither loses nor double-counts a row. The report is
-the count of tuples per group in the sink, which is small: one row per
-distinct key.
-
-For the per-prefix counts the stream also maintains the answer directly:
-every tuple that reaches the sink is new, so each micro-batch's tuple count
-per (prefix, metric) is an exact increment. Each batch writes its tuples and
-its increments under its batch id, replacing that folder if the batch is
-replayed after a failure, so the stored result is exactly once, and reading
-the report sums a few rows per batch instead of scanning every tuple.
+Every result here counts distinct keys per group (distinct numbers per prefix
+and metric, distinct row ids or accounts per day and carrier). Each
+micro-batch joins its rows to the static tables and turns them into the
+result's (group, key) tuples; ``dropDuplicates`` on the tuple, with no
+watermark, keeps only tuples never seen before, so a row is never dropped for
+arriving late and a repeat never counts twice.
+
+Every tuple that passes the de-duplication is new, so a micro-batch's tuple
+count per group is an exact increment of the answer. ``foreachBatch`` writes
+each batch's increments (and, for the report, its tuples) under the batch id,
+replacing that folder if the batch is replayed after a failure. The
+checkpoint holds the source offsets and the de-duplication state, so a
+restart after a stop neither loses nor double-counts a row, and reading the
+result sums a few rows per batch. Distinct accounts per day do not add up
+across batches by row id, so a second stream keyed by (day, carrier, account)
+maintains them.
 
 State grows with the number of distinct tuples, which is the size of the
 answer itself; for very large key sets use the RocksDB state store provider.
@@ -79,22 +77,6 @@ def metric_tuples(
     return exploded.dropDuplicates(["prefix", "metric", "key"])
 
 
-def start_to_sink(
-    tuples: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
-) -> StreamingQuery:
-    """Append new tuples to a Parquet sink with exactly-once commits.
-
-    ``available_now`` processes everything that has landed and stops, which
-    suits scheduled runs; otherwise the query runs on ``processing_time``.
-    """
-    writer = tuples.writeStream.format("parquet").outputMode("append").option("checkpointLocation", checkpoint)
-    if available_now:
-        writer = writer.trigger(availableNow=True)
-    elif processing_time:
-        writer = writer.trigger(processingTime=processing_time)
-    return writer.start(sink)
-
-
 def _write_batch(sink: str):
     """``foreachBatch`` writer: the batch's new tuples and their counts per (prefix, metric)."""
 
@@ -141,23 +123,50 @@ def daily_tuples(stream: DataFrame, accounts: DataFrame, day_column: str) -> Dat
     """Distinct ``(day, partner_code, id, mpaid)`` of rows with a value in ``day_column``.
 
     Rows join their account (inner); accounts without a partner are left out.
+    Copies share their id, so each new tuple adds one row to its day.
     """
+    return _daily(stream, accounts, day_column).dropDuplicates(["day", "partner_code", "id", "mpaid"])
+
+
+def _daily(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
     rows = _enriched(stream, accounts.where(F.col("partner").isNotNull()), None).where(
         F.col(day_column).isNotNull()
     )
     return rows.select(
-        F.to_date(F.col(day_column)).alias("day"),
-        partner_code().alias("partner_code"),
-        F.col("sub_id").alias("id"),
-        "mpaid",
-    ).dropDuplicates(["day", "partner_code", "id", "mpaid"])
+        F.to_date(F.col(day_column)).alias("day"), partner_code().alias("partner_code"),
+        F.col("sub_id").alias("id"), "mpaid",
+    )
+
+
+def daily_account_tuples(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
+    """Distinct ``(day, partner_code, mpaid)``: each new one adds one account to its day."""
+    return _daily(stream, accounts, day_column).select("day", "partner_code", "mpaid").dropDuplicates(
+        ["day", "partner_code", "mpaid"]
+    )
+
+
+def _write_daily(sink: str, name: str):
+    """``foreachBatch`` writer: the batch's new tuples counted per day and carrier, by batch id."""
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        counts = batch.groupBy("day", "partner_code").agg(F.count(F.lit(1)).alias("n"))
+        counts.write.mode("overwrite").parquet(f"{sink}/{name}/batch={batch_id}")
+
+    return write
 
 
 def daily_counts_from_sink(spark: SparkSession, sink: str, rows_name: str) -> DataFrame:
-    """Distinct row ids and accounts per day and carrier code from the maintained tuples."""
-    t = _sink(spark, sink, "day date, partner_code string, id bigint, mpaid bigint")
-    return t.groupBy("day", "partner_code").agg(
-        F.count_distinct("id").alias(rows_name), F.count_distinct("mpaid").alias("accounts")
+    """Distinct row ids and accounts per day and carrier code: the sums of the increments."""
+
+    def total(name: str) -> DataFrame:
+        t = _sink(spark, f"{sink}/{name}", "day date, partner_code string, n bigint, batch bigint")
+        return t.groupBy("day", "partner_code").agg(F.sum("n").alias(name))
+
+    out = total("rows").join(total("accounts"), ["day", "partner_code"], "full_outer")
+    return out.select(
+        "day", "partner_code",
+        F.coalesce(F.col("rows"), F.lit(0)).alias(rows_name),
+        F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"),
     )
 
 
@@ -187,6 +196,13 @@ def run_daily(
     sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring a daily per-carrier count up to date (new starts or cancellation requests)."""
-    stream = subscription_stream(spark, landing, max_files_per_trigger)
-    start_to_sink(daily_tuples(stream, accounts, day_column), sink, checkpoint).awaitTermination()
+    queries = []
+    for name, tuples in (("rows", daily_tuples), ("accounts", daily_account_tuples)):
+        stream = subscription_stream(spark, landing, max_files_per_trigger)
+        writer = tuples(stream, accounts, day_column).writeStream.foreachBatch(_write_daily(sink, name))
+        queries.append(
+            writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
+        )
+    for q in queries:
+        q.awaitTermination()
     return daily_counts_from_sink(spark, sink, rows_name)
