@@ -41,6 +41,20 @@ def test_long_report_survives_restart_and_repeats(spark, sf001):
     assert _sorted(again) == _sorted(second)
 
 
+def test_command_line_stream_once(spark, sf001):
+    from carrierkpi.__main__ import main
+
+    work = tempfile.mkdtemp(prefix="stream-cli-")
+    landing, sink = os.path.join(work, "landing"), os.path.join(work, "sink")
+    load_sources(spark, sf001).subscriptions.write.parquet(landing)
+    args = ["stream", sf001, landing, "--as-of", "2024-06-15", "--sink", sink,
+            "--checkpoint", os.path.join(work, "ckpt"), "--once"]
+    assert main(args) == 0
+    spark.conf.unset("carrierkpi.as_of")
+    got = streams.long_report_from_sink(spark, sink, jobs.period(spark))
+    assert _sorted(got) == _sorted(jobs.long_report(spark, sf001))
+
+
 def test_daily_counts_equal_batch(spark, odd):
     work = tempfile.mkdtemp(prefix="stream-")
     src = load_sources(spark, odd)
