@@ -7,6 +7,7 @@ that Spark combines map-side; none brings a group to one task.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -133,9 +134,18 @@ def account_quarantine(accounts: DataFrame) -> DataFrame:
 
 
 def write_quarantine(checked: DataFrame, accepted_path: str, quarantine_path: str) -> None:
-    """Write clean accounts and quarantined accounts (with reason) to two tables."""
-    checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted_path)
-    checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    """Write clean accounts and quarantined accounts (with reason) to two tables.
+
+    The checks are evaluated once: the checked rows are kept (memory, then
+    disk) for the two writes and released afterwards; a lost executor's part
+    is recomputed from the scan.
+    """
+    checked = checked.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        checked.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(accepted_path)
+        checked.where(F.col("reason").isNotNull()).write.mode("overwrite").parquet(quarantine_path)
+    finally:
+        checked.unpersist()
 
 
 def shared_msisdn_accounts(accounts: DataFrame) -> DataFrame:
