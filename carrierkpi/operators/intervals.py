@@ -23,6 +23,11 @@ Here the running maximum is a two-level prefix scan over ranges instead:
 3. each row combines that carry with its in-piece scan.
 
 The islands themselves are an ordinary aggregate.
+
+The piece scan pays for a sample and a checkpoint, which only pays off when
+an account is too big for one task. So the size of the largest account is
+measured first (one aggregate); while it stays under ``window_rows`` the
+plain window per account is used, beyond it the piece scan. Both are exact.
 """
 
 from __future__ import annotations
@@ -43,14 +48,43 @@ def counted_intervals(subs: DataFrame) -> DataFrame:
     ).select("mpaid", "id", "start", "end")
 
 
-def _scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
-    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``."""
-    n = pieces or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = intervals.select(
+# Largest account (in interval rows) that one task sorts with a plain window.
+WINDOW_ROWS = 5_000_000
+
+
+def _keyed(intervals: DataFrame) -> DataFrame:
+    return intervals.select(
         "*",
         F.col("mpaid").isNull().alias("_null_account"),
         F.coalesce(F.col("mpaid"), F.lit(0)).alias("_account"),
     )
+
+
+def _window_scan(intervals: DataFrame) -> DataFrame:
+    """The textbook scan: one window per account, for accounts that fit one task."""
+    per_account = Window.partitionBy("_null_account", "_account").orderBy("start", "end", "id")
+    rows = _keyed(intervals).withColumn(
+        "prev", F.max("end").over(per_account.rowsBetween(Window.unboundedPreceding, -1))
+    )
+    rows = rows.withColumn("opens", F.col("prev").isNull() | (F.col("start") > F.col("prev")))
+    island = F.max(F.when(F.col("opens"), F.col("start"))).over(
+        per_account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    return rows.select("mpaid", "id", "start", "end", "prev", "opens", island.alias("island_start"))
+
+
+def _scan(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``."""
+    largest = intervals.groupBy("mpaid").count().agg(F.max("count")).first()[0] or 0
+    if largest <= window_rows:
+        return _window_scan(intervals)
+    return _piece_scan(intervals, pieces)
+
+
+def _piece_scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
+    """The two-level prefix scan over sampled ranges, for accounts too big for one task."""
+    n = pieces or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    keyed = _keyed(intervals)
     # Range bounds come from a sample, so the pieces are materialized once:
     # both the summary and the rows below must see the same assignment.
     checkpoint_root(intervals.sparkSession)
@@ -89,39 +123,39 @@ def _scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
     )
 
 
-def island_rows(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
+def island_rows(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Each interval with ``island_start``: the start of the island it belongs to.
 
     Two intervals are in one island when they overlap or touch (one's end
     equals the other's start), transitively. Rows without an account (NULL
     ``mpaid``) form one account of their own.
     """
-    return _scan(intervals, pieces).select("mpaid", "id", "start", "end", "island_start")
+    return _scan(intervals, pieces, window_rows).select("mpaid", "id", "start", "end", "island_start")
 
 
-def island_openings(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
+def island_openings(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """``mpaid, island_start, previous_end`` for every island after an account's first.
 
     The row that opens an island is the one whose start exceeds every earlier
     end of its account; that largest earlier end is where the previous island
     stopped, so gaps come straight out of the prefix scan.
     """
-    rows = _scan(intervals, pieces)
+    rows = _scan(intervals, pieces, window_rows)
     return rows.where(F.col("opens") & F.col("prev").isNotNull()).select(
         "mpaid", F.col("start").alias("island_start"), F.col("prev").alias("previous_end")
     )
 
 
-def coverage_islands(subs: DataFrame, pieces: int | None = None) -> DataFrame:
+def coverage_islands(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """One row per maximal island: ``mpaid, island_start, island_end, rows``."""
-    return island_rows(counted_intervals(subs), pieces).groupBy("mpaid", "island_start").agg(
+    return island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end"), F.count_distinct("id").alias("rows")
     ).select("mpaid", "island_start", "island_end", "rows")
 
 
-def covered_days(subs: DataFrame, pieces: int | None = None) -> DataFrame:
+def covered_days(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """``mpaid, covered_days``: length in days of the union of counted intervals."""
-    islands = island_rows(counted_intervals(subs), pieces).groupBy("mpaid", "island_start").agg(
+    islands = island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end")
     )
     return islands.groupBy("mpaid").agg(
@@ -129,14 +163,14 @@ def covered_days(subs: DataFrame, pieces: int | None = None) -> DataFrame:
     )
 
 
-def account_tenure(subs: DataFrame, pieces: int | None = None) -> DataFrame:
+def account_tenure(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
     """Per account: first start, last end, distinct rows and days covered."""
     stats = subs.groupBy("mpaid").agg(
         F.min("start").alias("first_start"),
         F.max("end").alias("last_end"),
         F.count_distinct("id").alias("rows"),
     )
-    days = covered_days(subs, pieces).withColumnRenamed("mpaid", "_mpaid")
+    days = covered_days(subs, pieces, window_rows).withColumnRenamed("mpaid", "_mpaid")
     joined = stats.join(days, stats["mpaid"].eqNullSafe(days["_mpaid"]), "left")
     return joined.select(
         "mpaid", "first_start", "last_end", "rows",

@@ -63,28 +63,31 @@ def _frame(spark, rows):
     return spark.createDataFrame(full, schemas.SUBSCRIPTIONS)
 
 
-@pytest.mark.parametrize("pieces", [3, 8, 64])
-def test_islands_match_brute_force(spark, pieces):
+@pytest.mark.parametrize("pieces, window_rows", [(3, 0), (8, 0), (64, 0), (None, 10**9)])
+def test_islands_match_brute_force(spark, pieces, window_rows):
     rows = _rows()
     got = {
         (r.mpaid, r.island_start): (r.island_end, r.rows)
-        for r in coverage_islands(_frame(spark, rows), pieces).collect()
+        for r in coverage_islands(_frame(spark, rows), pieces, window_rows).collect()
     }
     assert got == _brute(rows)
 
 
-def test_tenure_and_openings(spark):
+@pytest.mark.parametrize("window_rows", [0, 10**9])
+def test_tenure_and_openings(spark, window_rows):
     rows = _rows()
     subs = _frame(spark, rows)
     islands = _brute(rows)
     days: dict = {}
     for (m, s), (e, _) in islands.items():
         days[m] = days.get(m, 0.0) + (e - s).total_seconds() / 86400
-    got = {r.mpaid: r for r in account_tenure(subs, 8).collect()}
+    got = {r.mpaid: r for r in account_tenure(subs, 8, window_rows).collect()}
     assert set(got) == {r[1] for r in rows}
     for m, r in got.items():
         assert r.covered_days == pytest.approx(days.get(m, 0.0), abs=1e-9)
         assert r.rows == len({i for i, mm, _, _ in rows if mm == m})
-    openings = {(r.mpaid, r.island_start) for r in island_openings(counted_intervals(subs), 8).collect()}
+    openings = {
+        (r.mpaid, r.island_start) for r in island_openings(counted_intervals(subs), 8, window_rows).collect()
+    }
     firsts = {(m, min(s for (mm, s) in islands if mm == m)) for m, _ in islands}
     assert openings == set(islands) - firsts
