@@ -73,8 +73,14 @@ def _window_scan(intervals: DataFrame) -> DataFrame:
     return rows.select("mpaid", "id", "start", "end", "prev", "opens", island.alias("island_start"))
 
 
-def _scan(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
-    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``."""
+def _scan(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
+    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``.
+
+    ``window_rows`` defaults to the session setting ``carrierkpi.window_rows``,
+    else ``WINDOW_ROWS``.
+    """
+    if window_rows is None:
+        window_rows = int(intervals.sparkSession.conf.get("carrierkpi.window_rows", str(WINDOW_ROWS)))
     largest = intervals.groupBy("mpaid").count().agg(F.max("count")).first()[0] or 0
     if largest <= window_rows:
         return _window_scan(intervals)
@@ -123,7 +129,7 @@ def _piece_scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
     )
 
 
-def island_rows(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def island_rows(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
     """Each interval with ``island_start``: the start of the island it belongs to.
 
     Two intervals are in one island when they overlap or touch (one's end
@@ -133,7 +139,7 @@ def island_rows(intervals: DataFrame, pieces: int | None = None, window_rows: in
     return _scan(intervals, pieces, window_rows).select("mpaid", "id", "start", "end", "island_start")
 
 
-def island_openings(intervals: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def island_openings(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
     """``mpaid, island_start, previous_end`` for every island after an account's first.
 
     The row that opens an island is the one whose start exceeds every earlier
@@ -146,14 +152,14 @@ def island_openings(intervals: DataFrame, pieces: int | None = None, window_rows
     )
 
 
-def coverage_islands(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def coverage_islands(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
     """One row per maximal island: ``mpaid, island_start, island_end, rows``."""
     return island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end"), F.count_distinct("id").alias("rows")
     ).select("mpaid", "island_start", "island_end", "rows")
 
 
-def covered_days(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def covered_days(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
     """``mpaid, covered_days``: length in days of the union of counted intervals."""
     islands = island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
         F.max("end").alias("island_end")
@@ -163,7 +169,7 @@ def covered_days(subs: DataFrame, pieces: int | None = None, window_rows: int =
     )
 
 
-def account_tenure(subs: DataFrame, pieces: int | None = None, window_rows: int = WINDOW_ROWS) -> DataFrame:
+def account_tenure(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
     """Per account: first start, last end, distinct rows and days covered."""
     stats = subs.groupBy("mpaid").agg(
         F.min("start").alias("first_start"),
