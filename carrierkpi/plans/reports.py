@@ -116,23 +116,24 @@ def all_partner_long_report(src: Sources, period: Period, profile: Profile = LON
 
 
 def approx_long_report(
-    src: Sources, period: Period, profile: Profile = LONG_PROFILE, rsd: float = 0.01
+    src: Sources, period: Period, profile: Profile = LONG_PROFILE, lg_config_k: int = 14
 ) -> DataFrame:
-    """The per-prefix report with HyperLogLog++ estimates instead of exact counts.
-
-    Same rows and labels as the exact report; each count is
-    ``approx_count_distinct`` with relative standard deviation ``rsd``. There
-    is no ``Expand`` and no distinct shuffle: sketches are merged map-side and
-    shuffled once per prefix, so repeats never inflate an estimate.
+    """The per-prefix report with HyperLogLog sketch estimates instead of exact counts.
+
+    Same rows and labels as the exact report; each count is the estimate of
+    an HLL sketch with 2^``lg_config_k`` buckets (about 0.8% relative error at
+    14; small counts are kept exactly while the sketch is sparse). There is
+    no ``Expand`` and no distinct shuffle: compact binary sketches are merged
+    map-side and shuffled once per prefix, so repeats never inflate an
+    estimate.
     """
     rows = joined_rows(src.accounts, src.subscriptions, src.users).where(base_filter(profile))
     prefix = phone_prefix("msisdn", profile.prefix_len).alias("prefix")
     flagged = _flagged(rows, LONG_METRICS, profile, period)
     aggs = []
     for i, m in enumerate(LONG_METRICS):
-        aggs.append(
-            F.approx_count_distinct(F.when(F.col(f"_f{i}"), F.col(m.key)), rsd).cast("double").alias(f"_c{i}")
-        )
+        sketch = F.hll_sketch_agg(F.when(F.col(f"_f{i}"), F.col(m.key)), lg_config_k)
+        aggs.append(F.hll_sketch_estimate(sketch).cast("double").alias(f"_c{i}"))
         aggs.append(F.coalesce(F.bool_or(F.col(f"_f{i}")), F.lit(False)).alias(f"_p{i}"))
     grouped = flagged.groupBy(prefix).agg(*aggs)
     out = _stacked(grouped, ["prefix"], LONG_METRICS, period)
