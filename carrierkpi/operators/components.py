@@ -1,35 +1,66 @@
-"""Connected components of accounts that share a key, by label propagation.
-
-Accounts are nodes; two accounts are connected when they share a key (the
-same user, the same number, ...). Instead of emitting every pair of accounts
-that share a key, which is quadratic in the size of a shared group, the graph
-stays bipartite: accounts on one side, keys on the other, one membership row
-per (account, key). Labels start as the account ids and only ever decrease,
-so at the fixed point every account carries the smallest id of its
-component.
-
-The first round is a full pass: each key takes the smallest id among its
-accounts, each account the smallest label among its keys. After that only
-the frontier moves: accounts whose label dropped in the last round offer
-their new label to their keys, and those keys to their other accounts. The
-frontier shrinks quickly, so later rounds join the membership table with a
-small set (which adaptive execution broadcasts once it has measured it)
-instead of reshuffling the whole graph. All steps are aggregates combined
-map-side, so a key shared by a third of all accounts is reduced in every
-task before it is shuffled. Each round's labels are checkpointed to the
-session's checkpoint folder, which keeps the plan from growing with the
-rounds and bounds what a lost executor recomputes.
+"""Connected components by alternating large-star and small-star steps.
+
+The graph is a table of edges. A large-star step links every node's larger
+neighbours to the smallest node in its neighbourhood, a small-star step does
+the same for the node and its smaller neighbours. Both keep the components as
+they are and flatten them towards stars whose centre is the smallest node;
+the number of rounds grows with the logarithm of the longest path, not with
+its length, so there is no limit on rounds.
+
+Minima are aggregated map-side before they are shuffled, so a node with very
+many neighbours never lands in one task; joining them back is an inner join,
+which adaptive execution splits where a key is hot. Every round's edges are
+checkpointed to the session's shared checkpoint folder, which keeps the plan
+short and lets the job go on after an executor is lost.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
 
 
+def _towards_minimum(links: DataFrame, keep_self: bool) -> DataFrame:
+    """Link each ``v`` of ``(u, v)`` to the smallest of ``u`` and its ``v``s.
+
+    With ``keep_self`` the node ``u`` is linked too; else only ``v > u`` are.
+    """
+    lowest = links.groupBy("u").agg(F.min(F.least("u", "v")).alias("m"))
+    ends = links if keep_self else links.where("v > u")
+    moved = ends.join(lowest, "u").select(F.col("v").alias("a"), F.col("m").alias("b"))
+    if keep_self:
+        moved = moved.union(lowest.select(F.col("u").alias("a"), F.col("m").alias("b")))
+    return moved.where("a <> b").distinct()
+
+
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges (a, b)`` that has a neighbour.
+
+    ``component`` is the smallest node reachable. Edges may be repeated, given
+    in either direction or lead from a node to itself; an edge with a NULL end
+    links nothing. An empty table gives an empty result.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.select("a", "b").where("a <> b").distinct().checkpoint()
+    before = None
+    while True:
+        both = edges.select(F.col("a").alias("u"), F.col("b").alias("v")).union(
+            edges.select(F.col("b").alias("u"), F.col("a").alias("v"))
+        )
+        large = _towards_minimum(both, keep_self=False)
+        down = large.select(F.greatest("a", "b").alias("u"), F.least("a", "b").alias("v"))
+        edges = _towards_minimum(down, keep_self=True).checkpoint()
+        # Stars are a fixed point of both steps: the edge set stops changing.
+        now = edges.agg(F.count(F.lit(1)), F.expr("bit_xor(xxhash64(a, b))")).first()
+        if now == before:
+            break
+        before = now
+    children = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    return children.union(edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
+
+
 def memberships(accounts: DataFrame, keys: dict[str, Column]) -> DataFrame:
     """``(id, key)`` for every non-NULL key of every account; kinds never collide."""
     parts = [
@@ -39,42 +70,20 @@ def memberships(accounts: DataFrame, keys: dict[str, Column]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
-    return out.distinct()
-
-
-def _relabel(labels: DataFrame, offers: DataFrame) -> DataFrame:
-    """Apply ``(id, offer)`` to ``(id, label)``; ``changed`` marks labels that dropped."""
-    joined = labels.join(offers, "id", "left")
-    return joined.select(
-        "id",
-        F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-        F.coalesce(F.col("offer") < F.col("label"), F.lit(False)).alias("changed"),
-    ).checkpoint()
+    return out
 
 
-def connected_components(nodes: DataFrame, edges_by_key: DataFrame, max_rounds: int = 1000) -> DataFrame:
+def connected_components(nodes: DataFrame, edges_by_key: DataFrame) -> DataFrame:
     """``id, component``: the smallest node id reachable through shared keys.
 
-    ``nodes`` has one row per ``id``; ``edges_by_key`` has ``(id, key)``.
-    Raises if no fixed point is reached within ``max_rounds`` rather than
-    returning a partial answer.
+    ``nodes`` has one row per ``id``; ``edges_by_key`` has ``(id, key)``. All
+    members of a key are linked to its smallest member, so a key held by n
+    nodes costs n edges.
     """
-    checkpoint_root(nodes.sparkSession)
-    members = edges_by_key.select("id", "key").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        key_min = members.groupBy("key").agg(F.min("id").alias("key_label"))
-        offers = members.join(key_min, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-        labels = _relabel(nodes.select("id", F.col("id").alias("label")), offers)
-        for _ in range(max_rounds):
-            frontier = labels.where(F.col("changed")).select("id", "label")
-            if frontier.isEmpty():
-                return labels.select("id", F.col("label").alias("component"))
-            key_offer = members.join(frontier, "id").groupBy("key").agg(F.min("label").alias("key_label"))
-            offers = members.join(key_offer, "key").groupBy("id").agg(F.min("key_label").alias("offer"))
-            labels = _relabel(labels.select("id", "label"), offers)
-        raise RuntimeError(f"no fixed point after {max_rounds} rounds")
-    finally:
-        members.unpersist()
+    hubs = edges_by_key.groupBy("key").agg(F.min("id").alias("b"), F.max("id").alias("last")).where("b < last")
+    edges = edges_by_key.join(hubs, "key").select(F.col("id").alias("a"), "b")
+    labels = component_labels(edges).withColumnRenamed("node", "id")
+    return nodes.join(labels, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
 def identity_clusters(accounts: DataFrame) -> DataFrame:

@@ -1,36 +1,28 @@
-"""Where jobs write intermediate and output tables.
+"""Shared folders for intermediate data and stored outputs.
 
-Jobs that store a table (snapshots, curated copies, extracts) write under a
-shared folder: the Spark setting ``carrierkpi.output_root`` when set, else a
-``carrierkpi`` folder inside the cluster's ``spark.checkpoint.dir``. Only a
-local-mode session with neither setting gets a fresh temporary folder, which
-is then also registered as its checkpoint folder.
+Intermediate data goes to the cluster's ``spark.checkpoint.dir``. Sessions that
+leave it unset use a folder inside the SQL warehouse, which a cluster's
+executors share as well; nothing is kept in a machine's own temporary folder.
 """
 
 from __future__ import annotations
 
-import tempfile
-
 from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set up only for local sessions."""
+    """The session's shared checkpoint folder, registered with Spark."""
     sc = spark.sparkContext
     current = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
-    if current:
-        if not sc.getCheckpointDir():
-            sc.setCheckpointDir(current)
-        return current
-    if not sc.master.startswith("local"):
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-    folder = tempfile.mkdtemp(prefix="carrierkpi-checkpoints-")
-    sc.setCheckpointDir(folder)
-    return sc.getCheckpointDir() or folder
+    if not current:
+        current = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_checkpoints"
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(current)
+    return current
 
 
 def output_root(spark: SparkSession) -> str:
-    """Folder under which jobs write their tables."""
+    """Folder under which jobs write their tables (``carrierkpi.output_root``, else shared)."""
     configured = spark.conf.get("carrierkpi.output_root", None)
     if configured:
         return configured.rstrip("/")

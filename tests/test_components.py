@@ -6,7 +6,7 @@ import os
 
 import pandas as pd
 
-from carrierkpi.operators.components import identity_clusters
+from carrierkpi.operators.components import component_labels, identity_clusters
 
 
 def _union_find(accounts: pd.DataFrame) -> dict[int, tuple[int, int]]:
@@ -53,3 +53,26 @@ def test_matches_union_find_on_odd_tables(spark, odd):
     want = _union_find(df.toPandas().astype(object).where(lambda x: x.notna(), None))
     got = {r.id: (r.cluster_id, r.cluster_size) for r in identity_clusters(df).collect()}
     assert got == want
+
+
+def test_long_chain_is_one_component(spark):
+    # Made-up accounts in a row, each sharing a number with the next.
+    n = 5000
+    edges = spark.range(n - 1).selectExpr("id AS a", "id + 1 AS b")
+    got = component_labels(edges)
+    assert got.count() == n
+    assert [r[0] for r in got.select("component").distinct().collect()] == [0]
+
+
+def test_shuffled_chain_is_one_component(spark):
+    n = 2000
+    edges = spark.range(n - 1).selectExpr("(id * 7919) % 2003 AS a", "((id + 1) * 7919) % 2003 AS b")
+    got = component_labels(edges).agg({"node": "count", "component": "max"}).first()
+    assert sorted(got) == [0, n]
+
+
+def test_component_edges_may_repeat_loop_or_lack_an_end(spark):
+    # Made-up edges with every odd form.
+    edges = spark.createDataFrame([(1, 2), (2, 1), (2, 2), (3, None), (5, 4), (5, 4)], "a bigint, b bigint")
+    assert sorted(map(tuple, component_labels(edges).collect())) == [(1, 1), (2, 1), (4, 4), (5, 4)]
+    assert component_labels(edges.limit(0)).count() == 0
