@@ -151,7 +151,10 @@ class GatedNetwork:
         return -float(logs.mean()), state, [to_into, to_across, to_classes, to_members]
 
     def train(self, texts: list[np.ndarray], lanes: int = 64, window: int = 24, rate: float = 0.004) -> list[float]:
-        """One pass over ``texts`` (ids, each ending its text), in ``lanes`` streams; returns the losses."""
+        """One pass over ``texts`` (ids of whole texts), in up to ``lanes`` streams; returns the losses.
+
+        Fewer tokens are read in fewer streams, so that the pass still has some hundred steps.
+        """
         if not texts:
             return []
         ids = np.concatenate(texts)
@@ -159,7 +162,7 @@ class GatedNetwork:
         begins[np.cumsum([0, *map(len, texts[:-1])])] = True
         read = np.concatenate(([0], ids[:-1]))
         read[begins] = len(self.into) - 1
-        lanes = max(1, min(lanes, len(ids) // window))
+        lanes = max(1, min(lanes, len(ids) // (window * 200)))
         length = len(ids) // lanes
         read, wanted, fresh = (x[: lanes * length].reshape(lanes, length).T for x in (read, ids, begins))
         state = np.zeros((lanes, self.hidden), dtype=np.float32)
