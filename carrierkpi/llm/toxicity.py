@@ -33,8 +33,8 @@ FOLDS = 5
 STEMS = (6, 4)
 
 #: Most documents that the model is fitted on; scoring covers all.
-MOST_TOXIC = 5_000
-MOST_UNLABELLED = 20_000
+MOST_TOXIC = 3_000
+MOST_UNLABELLED = 10_000
 
 def word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, next row, row, bucket)`` of the words and word beginnings of groups of texts.
