@@ -22,7 +22,7 @@ from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
 from .plans import activity, adhoc, churn, forecast, history, metrics, pipeline, quality, reports
 from .profile import LONG_PROFILE, WIDE_PROFILE
-from .session import output_root
+from .session import new_output_folder
 from .sources import kpi_tables, report_files, schemas, tables
 from .sources.tables import load_sources, read_prefix_history, read_wide_history, table_path
 
@@ -147,16 +147,24 @@ def roster_inactive(spark: SparkSession, root: str) -> DataFrame:
 
 
 def roster_chargeable(spark: SparkSession, root: str) -> DataFrame:
-    """Billing roster over the configured month's (S, E)."""
+    """Billing roster over the configured month's (S, E), or over any other range.
+
+    The settings ``carrierkpi.range_start`` and ``carrierkpi.range_end``
+    (``yyyy-MM-dd[ HH:mm:ss]``) replace the range's ends.
+    """
     p = period(spark)
-    return adhoc.roster_chargeable(load_sources(spark, root), p.start_ts, p.end_ts)
+    ends = [
+        datetime.fromisoformat(value) if (value := spark.conf.get(f"carrierkpi.range_{side}", None)) else default
+        for side, default in (("start", p.start_ts), ("end", p.end_ts))
+    ]
+    return adhoc.roster_chargeable(load_sources(spark, root), *ends)
 
 
 # --- validation and curated copies -------------------------------------------------
 
 def _stored(spark: SparkSession, df: DataFrame, name: str, partition_by: str | None = None) -> DataFrame:
-    """Write ``df`` under the output folder (replacing an earlier run) and read it back."""
-    path = f"{output_root(spark)}/{name}"
+    """Write ``df`` to a new folder of the output folder and read it back."""
+    path = new_output_folder(spark, name)
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(partition_by)
@@ -177,7 +185,7 @@ def orphan_subscriptions(spark: SparkSession, root: str) -> DataFrame:
 def account_quarantine(spark: SparkSession, root: str) -> DataFrame:
     """Accounts with their first failing check; clean and failing rows are stored apart."""
     checked = quality.account_quarantine(load_sources(spark, root).accounts)
-    base = output_root(spark)
+    base = new_output_folder(spark, "account_quarantine")
     quality.write_quarantine(checked, f"{base}/accounts_accepted", f"{base}/accounts_quarantine")
     accepted = spark.read.parquet(f"{base}/accounts_accepted").select(
         "id", "uid", "msisdn", "partner", F.lit(None).cast("string").alias("reason")
@@ -237,7 +245,7 @@ def kpi_history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The de-duplicated one-row-per-month history; conflicting months also go to quarantine."""
     flagged = history.kpi_history_dedup(_wide_history(spark, root))
     stored = _stored(spark, flagged, "wide_kpi_history_dedup")
-    stored.where(F.col("conflict")).write.mode("overwrite").parquet(f"{output_root(spark)}/wide_kpi_history_conflicts")
+    stored.where(F.col("conflict")).write.mode("overwrite").parquet(new_output_folder(spark, "wide_kpi_history_conflicts"))
     return stored
 
 
@@ -289,8 +297,9 @@ def double_billed_numbers(spark: SparkSession, root: str) -> DataFrame:
 
 def partner_billing_extract(spark: SparkSession, root: str) -> DataFrame:
     """Chargeable numbers per carrier, stored as one extract folder per carrier code."""
-    extract = activity.partner_billing_extract(load_sources(spark, root), period(spark))
-    path = f"{output_root(spark)}/partner_billing_extract"
+    p = period(spark)
+    extract = activity.partner_billing_extract(load_sources(spark, root), p)
+    path = new_output_folder(spark, f"partner_billing_extract/{p.start.isoformat()}")
     activity.write_billing_extract(extract, path)
     return spark.read.schema(extract.schema).parquet(path).select(*extract.columns)
 
@@ -340,7 +349,7 @@ def audit_sample_chargeable(spark: SparkSession, root: str) -> DataFrame:
 def source_snapshot(spark: SparkSession, root: str) -> DataFrame:
     """Store an unchanged snapshot of the three sources; one row count per table."""
     specs = {name: f"{root.rstrip('/')}/{name}.parquet" for name in schemas.SOURCE_SCHEMAS}
-    return tables.source_snapshot(spark, specs, f"{output_root(spark)}/source_snapshot")
+    return tables.source_snapshot(spark, specs, new_output_folder(spark, "source_snapshot"))
 
 
 def _long_target(work: str, table_path: str) -> pipeline.Target:
@@ -353,7 +362,7 @@ def _wide_target(work: str, table_path: str) -> pipeline.Target:
 
 def publish_report_csv(spark: SparkSession, root: str) -> DataFrame:
     """Publish the per-prefix report as CSV under the output folder and read the file back as text."""
-    work = output_root(spark)
+    work = new_output_folder(spark, "publish_report_csv")
     p = period(spark)
     staged = kpi_tables.stage(
         spark, reports.long_report(load_sources(spark, root), p, LONG_PROFILE),
@@ -457,7 +466,7 @@ def prefix_history_dedup(spark: SparkSession, root: str) -> DataFrame:
     """The de-duplicated per-prefix history; conflicting groups also go to quarantine."""
     flagged = history.prefix_history_dedup(_prefix_history(spark, root))
     stored = _stored(spark, flagged, "prefix_kpi_history_dedup")
-    stored.where(F.col("conflict")).write.mode("overwrite").parquet(f"{output_root(spark)}/prefix_kpi_history_conflicts")
+    stored.where(F.col("conflict")).write.mode("overwrite").parquet(new_output_folder(spark, "prefix_kpi_history_conflicts"))
     return stored
 
 

@@ -2,32 +2,14 @@
 
 A subscription row covers the half-open interval ``[start, end)``. Rows with
 a NULL end are open and are not counted; rows with ``end < start`` cover
-nothing and are left out too. Rows repeated under one id are exact copies:
-they never move a running maximum, and rows are counted distinct by id.
-
-The textbook way to merge intervals is one window per account ordered by
-start with a running maximum of end. That sorts a whole account in one task,
-and one account can hold a large share of all rows, even on a single day.
-Here the running maximum is a two-level prefix scan over ranges instead:
-
-1. rows are range-partitioned on (account, start, end, id), so Spark samples
-   the order and cuts it into pieces of similar size wherever the rows are,
-   splitting a hot account into many consecutive pieces; each piece of each
-   account is scanned on its own, in parallel, for the largest end before
-   each row;
-2. a summary per (account, piece) (largest end, start of its last locally
-   opening row) is scanned per account in piece order, at most one small row
-   per piece, giving each piece the largest end of all earlier pieces and the
-   start of the latest island opened before it (a locally opening row opens
-   a real island exactly when its start exceeds everything before the piece);
-3. each row combines that carry with its in-piece scan.
-
-The islands themselves are an ordinary aggregate.
-
-The piece scan pays for a sample and a checkpoint, which only pays off when
-an account is too big for one task. So the size of the largest account is
-measured first (one aggregate); while it stays under ``window_rows`` the
-plain window per account is used, beyond it the piece scan. Both are exact.
+nothing and are left out too. Rows repeated under one id are exact copies.
+
+Rows of an account that start at the same instant are first reduced to one,
+with the largest end and the number of ids; this happens map-side, so neither
+copies nor a popular instant reach a single task. What remains is scanned for
+the largest end before each row, in two steps: within each day of an account,
+and over the days' totals. An account with very many rows is so spread over
+its days, and one small row per day is all that comes together.
 """
 
 from __future__ import annotations
@@ -36,149 +18,79 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz_micros
-from ..session import checkpoint_root
 
-KEYS = ["_null_account", "_account", "piece"]
+# NULL accounts form one account of their own; a plain join needs a value for it.
+DAY = ["_null_account", "_account", "_day"]
 
 
-def counted_intervals(subs: DataFrame) -> DataFrame:
-    """``mpaid, id, start, end`` of the rows with a counted interval (copies kept)."""
-    return subs.where(
-        F.col("end").isNotNull() & F.col("start").isNotNull() & (F.col("end") >= F.col("start"))
-    ).select("mpaid", "id", "start", "end")
+def _scan(subs: DataFrame) -> DataFrame:
+    """One row per ``(mpaid, start)`` with what the merge needs.
 
-
-# Largest account (in interval rows) that one task sorts with a plain window.
-WINDOW_ROWS = 5_000_000
-
-
-def _keyed(intervals: DataFrame) -> DataFrame:
-    return intervals.select(
-        "*",
-        F.col("mpaid").isNull().alias("_null_account"),
-        F.coalesce(F.col("mpaid"), F.lit(0)).alias("_account"),
-    )
-
-
-def _window_scan(intervals: DataFrame) -> DataFrame:
-    """The textbook scan: one window per account, for accounts that fit one task."""
-    per_account = Window.partitionBy("_null_account", "_account").orderBy("start", "end", "id")
-    rows = _keyed(intervals).withColumn(
-        "prev", F.max("end").over(per_account.rowsBetween(Window.unboundedPreceding, -1))
-    )
-    rows = rows.withColumn("opens", F.col("prev").isNull() | (F.col("start") > F.col("prev")))
-    island = F.max(F.when(F.col("opens"), F.col("start"))).over(
-        per_account.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    )
-    return rows.select("mpaid", "id", "start", "end", "prev", "opens", island.alias("island_start"))
-
-
-def _scan(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
-    """Intervals with ``prev`` (largest earlier end of the account), ``opens`` and ``island_start``.
-
-    ``window_rows`` defaults to the session setting ``carrierkpi.window_rows``,
-    else ``WINDOW_ROWS``.
+    ``end`` is the largest counted end (NULL if none counts), ``last_end`` the
+    largest end of all, ``ids`` and ``counted`` the distinct ids of all and of
+    counted rows, ``prev`` the largest counted end of earlier starts.
     """
-    if window_rows is None:
-        window_rows = int(intervals.sparkSession.conf.get("carrierkpi.window_rows", str(WINDOW_ROWS)))
-    largest = intervals.groupBy("mpaid").count().agg(F.max("count")).first()[0] or 0
-    if largest <= window_rows:
-        return _window_scan(intervals)
-    return _piece_scan(intervals, pieces)
-
-
-def _piece_scan(intervals: DataFrame, pieces: int | None = None) -> DataFrame:
-    """The two-level prefix scan over sampled ranges, for accounts too big for one task."""
-    n = pieces or int(intervals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    keyed = _keyed(intervals)
-    # Range bounds come from a sample, so the pieces are materialized once:
-    # both the summary and the rows below must see the same assignment.
-    checkpoint_root(intervals.sparkSession)
-    rows = (
-        keyed.repartitionByRange(n, "_null_account", "_account", "start", "end", "id")
-        .withColumn("piece", F.spark_partition_id())
-        .checkpoint()
-    )
-    in_piece = Window.partitionBy(*KEYS).orderBy("start", "end", "id")
-    rows = rows.withColumn("prev_in", F.max("end").over(in_piece.rowsBetween(Window.unboundedPreceding, -1)))
-
-    local_open = F.col("prev_in").isNull() | (F.col("start") > F.col("prev_in"))
-    summary = rows.groupBy(*KEYS).agg(
-        F.max("end").alias("piece_end"), F.max(F.when(local_open, F.col("start"))).alias("last_open")
-    )
-    earlier = (
-        Window.partitionBy("_null_account", "_account").orderBy("piece")
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    summary = summary.withColumn("carry_end", F.max("piece_end").over(earlier))
-    opened = F.when(
-        F.col("carry_end").isNull() | (F.col("last_open") > F.col("carry_end")), F.col("last_open")
-    )
-    summary = summary.withColumn("piece_open", opened).withColumn(
-        "carry_open", F.max("piece_open").over(earlier)
-    )
-
-    rows = rows.join(summary.select(*KEYS, "carry_end", "carry_open"), KEYS, "left")
-    prev = F.greatest(F.col("prev_in"), F.col("carry_end"))
-    rows = rows.withColumn("opens", prev.isNull() | (F.col("start") > prev))
-    upto = in_piece.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    island_in = F.max(F.when(F.col("opens"), F.col("start"))).over(upto)
-    return rows.select(
-        "mpaid", "id", "start", "end", prev.alias("prev"), "opens",
-        F.coalesce(island_in, F.col("carry_open")).alias("island_start"),
+    counts = F.col("end") >= F.col("start")
+    rows = subs.groupBy("mpaid", "start").agg(
+        F.max(F.when(counts, F.col("end"))).alias("end"),
+        F.max("end").alias("last_end"),
+        F.count_distinct("id").alias("ids"),
+        F.count_distinct(F.when(counts, F.col("id"))).alias("counted"),
+    ).select(
+        "*", F.col("mpaid").isNull().alias("_null_account"), F.coalesce("mpaid", F.lit(0)).alias("_account"),
+        F.coalesce(F.to_date("start"), F.lit("0001-01-01").cast("date")).alias("_day"),
     )
+    days = rows.groupBy(*DAY).agg(F.max("end").alias("_day_end"))
+    earlier_days = Window.partitionBy(*DAY[:2]).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*DAY, F.max("_day_end").over(earlier_days).alias("_carried"))
+    in_day = Window.partitionBy(*DAY).orderBy("start").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("_prev", F.max("end").over(in_day)).join(days, DAY)
+    return rows.withColumn("prev", F.greatest("_prev", "_carried")).drop("_prev", "_carried")
 
 
-def island_rows(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
-    """Each interval with ``island_start``: the start of the island it belongs to.
+def _opens():
+    return F.col("end").isNotNull() & (F.col("prev").isNull() | (F.col("start") > F.col("prev")))
 
-    Two intervals are in one island when they overlap or touch (one's end
-    equals the other's start), transitively. Rows without an account (NULL
-    ``mpaid``) form one account of their own.
-    """
-    return _scan(intervals, pieces, window_rows).select("mpaid", "id", "start", "end", "island_start")
 
-
-def island_openings(intervals: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
+def island_openings(subs: DataFrame) -> DataFrame:
     """``mpaid, island_start, previous_end`` for every island after an account's first.
 
     The row that opens an island is the one whose start exceeds every earlier
     end of its account; that largest earlier end is where the previous island
-    stopped, so gaps come straight out of the prefix scan.
+    stopped, so gaps come straight out of the scan.
     """
-    rows = _scan(intervals, pieces, window_rows)
-    return rows.where(F.col("opens") & F.col("prev").isNotNull()).select(
+    return _scan(subs).where(_opens() & F.col("prev").isNotNull()).select(
         "mpaid", F.col("start").alias("island_start"), F.col("prev").alias("previous_end")
     )
 
 
-def coverage_islands(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
-    """One row per maximal island: ``mpaid, island_start, island_end, rows``."""
-    return island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
-        F.max("end").alias("island_end"), F.count_distinct("id").alias("rows")
-    ).select("mpaid", "island_start", "island_end", "rows")
-
+def coverage_islands(subs: DataFrame) -> DataFrame:
+    """One row per maximal island: ``mpaid, island_start, island_end, rows``.
 
-def covered_days(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
-    """``mpaid, covered_days``: length in days of the union of counted intervals."""
-    islands = island_rows(counted_intervals(subs), pieces, window_rows).groupBy("mpaid", "island_start").agg(
-        F.max("end").alias("island_end")
-    )
-    return islands.groupBy("mpaid").agg(
-        F.sum((ntz_micros("island_end") - ntz_micros("island_start")) / F.lit(86_400_000_000.0)).alias("covered_days")
+    Two intervals are in one island when they overlap or touch (one's end
+    equals the other's start), transitively.
+    """
+    rows = _scan(subs).where(F.col("end").isNotNull()).withColumn("_opened", F.when(_opens(), F.col("start")))
+    days = rows.groupBy(*DAY).agg(F.max("_opened").alias("_day_opened"))
+    earlier_days = Window.partitionBy(*DAY[:2]).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    days = days.select(*DAY, F.max("_day_opened").over(earlier_days).alias("_carried"))
+    in_day = Window.partitionBy(*DAY).orderBy("start").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("_own", F.max("_opened").over(in_day)).join(days, DAY)
+    return rows.groupBy("mpaid", F.coalesce("_own", "_carried").alias("island_start")).agg(
+        F.max("end").alias("island_end"), F.sum("counted").alias("rows")
     )
 
 
-def account_tenure(subs: DataFrame, pieces: int | None = None, window_rows: int | None = None) -> DataFrame:
-    """Per account: first start, last end, distinct rows and days covered."""
-    stats = subs.groupBy("mpaid").agg(
+def account_tenure(subs: DataFrame) -> DataFrame:
+    """Per account: first start, last end, distinct rows and days covered.
+
+    A row adds the part of its interval that lies after every earlier end, so
+    the covered time is a plain sum.
+    """
+    added = ntz_micros("end") - ntz_micros(F.greatest("start", "prev"))
+    return _scan(subs).groupBy("mpaid").agg(
         F.min("start").alias("first_start"),
-        F.max("end").alias("last_end"),
-        F.count_distinct("id").alias("rows"),
-    )
-    days = covered_days(subs, pieces, window_rows).withColumnRenamed("mpaid", "_mpaid")
-    joined = stats.join(days, stats["mpaid"].eqNullSafe(days["_mpaid"]), "left")
-    return joined.select(
-        "mpaid", "first_start", "last_end", "rows",
-        F.coalesce(F.col("covered_days"), F.lit(0.0)).alias("covered_days"),
+        F.max("last_end").alias("last_end"),
+        F.sum("ids").alias("rows"),
+        F.coalesce(F.sum(F.greatest(added, F.lit(0))) / F.lit(86_400_000_000.0), F.lit(0.0)).alias("covered_days"),
     )

@@ -18,7 +18,7 @@ from ..functions import predicates as P
 from ..functions.columns import ntz_micros, partner_code, phone_prefix, utc_month
 from ..functions.period import Period, months_between
 from ..operators.aggregates import count_unique
-from ..operators.intervals import account_tenure, counted_intervals, island_openings
+from ..operators.intervals import account_tenure, island_openings
 from ..operators.joins import joined_rows, with_subscriptions
 from ..profile import LONG_PROFILE, WIDE_PROFILE, Profile
 from ..sources.tables import Sources
@@ -93,8 +93,8 @@ def partner_monthly_summary(src: Sources, first: date, last: date) -> DataFrame:
     Every carrier code with a live row gets a row for every month of the
     range, with zeros where nothing happened. Distinct (month, carrier, kind,
     number) tuples are formed first, shuffled on all four columns so a large
-    carrier is spread out; one aggregate per carrier then counts them per
-    month and kind, and the months become rows. One scan and one join.
+    carrier is spread out, and counted per carrier and month; the small grid of
+    carriers and months adds the zeros.
     """
     rows = (
         with_subscriptions(src.accounts, src.subscriptions)
@@ -104,23 +104,14 @@ def partner_monthly_summary(src: Sources, first: date, last: date) -> DataFrame:
     tuples = _monthly_events(rows, first, last, presence=True).select(
         "month", "partner_code", "kind", "msisdn"
     ).distinct()
-    months = months_between(first, last)
     kinds = [("c", "chargeable"), ("n", "new"), ("x", "cancelling")]
-    per_partner = tuples.groupBy("partner_code").agg(
-        *[
-            F.count(F.when((F.col("month") == F.lit(m)) & (F.col("kind") == k), F.col("msisdn"))).alias(f"{k}{i}")
-            for i, m in enumerate(months)
-            for k, _ in kinds
-        ]
+    counts = tuples.groupBy("partner_code", "month").agg(
+        *[F.count(F.when(F.col("kind") == k, F.col("msisdn"))).alias(name) for k, name in kinds]
     )
-    by_month = F.array(
-        *[
-            F.struct(F.lit(m).alias("month"), *[F.col(f"{k}{i}").alias(name) for k, name in kinds])
-            for i, m in enumerate(months)
-        ]
-    )
-    return per_partner.select("partner_code", F.explode(by_month).alias("r")).select(
-        "r.month", "partner_code", *[F.col(f"r.{name}").cast("bigint").alias(name) for _, name in kinds]
+    months = F.array(*[F.lit(m) for m in months_between(first, last)])
+    grid = counts.select("partner_code").distinct().select("partner_code", F.explode(months).alias("month"))
+    return grid.join(counts, ["partner_code", "month"], "left").select(
+        "month", "partner_code", *[F.coalesce(name, F.lit(0)).cast("bigint").alias(name) for _, name in kinds]
     )
 
 
@@ -208,13 +199,17 @@ def partner_billing_extract(src: Sources, period: Period, profile: Profile = LON
 
 
 def write_billing_extract(extract: DataFrame, path: str) -> None:
-    """One extract folder per carrier code (``partner_code=<code>``), replaced on rerun.
+    """One extract folder per carrier code (``carrier=<code>``), replaced on rerun.
+
+    The code stays a column of the files too, as a folder name cannot hold an
+    empty text.
 
     The extract is written as it comes out of its aggregate, spread over
     (carrier, number), so a carrier with most numbers is written by many
     tasks; sorting each task's rows by carrier keeps one file open at a time.
     """
-    extract.sortWithinPartitions("partner_code").write.mode("overwrite").partitionBy("partner_code").parquet(path)
+    keyed = extract.withColumn("carrier", F.col("partner_code"))
+    keyed.sortWithinPartitions("carrier").write.mode("overwrite").partitionBy("carrier").parquet(path)
 
 
 def placeholder_mail_roster(src: Sources, period: Period, profile: Profile = WIDE_PROFILE) -> DataFrame:
@@ -226,9 +221,7 @@ def placeholder_mail_roster(src: Sources, period: Period, profile: Profile = WID
 
 def late_row_restatement(subs: DataFrame) -> DataFrame:
     """Months with subscription rows written after the month had closed."""
-    rows = subs.dropDuplicates(["id"]).select(
-        "id", "mpaid", "created", F.trunc("start", "month").alias("month")
-    )
+    rows = subs.select("id", "mpaid", "created", F.trunc("start", "month").alias("month"))
     late = rows.where(F.col("created") >= F.add_months(F.col("month"), 1).cast("timestamp_ntz"))
     return late.groupBy("month").agg(
         F.count_distinct("id").alias("late_rows"),
@@ -328,7 +321,7 @@ def reactivations_by_month(src: Sources) -> DataFrame:
     island ended. One row per (month, partner_code): reactivations, distinct
     accounts and the mean gap in days. Accounts without a partner are left out.
     """
-    openings = island_openings(counted_intervals(src.subscriptions))
+    openings = island_openings(src.subscriptions)
     accounts = src.accounts.where(F.col("partner").isNotNull()).select(
         F.col("id").alias("account_id"), partner_code().alias("partner_code")
     )

@@ -10,6 +10,7 @@ the same file and table as one clean run.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -28,6 +29,9 @@ from ..sources.tables import Sources
 from . import reports
 
 
+log = logging.getLogger(__name__)
+
+
 @dataclass(frozen=True)
 class Target:
     """Where a report goes: its CSV folder root and name, its KPI table, a staging folder."""
@@ -85,7 +89,8 @@ def refresh(
         try:
             REFRESHES[kind](spark, src, as_of, target, profile)
             status.append((name, month, True))
-        except Exception:
+        except Exception:  # one report's failure must not stop the others
+            log.exception("refresh of report %s failed for %s", name, month.isoformat())
             status.append((name, month, False))
     return spark.createDataFrame(status, schemas.REFRESH_STATUS)
 

@@ -16,7 +16,7 @@ from ..sources.tables import Sources
 # Carrier codes a clean account may carry, compared after lower-casing.
 KNOWN_PARTNERS = ["alpha", "beta", "gamma", "delta"]
 
-DIGITS_ONLY = r"^[0-9]+$"
+DIGITS_ONLY = r"^[0-9]+\z"  # $ would let a final line break pass
 
 
 def _count_if(cond: Column) -> Column:
@@ -111,9 +111,8 @@ def source_quality_report(src: Sources) -> DataFrame:
 def orphan_subscriptions(src: Sources) -> DataFrame:
     """Distinct subscription rows whose account does not exist."""
     account_ids = src.accounts.select(F.col("id").alias("account_id"))
-    return distinct_subscriptions(src.subscriptions).join(
-        account_ids, F.col("mpaid") == F.col("account_id"), "left_anti"
-    )
+    orphans = src.subscriptions.join(account_ids, F.col("mpaid") == F.col("account_id"), "left_anti")
+    return distinct_subscriptions(orphans)
 
 
 def quarantine_reason() -> Column:

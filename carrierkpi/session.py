@@ -7,6 +7,8 @@ executors share as well; nothing is kept in a machine's own temporary folder.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -27,3 +29,8 @@ def output_root(spark: SparkSession) -> str:
     if configured:
         return configured.rstrip("/")
     return checkpoint_root(spark).rstrip("/") + "/carrierkpi"
+
+
+def new_output_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for this run's result ``name``, so that no run replaces what another one returned."""
+    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"

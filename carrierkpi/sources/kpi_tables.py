@@ -14,7 +14,6 @@ with a static ``INSERT OVERWRITE ... PARTITION`` of no rows instead.
 
 from __future__ import annotations
 
-import re
 import uuid
 from datetime import date
 
@@ -25,18 +24,33 @@ from pyspark.sql.types import StructType
 from .tables import conform
 
 
+#: Targets that begin so are tables of the catalog, partitioned by ``month``; others are folders.
+CATALOG = "table:"
+
+
+def _set_month(spark: SparkSession, table: str, month: date, select: str) -> None:
+    spark.sql(f"INSERT OVERWRITE TABLE {table} PARTITION (`month` = DATE'{month.isoformat()}') {select}")
+
+
 def data_columns(schema: StructType) -> list[str]:
     return [f.name for f in schema.fields if f.name != "month"]
 
 
 def write_kpi_table(df: DataFrame, path: str, schema: StructType) -> None:
     """Create or replace a whole KPI table from ``df`` (columns bound by name)."""
-    conform(df, schema).write.mode("overwrite").partitionBy("month").parquet(path)
+    writer = conform(df, schema).write.mode("overwrite").partitionBy("month")
+    if path.startswith(CATALOG):
+        writer.format("parquet").saveAsTable(path.removeprefix(CATALOG))
+    else:
+        writer.parquet(path)
 
 
 def read_kpi_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The table's rows with columns in ``schema`` order (``month`` first)."""
-    return conform(spark.read.parquet(path), schema)
+    if path.startswith(CATALOG):
+        return conform(spark.table(path.removeprefix(CATALOG)), schema)
+    # With its schema given, a table that no month is left of reads as empty.
+    return conform(spark.read.schema(schema).parquet(path), schema)
 
 
 def stage(spark: SparkSession, df: DataFrame, path: str, schema: StructType) -> DataFrame:
@@ -54,20 +68,22 @@ def delete_month(spark: SparkSession, path: str, month: date, schema: StructType
 
     Deleting a month without rows changes nothing, deleting twice equals once.
     """
-    name = "kpi_" + re.sub(r"[^0-9a-z]", "_", uuid.uuid4().hex)
-    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "month")
     nulls = ", ".join(
         f"CAST(NULL AS {f.dataType.simpleString()})" for f in schema.fields if f.name != "month"
     )
+    nothing = f"SELECT {nulls} WHERE false"
+    if path.startswith(CATALOG):
+        _set_month(spark, path.removeprefix(CATALOG), month, nothing)
+        return
+    name = "kpi_" + uuid.uuid4().hex
+    cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields if f.name != "month")
     location = path.replace("'", "\\'")
     spark.sql(
         f"CREATE TABLE {name} ({cols}, `month` date) USING parquet PARTITIONED BY (`month`) LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        spark.sql(
-            f"INSERT OVERWRITE TABLE {name} PARTITION (`month` = DATE'{month.isoformat()}') SELECT {nulls} WHERE false"
-        )
+        _set_month(spark, name, month, nothing)
     finally:
         # The table was created above over an existing location, so dropping
         # it only forgets the name; the files stay.
@@ -77,16 +93,27 @@ def delete_month(spark: SparkSession, path: str, month: date, schema: StructType
 def replace_month(spark: SparkSession, path: str, rows: DataFrame, month: date, schema: StructType) -> None:
     """Make month ``month`` of the table hold exactly ``rows``; other months are kept.
 
-    ``rows`` should already be materialized (see ``stage``). Every row must
-    belong to ``month``. An empty ``rows`` leaves the month empty.
+    ``rows`` should already be materialized (see ``stage``). A row of another
+    month raises ``ValueError`` before anything changes. An empty ``rows``
+    leaves the month empty.
     """
-    rows = conform(rows, schema).where(F.col("month") == F.lit(month))
+    rows = conform(rows, schema)
+    if not rows.where(~F.col("month").eqNullSafe(F.lit(month))).isEmpty():
+        raise ValueError(f"rows of other months than {month.isoformat()}")
     if rows.isEmpty():
         delete_month(spark, path, month, schema)
         return
+    if path.startswith(CATALOG):
+        view = "report_" + uuid.uuid4().hex
+        rows.createOrReplaceTempView(view)
+        try:
+            columns = ", ".join(f"`{c}`" for c in data_columns(schema))
+            _set_month(spark, path.removeprefix(CATALOG), month, f"SELECT {columns} FROM {view}")
+        finally:
+            spark.catalog.dropTempView(view)
+        return
     (
         rows.select(*data_columns(schema), "month")
-        .coalesce(1)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("month")

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from . import schemas
+from .kpi_tables import CATALOG
 
 # Spark's CSV writer trims values unless told otherwise; a prefix such as
 # '595 ' must survive the round trip exactly.
@@ -72,15 +73,26 @@ def load_report_csv(
 ) -> None:
     """Append a published file to a KPI table, all or nothing.
 
-    ``target`` is the path of a month-partitioned Parquet table, or Spark JDBC
+    ``target`` is the path or ``table:<name>`` of a month-partitioned table, or Spark JDBC
     options (``url``, ``dbtable`` and credentials) of a warehouse table. A
     malformed line fails the load and leaves a Parquet table unchanged.
     Loading twice appends twice.
     """
-    parsed = read_report_csv(spark, path, schema).select(*[F.col(f.name) for f in schema.fields])
+    # Spark reads blank lines as nothing and empty fields as NULL; neither is a report line.
+    if not spark.read.text(path).where(F.trim("value") == "").isEmpty():
+        raise ValueError(f"blank line in {path}")
+    parsed = read_report_csv(spark, path, schema).select(*[
+        F.col(f.name) if f.name == "prefix"
+        else F.coalesce(f.name, F.raise_error(F.lit(f"empty {f.name} in {path}")).cast(f.dataType)).alias(f.name)
+        for f in schema.fields
+    ])
     if isinstance(target, str):
         # The append job parses every field; if any line fails, Spark aborts
         # the job before its commit and no file of it becomes part of the table.
-        parsed.write.mode("append").partitionBy("month").parquet(target)
+        writer = parsed.write.mode("append").partitionBy("month")
+        if target.startswith(CATALOG):
+            writer.format("parquet").saveAsTable(target.removeprefix(CATALOG))
+        else:
+            writer.parquet(target)
     else:
         parsed.write.format("jdbc").options(**dict(target)).mode("append").save()

@@ -1,4 +1,4 @@
-"""Interval merging against a brute-force merge, with a hot account split into many pieces."""
+"""Interval merging against a brute-force merge, with accounts that are hot on one instant and on many."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from datetime import datetime, timedelta
 
 import pytest
 
-from carrierkpi.operators.intervals import account_tenure, coverage_islands, island_openings, counted_intervals
+from carrierkpi.operators.intervals import account_tenure, coverage_islands, island_openings
 from carrierkpi.sources import schemas
 
 T0 = datetime(2024, 1, 1)
@@ -21,6 +21,10 @@ def _rows():
     for _ in range(400):
         rows.append((next_id, 1, T0, T0 + timedelta(hours=rnd.randint(0, 48))))
         next_id += 1
+    for _ in range(600):  # account 5 is hot on many instants of few days
+        start = T0 + timedelta(minutes=rnd.randint(0, 9000))
+        rows.append((next_id, 5, start, start + timedelta(minutes=rnd.randint(0, 25))))
+        next_id += 1
     for account in [2, 3, 4, None]:
         t = T0
         for _ in range(rnd.randint(5, 40)):
@@ -63,31 +67,29 @@ def _frame(spark, rows):
     return spark.createDataFrame(full, schemas.SUBSCRIPTIONS)
 
 
-@pytest.mark.parametrize("pieces, window_rows", [(3, 0), (8, 0), (64, 0), (None, 10**9)])
-def test_islands_match_brute_force(spark, pieces, window_rows):
+def test_islands_match_brute_force(spark):
     rows = _rows()
     got = {
         (r.mpaid, r.island_start): (r.island_end, r.rows)
-        for r in coverage_islands(_frame(spark, rows), pieces, window_rows).collect()
+        for r in coverage_islands(_frame(spark, rows)).collect()
     }
     assert got == _brute(rows)
 
 
-@pytest.mark.parametrize("window_rows", [0, 10**9])
-def test_tenure_and_openings(spark, window_rows):
+def test_tenure_and_openings(spark):
     rows = _rows()
     subs = _frame(spark, rows)
     islands = _brute(rows)
     days: dict = {}
     for (m, s), (e, _) in islands.items():
         days[m] = days.get(m, 0.0) + (e - s).total_seconds() / 86400
-    got = {r.mpaid: r for r in account_tenure(subs, 8, window_rows).collect()}
+    got = {r.mpaid: r for r in account_tenure(subs).collect()}
     assert set(got) == {r[1] for r in rows}
     for m, r in got.items():
         assert r.covered_days == pytest.approx(days.get(m, 0.0), abs=1e-9)
         assert r.rows == len({i for i, mm, _, _ in rows if mm == m})
     openings = {
-        (r.mpaid, r.island_start) for r in island_openings(counted_intervals(subs), 8, window_rows).collect()
+        (r.mpaid, r.island_start) for r in island_openings(subs).collect()
     }
     firsts = {(m, min(s for (mm, s) in islands if mm == m)) for m, _ in islands}
     assert openings == set(islands) - firsts

@@ -164,3 +164,47 @@ def test_catalog_table_source(spark, sf001):
     spark.read.parquet(os.path.join(sf001, "app_users.parquet")).createOrReplaceTempView("users_snapshot")
     df = read_source(spark, "table:users_snapshot", schemas.USERS)
     assert df.schema == schemas.USERS and df.count() == 12001
+
+
+@pytest.mark.parametrize("line", ["2024-06-01,591,,Active Users", ",591,5,Active Users", "2024-06-01,591,5,", ""])
+def test_empty_fields_and_blank_lines_fail_whole_load(spark, line):
+    # Deliberately broken lines.
+    folder = tempfile.mkdtemp(prefix="bad-")
+    with open(os.path.join(folder, "part-00000.csv"), "w") as f:
+        f.write("2024-06-01,502,1,Active Users\n" + line + "\n2024-06-01,503,1,Active Users\n")
+    path = _table(spark)
+    with pytest.raises(Exception):
+        load_report_csv(spark, folder, path)
+    assert read_kpi_table(spark, path, schemas.LONG_REPORT).count() == 6
+
+
+def test_table_without_any_month_left_reads_as_empty(spark):
+    path = tempfile.mkdtemp(prefix="kpi-") + "/t"
+    write_kpi_table(_rows(spark, [(JUNE, "502", 5, "Active Users")]), path, schemas.LONG_REPORT)
+    delete_month(spark, path, JUNE, schemas.LONG_REPORT)
+    assert read_kpi_table(spark, path, schemas.LONG_REPORT).count() == 0
+
+
+def test_rows_of_another_month_are_refused(spark):
+    path = _table(spark)
+    before = _sorted(read_kpi_table(spark, path, schemas.LONG_REPORT))
+    with pytest.raises(ValueError):
+        replace_month(spark, path, _rows(spark, [(MAY, "502", 5, "Active Users")]), JUNE, schemas.LONG_REPORT)
+    assert _sorted(read_kpi_table(spark, path, schemas.LONG_REPORT)) == before
+
+
+def test_catalog_table_as_target(spark):
+    name = "kpi_catalog_target"
+    target = f"table:{name}"
+    try:
+        write_kpi_table(_rows(spark, [(MAY, "502", 5, "Active Users"), (JUNE, "502", 6, "Active Users")]), target, schemas.LONG_REPORT)
+        replace_month(spark, target, _rows(spark, [(JUNE, "503", 7, "Active Users")]), JUNE, schemas.LONG_REPORT)
+        assert {(r.month, r.prefix) for r in read_kpi_table(spark, target, schemas.LONG_REPORT).collect()} == {(MAY, "502"), (JUNE, "503")}
+        root = tempfile.mkdtemp(prefix="pub-")
+        publish_report(_rows(spark, [(JUNE, "504", 5, "Active Users")]), root, "beta", JUNE)
+        load_report_csv(spark, report_csv_path(root, "beta", JUNE), target)
+        assert read_kpi_table(spark, target, schemas.LONG_REPORT).count() == 3
+        delete_month(spark, target, JUNE, schemas.LONG_REPORT)
+        assert [r.month for r in read_kpi_table(spark, target, schemas.LONG_REPORT).collect()] == [MAY]
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
