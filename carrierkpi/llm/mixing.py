@@ -32,7 +32,7 @@ MOST_REPEATS = 2.0
 BLOCK_WORDS = 2048
 
 #: Rows whose running sum is taken by one task.
-PIECE_ROWS = 50_000
+PIECE_ROWS = 5_000
 
 _GOLDEN = (5**0.5 - 1) / 2
 
