@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from .functions.period import Period, month_period
 from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
-from .plans import activity, adhoc, churn, forecast, history, metrics, pipeline, quality, reports
+from .plans import activity, adhoc, churn, forecast, history, invoices, metrics, pipeline, quality, reports, usage
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import new_output_folder
 from .sources import kpi_tables, report_files, schemas, tables
@@ -478,3 +478,17 @@ def account_covered_months(spark: SparkSession, root: str) -> DataFrame:
 def reactivations_by_month(spark: SparkSession, root: str) -> DataFrame:
     """Accounts whose cover resumed after a gap, per month and carrier code."""
     return activity.reactivations_by_month(load_sources(spark, root))
+
+
+# --- invoices and app usage --------------------------------------------------------------
+
+def partner_invoice(spark: SparkSession, root: str) -> DataFrame:
+    """What each carrier owes for the configured month, with totals."""
+    prices = tables.read_source(spark, table_path(root, "plan_prices"), schemas.PLAN_PRICES)
+    return invoices.partner_invoice(load_sources(spark, root), prices, period(spark))
+
+
+def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Active, new, retained, returned and lapsed app users per month of the range and carrier code."""
+    log = tables.read_source(spark, table_path(root, "app_access_log"), schemas.ACCESS_LOG)
+    return usage.monthly_active_users(load_sources(spark, root).accounts, log, *month_range(spark))

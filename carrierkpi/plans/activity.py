@@ -186,12 +186,17 @@ def double_billed_numbers(src: Sources, period: Period) -> DataFrame:
     )
 
 
-def partner_billing_extract(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
-    """Every chargeable number per carrier code, with its accounts, rows and first start."""
+def billable_rows(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
+    """Chargeable account and subscription rows of all carriers, without the excluded plan."""
     rows = _chargeable_rows(src, period).where(F.col("partner").isNotNull())
     if profile.excluded_plan is not None:
         rows = rows.where(P.plan_is_not(profile.excluded_plan))
-    return rows.groupBy(partner_code().alias("partner_code"), "msisdn").agg(
+    return rows
+
+
+def partner_billing_extract(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
+    """Every chargeable number per carrier code, with its accounts, rows and first start."""
+    return billable_rows(src, period, profile).groupBy(partner_code().alias("partner_code"), "msisdn").agg(
         F.count_distinct("id").alias("accounts"),
         F.count_distinct("sub_id").alias("subscriptions"),
         F.min("start").alias("first_start"),

@@ -47,6 +47,18 @@ USERS = StructType(
     ]
 )
 
+ACCESS_LOG = StructType([StructField("uid", LongType()), StructField("access", LongType())])
+
+PLAN_PRICES = StructType(
+    [
+        StructField("id", LongType()),
+        StructField("partner", StringType()),
+        StructField("provider_plan", IntegerType()),
+        StructField("valid_from", DateType()),
+        StructField("price", LongType()),
+    ]
+)
+
 WIDE_COUNTS = [
     "total_users",
     "confirmed_email",
