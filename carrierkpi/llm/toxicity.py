@@ -54,8 +54,8 @@ def _distinct_buckets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
             sizes = np.bincount(pairs >> BITS, minlength=after - first)
             offsets = pa.array(np.concatenate(([0], np.cumsum(sizes))), pa.int32())
             found = pa.ListArray.from_arrays(offsets, pa.array((pairs & (BUCKETS - 1)).astype(np.int32)))
-            toxic = batch.column("toxic").slice(first, after - first)
-            yield pa.record_batch([toxic, found], names=["toxic", "buckets"])
+            sample = batch.column("sample").slice(first, after - first)
+            yield pa.record_batch([sample, found], names=["sample", "buckets"])
 
 
 @dataclass
@@ -174,14 +174,16 @@ def learn(
     known = F.broadcast(confirmed.withColumn("toxic", F.lit(True)))
     sample = (
         docs.select("doc_id", "text").where(fold(F.col("doc_id"), FOLDS) != 0).join(known, "doc_id", "left")
-        .where(F.col("toxic") | drawn("any", most_unlabelled, n_docs))
-        .select(F.coalesce("toxic", F.lit(False)).alias("toxic"), "text")
+        # 1: confirmed toxic, 2: drawn from all texts, 3: both. The second sample must keep the share of toxic texts.
+        .select((F.coalesce("toxic", F.lit(False)).cast("int")
+                 + 2 * drawn("any", most_unlabelled, n_docs).cast("int")).alias("sample"), "text")
+        .where("sample > 0")
     )
-    rows = sample.mapInArrow(_distinct_buckets, "toxic boolean, buckets array<int>").toArrow()
+    rows = sample.mapInArrow(_distinct_buckets, "sample int, buckets array<int>").toArrow()
     found = [x.values.to_numpy() for x in rows.column("buckets")]
-    toxic = rows.column("toxic").to_numpy()
-    positive = [r for r, t in zip(found, toxic) if t]
-    return fit(positive, found, min(0.5, n_toxic / max(1, n)))
+    kind = rows.column("sample").to_numpy()
+    toxic, unlabelled = ([r for r, k in zip(found, kind) if k & bit] for bit in (1, 2))
+    return fit(toxic, unlabelled, min(0.5, n_toxic / max(1, n)))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:
