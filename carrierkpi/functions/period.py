@@ -59,6 +59,30 @@ class Period:
         return F.lit(self.start).cast("date")
 
 
+@dataclass(frozen=True)
+class MonthColumn:
+    """The bounds of a :class:`Period` in UTC, taken row by row from a column of months' first days."""
+
+    name: str
+
+    def s(self) -> Column:
+        return F.col(self.name).cast("timestamp_ntz")
+
+    def e(self) -> Column:
+        return F.last_day(self.name).cast("timestamp_ntz")
+
+    @property
+    def start_epoch(self) -> Column:
+        return F.unix_date(self.name).cast("bigint") * 86_400
+
+    @property
+    def end_epoch(self) -> Column:
+        return F.unix_date(F.last_day(self.name)).cast("bigint") * 86_400
+
+    def month(self) -> Column:
+        return F.col(self.name)
+
+
 def local_midnight_epoch(day: date, tz: str = "UTC") -> int:
     """Unix seconds of 00:00 on ``day`` in time zone ``tz``."""
     zone = timezone.utc if tz.upper() == "UTC" else ZoneInfo(tz)

@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 from .functions.period import Period, month_period
 from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
-from .plans import activity, adhoc, churn, forecast, history, invoices, metrics, pipeline, quality, reports, usage
+from .plans import (
+    activity, adhoc, churn, closed_months, forecast, history, invoices, metrics, pipeline, quality, reports, revenue, usage,
+)
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import new_output_folder
 from .sources import kpi_tables, report_files, schemas, tables
@@ -434,6 +436,12 @@ def long_backfill_into(spark: SparkSession, root: str, table_path: str, work: st
     )
 
 
+def warehouse_load_into(spark: SparkSession, root: str, wide_table: str, long_table: str, work: str) -> DataFrame:
+    """Load both reports for the configured range into two catalog tables; one log row per report and month."""
+    histories = {"wide": (wide_table, _wide_history(spark, root)), "long": (long_table, _prefix_history(spark, root))}
+    return pipeline.kpi_warehouse_load(spark, load_sources(spark, root), *month_range(spark), histories, f"{work}/staging")
+
+
 # --- graphs ------------------------------------------------------------------------------
 
 def subscriber_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -444,6 +452,7 @@ def subscriber_identity_clusters(spark: SparkSession, root: str) -> DataFrame:
 # --- models ------------------------------------------------------------------------------
 
 DEFAULT_CHURN_CUTOFF = datetime(2024, 7, 1)
+DEFAULT_FORECAST_MONTHS = date(2024, 2, 1), date(2024, 12, 1)
 
 
 def churn_cutoff(spark: SparkSession) -> datetime:
@@ -458,8 +467,10 @@ def churn_risk_scoring(spark: SparkSession, root: str) -> DataFrame:
 
 
 def chargeable_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Next month's chargeable numbers per prefix after the configured month."""
-    return forecast.chargeable_forecast(load_sources(spark, root), _prefix_history(spark, root), as_of(spark))
+    """Chargeable numbers per prefix, forecast for each month of the range from the months before it."""
+    first = _conf_date(spark, "carrierkpi.first_month", DEFAULT_FORECAST_MONTHS[0])
+    last = _conf_date(spark, "carrierkpi.last_month", DEFAULT_FORECAST_MONTHS[1])
+    return forecast.chargeable_forecast(load_sources(spark, root), _prefix_history(spark, root), first, last)
 
 
 def prefix_history_dedup(spark: SparkSession, root: str) -> DataFrame:
@@ -482,13 +493,39 @@ def reactivations_by_month(spark: SparkSession, root: str) -> DataFrame:
 
 # --- invoices and app usage --------------------------------------------------------------
 
+def _plan_prices(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_source(spark, table_path(root, "plan_prices"), schemas.PLAN_PRICES)
+
+
+def _access_log(spark: SparkSession, root: str) -> DataFrame:
+    return tables.read_source(spark, table_path(root, "app_access_log"), schemas.ACCESS_LOG)
+
+
 def partner_invoice(spark: SparkSession, root: str) -> DataFrame:
     """What each carrier owes for the configured month, with totals."""
-    prices = tables.read_source(spark, table_path(root, "plan_prices"), schemas.PLAN_PRICES)
-    return invoices.partner_invoice(load_sources(spark, root), prices, period(spark))
+    return invoices.partner_invoice(load_sources(spark, root), _plan_prices(spark, root), period(spark))
+
+
+def subscriber_lifetime_value(spark: SparkSession, root: str) -> DataFrame:
+    """What each account has been worth so far; sums by carrier and first plan are stored beside it."""
+    values = revenue.subscriber_lifetime_value(load_sources(spark, root), _plan_prices(spark, root), as_of(spark))
+    stored = _stored(spark, values, "subscriber_lifetime_value")
+    revenue.value_by_first_plan(stored).write.parquet(new_output_folder(spark, "lifetime_value_by_first_plan"))
+    return stored
+
+
+def revenue_movement(spark: SparkSession, root: str) -> DataFrame:
+    """Why revenue changed in each month of the range, per carrier."""
+    return revenue.revenue_movement(load_sources(spark, root), _plan_prices(spark, root), *month_range(spark))
 
 
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Active, new, retained, returned and lapsed app users per month of the range and carrier code."""
-    log = tables.read_source(spark, table_path(root, "app_access_log"), schemas.ACCESS_LOG)
-    return usage.monthly_active_users(load_sources(spark, root).accounts, log, *month_range(spark))
+    return usage.monthly_active_users(load_sources(spark, root).accounts, _access_log(spark, root), *month_range(spark))
+
+
+def long_report_as_closed(spark: SparkSession, root: str) -> DataFrame:
+    """The per-prefix report of every month of the range as it read when the month closed."""
+    return closed_months.long_report_as_closed(
+        load_sources(spark, root), _access_log(spark, root), *month_range(spark), LONG_PROFILE
+    )

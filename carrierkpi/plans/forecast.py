@@ -1,75 +1,67 @@
 """Next month's chargeable numbers per phone prefix.
 
-The series is recomputed from the source tables: for each of the last
-``window`` months up to the report month, the chargeable numbers per prefix
-(the per-prefix report's definition), computed in one pass by expanding each
-row only into the months its cover spans. A prefix without chargeable
-numbers in a month counts 0 there. The forecast is the last value plus a
-damped least-squares trend over the window, never below 0. The value stored
-in the KPI history for the report month is shown next to it, since the two
-can disagree when the stored table was loaded from other data.
+Each month of a range is forecast as if it were next: from the counts of all
+months before it, as they read when they closed. Single prefixes are too small
+to show a trend of their own, so all share one growth factor: the weighted
+total of the months before M over that of the months before M - 1, in which
+every month weighs half as much as the month ``HALF_LIFE`` months later.
 """
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.period import add_months, months_between
+from ..functions.period import months_between
 from ..profile import LONG_PROFILE, Profile
 from ..sources.tables import Sources
-from . import activity
+from .closed_months import chargeable_as_closed
 
+HALF_LIFE = 1.0
 
-def chargeable_series(src: Sources, first: date, last: date, profile: Profile = LONG_PROFILE) -> DataFrame:
-    """``month, prefix, chargeable`` for every prefix seen in the range and every month, zeros filled."""
-    counts = activity.churn_rate_by_prefix(src, first, last, profile).select(
-        F.col("month").alias("c_month"), F.col("prefix").alias("c_prefix"), "chargeable"
-    )
-    months = [F.lit(m) for m in months_between(first, last)]
-    prefixes = counts.where(F.col("chargeable") > 0).select(F.col("c_prefix").alias("prefix")).distinct()
-    grid = prefixes.select("prefix", F.explode(F.array(*months)).alias("month"))
-    cond = (F.col("month") == F.col("c_month")) & F.col("prefix").eqNullSafe(F.col("c_prefix"))
-    joined = grid.join(counts, cond, "left")
-    return joined.select("month", "prefix", F.coalesce(F.col("chargeable"), F.lit(0)).alias("chargeable"))
 
+def forecast_from_series(series: DataFrame, first: date, last: date) -> DataFrame:
+    """``month, prefix, last_count, forecast`` for the months of a range from ``series (month, prefix, subscribers)``.
 
-def forecast_from_series(series: DataFrame, last: date, damping: float = 0.5) -> DataFrame:
-    """Damped-trend forecast for the month after ``last`` from a ``month, prefix, chargeable`` series."""
-    x = F.months_between(F.col("month"), F.lit(last)).cast("double")
-    fitted = series.groupBy("prefix").agg(
-        F.count(F.lit(1)).alias("months_used"),
-        F.max_by("chargeable", "month").cast("double").alias("last_value"),
-        F.coalesce(F.regr_slope(F.col("chargeable").cast("double"), x), F.lit(0.0)).alias("trend"),
-    )
-    forecast = F.greatest(F.col("last_value") + F.lit(damping) * F.col("trend"), F.lit(0.0))
-    return fitted.select(
-        "prefix", F.lit(add_months(last, 1)).alias("forecast_month"), "months_used", "last_value", "trend",
-        F.round(forecast, 2).alias("forecast"),
+    A prefix is forecast for every month after its first count, and counts 0
+    in months without one.
+    """
+    targets = F.array(*[F.lit(m) for m in months_between(first, last)])
+    past = series.select(F.col("month").alias("counted"), "prefix", "subscribers", F.explode(targets).alias("month"))
+    age = F.months_between("month", "counted") - 1  # 0 for the month before the one to forecast
+
+    def weighted(months_back: int) -> Column:
+        weight = F.pow(F.lit(0.5), (age - months_back) / HALF_LIFE)
+        return F.sum(F.when(age >= months_back, F.col("subscribers") * weight))
+
+    sums = past.where("counted < month").groupBy("month", "prefix").agg(
+        F.coalesce(F.sum(F.when(age == 0, F.col("subscribers"))), F.lit(0)).alias("last_count"),
+        weighted(0).alias("level"), weighted(1).alias("level_before"),
     )
+    everyone = Window.partitionBy("month")
+    before = F.sum("level_before").over(everyone)
+    growth = F.when(before > 0, F.sum("level").over(everyone) / before).otherwise(1.0)
+    return sums.select("month", "prefix", "last_count", (F.col("last_count") * growth).alias("forecast"))
 
 
 def chargeable_forecast(
-    src: Sources, history: DataFrame, as_of: date, window: int = 12, damping: float = 0.5,
-    profile: Profile = LONG_PROFILE,
+    src: Sources, history: DataFrame, first: date, last: date, profile: Profile = LONG_PROFILE
 ) -> DataFrame:
-    """``prefix, forecast_month, months_used, last_value, trend, forecast, stored_value``."""
-    last = as_of.replace(day=1)
-    first = add_months(last, -(window - 1))
-    fc = forecast_from_series(chargeable_series(src, first, last, profile), last, damping)
+    """``month, prefix, last_count, stored, forecast``.
+
+    ``stored`` is the count that the KPI history holds for the month before,
+    shown for comparison only: it may have been loaded from other data.
+    """
+    forecasts = forecast_from_series(chargeable_as_closed(src, last, profile), first, last)
     stored = (
-        history.where((F.col("month") == F.lit(last)) & (F.col("metric") == "Chargeable Users"))
-        .distinct()
-        .select(
-            F.when(F.col("prefix") == "None", F.lit(None).cast("string")).otherwise(F.col("prefix")).alias("s_prefix"),
-            "subscribers",
+        history.where(F.col("metric") == "Chargeable Users").distinct()
+        .groupBy(
+            F.add_months("month", 1).alias("s_month"),
+            F.when(F.col("prefix") != "None", F.col("prefix")).alias("s_prefix"),
         )
-        .groupBy("s_prefix")
-        .agg(F.sum("subscribers").alias("stored_value"))
-    )
-    joined = fc.join(stored, fc["prefix"].eqNullSafe(stored["s_prefix"]), "left")
-    return joined.select(
-        "prefix", "forecast_month", "months_used", "last_value", "trend", "forecast", "stored_value"
+        .agg(F.sum("subscribers").alias("stored"))
     )
+    same = (F.col("month") == F.col("s_month")) & F.col("prefix").eqNullSafe(F.col("s_prefix"))
+    return forecasts.join(stored, same, "left").select("month", "prefix", "last_count", "stored", "forecast")

@@ -23,7 +23,7 @@ from pyspark.sql.types import StructType
 from ..functions.period import Period, month_period, months_between
 from ..profile import LONG_PROFILE, WIDE_PROFILE, Profile
 from ..sources import schemas
-from ..sources.kpi_tables import read_kpi_table, replace_month, stage
+from ..sources.kpi_tables import CATALOG, read_kpi_table, replace_month, stage, write_kpi_table
 from ..sources.report_files import publish_report
 from ..sources.tables import Sources
 from . import reports
@@ -163,3 +163,41 @@ def long_report_backfill(
 ) -> DataFrame:
     """Recompute and replace the per-prefix report for every month of a range."""
     return _backfill(spark, src, first, last, target, profile, reports.long_report_from_base, schemas.LONG_REPORT)
+
+
+def kpi_warehouse_load(
+    spark: SparkSession, src: Sources, first: date, last: date, tables: dict[str, tuple[str, DataFrame]], staging: str
+) -> DataFrame:
+    """Replace a range's months in the catalog tables of both reports; one log row per report and month.
+
+    ``tables`` maps ``wide`` and ``long`` to a table name and to the rows with
+    which a missing table is created. A month whose report fails keeps its old
+    rows, and its log row gives the ``reason``; all other months still run.
+    """
+    kinds = {
+        "wide": (WIDE_PROFILE, reports.wide_report_from_base, schemas.WIDE_REPORT),
+        "long": (LONG_PROFILE, reports.long_report_from_base, schemas.LONG_REPORT),
+    }
+    months = months_between(first, last)
+    status = []
+    for kind, (profile, build, schema) in kinds.items():
+        name, history = tables[kind]
+        table = CATALOG + name
+        if not spark.catalog.tableExists(name):
+            write_kpi_table(history, table, schema)
+        base, reasons = None, {}
+        for m in months:
+            try:
+                if base is None:
+                    # Independent of the month, so the sources are joined once for all.
+                    reports.report_base(src, profile).write.mode("overwrite").parquet(f"{staging}/{kind}/base")
+                    base = spark.read.parquet(f"{staging}/{kind}/base")
+                report = build(base, month_period(m, profile.tz), profile)
+                replace_month(spark, table, stage(spark, report, f"{staging}/{kind}/{m.isoformat()}", schema), m, schema)
+            except Exception as error:  # a month's failure must not stop the others
+                log.exception("the %s report failed for %s", kind, m.isoformat())
+                reasons[m] = str(error) or type(error).__name__
+        held = read_kpi_table(spark, table, schema).where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
+        rows = dict(held.groupBy("month").count().collect())
+        status += [(kind, m, rows.get(m, 0), m not in reasons, reasons.get(m)) for m in months]
+    return spark.createDataFrame(status, "report string, month date, rows bigint, succeeded boolean, reason string")

@@ -22,14 +22,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import partner_code, phone_prefix
-from ..functions.period import Period
+from ..functions.period import MonthColumn, Period
 from ..operators.joins import joined_rows
 from ..profile import LONG_PROFILE, WIDE_PROFILE, Profile
 from ..sources.tables import Sources
 from .metrics import LONG_METRICS, WIDE_METRICS, Metric, base_filter
 
 
-def _flagged(rows: DataFrame, metrics: Sequence[Metric], profile: Profile, period: Period) -> DataFrame:
+def _flagged(rows: DataFrame, metrics: Sequence[Metric], profile: Profile, period: Period | MonthColumn) -> DataFrame:
     return rows.select(
         "*", *[m.rule(profile, period).alias(f"_f{i}") for i, m in enumerate(metrics)]
     )
@@ -65,7 +65,8 @@ def wide_report_from_base(rows: DataFrame, period: Period, profile: Profile = WI
     return counts.select(period.month().alias("month"), *[F.col(m.name) for m in WIDE_METRICS])
 
 
-def _stacked(grouped: DataFrame, group_cols: Sequence[str], metrics: Sequence[Metric], period: Period) -> DataFrame:
+def stacked(grouped: DataFrame, group_cols: Sequence[str], metrics: Sequence[Metric], period: Period | MonthColumn) -> DataFrame:
+    """One row per group and metric that any row of the group passed, from the columns of ``long_counts``."""
     args = ", ".join(
         f"'{m.label}', `_c{i}`, `_p{i}`" for i, m in enumerate(metrics)
     )
@@ -78,7 +79,10 @@ def _stacked(grouped: DataFrame, group_cols: Sequence[str], metrics: Sequence[Me
     )
 
 
-def _long_counts(rows: DataFrame, by: Sequence[Column], metrics: Sequence[Metric], profile: Profile, period: Period) -> DataFrame:
+def long_counts(
+    rows: DataFrame, by: Sequence[Column], metrics: Sequence[Metric], profile: Profile, period: Period | MonthColumn
+) -> DataFrame:
+    """Per group, each metric's distinct count and whether any row passed its rule."""
     flagged = _flagged(rows, metrics, profile, period)
     aggs = []
     for i, m in enumerate(metrics):
@@ -95,8 +99,8 @@ def long_report(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -
 def long_report_from_base(rows: DataFrame, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
     """The per-prefix report from rows of ``report_base``."""
     prefix = phone_prefix("msisdn", profile.prefix_len).alias("prefix")
-    grouped = _long_counts(rows, [prefix], LONG_METRICS, profile, period)
-    out = _stacked(grouped, ["prefix"], LONG_METRICS, period)
+    grouped = long_counts(rows, [prefix], LONG_METRICS, profile, period)
+    out = stacked(grouped, ["prefix"], LONG_METRICS, period)
     return out.select("month", "prefix", "subscribers", "metric")
 
 
@@ -110,8 +114,8 @@ def all_partner_long_report(src: Sources, period: Period, profile: Profile = LON
         F.col("partner").isNotNull() & base_filter(profile, partner=False)
     )
     by = [partner_code("partner").alias("partner_code"), phone_prefix("msisdn", profile.prefix_len).alias("prefix")]
-    grouped = _long_counts(rows, by, LONG_METRICS, profile, period)
-    out = _stacked(grouped, ["partner_code", "prefix"], LONG_METRICS, period)
+    grouped = long_counts(rows, by, LONG_METRICS, profile, period)
+    out = stacked(grouped, ["partner_code", "prefix"], LONG_METRICS, period)
     return out.select("partner_code", "month", "prefix", "subscribers", "metric")
 
 
@@ -136,5 +140,5 @@ def approx_long_report(
         aggs.append(F.hll_sketch_estimate(sketch).cast("double").alias(f"_c{i}"))
         aggs.append(F.coalesce(F.bool_or(F.col(f"_f{i}")), F.lit(False)).alias(f"_p{i}"))
     grouped = flagged.groupBy(prefix).agg(*aggs)
-    out = _stacked(grouped, ["prefix"], LONG_METRICS, period)
+    out = stacked(grouped, ["prefix"], LONG_METRICS, period)
     return out.select("month", "prefix", "metric", F.col("subscribers").alias("subscribers_estimate"))

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from carrierkpi import jobs
 from carrierkpi.functions.period import add_months
-from carrierkpi.plans import churn, forecast
+from carrierkpi.plans import churn, closed_months, forecast
 from carrierkpi.sources.tables import load_sources
 
 
@@ -116,25 +116,27 @@ def test_churn_features_hide_the_future(spark, sf001):
     assert f.where(F.col("days_since_last_start") < 0).count() == 0
 
 
-def test_forecast_backtest_not_worse_than_last_value(spark, sf001):
-    src = load_sources(spark, sf001)
-    errors_fc, errors_naive = 0.0, 0.0
-    for target in [datetime(2024, 3, 1).date(), datetime(2024, 5, 1).date(), datetime(2024, 8, 1).date()]:
-        last = add_months(target, -1)
-        series = forecast.chargeable_series(src, add_months(last, -11), last)
-        fc = {r.prefix: r for r in forecast.forecast_from_series(series, last).collect()}
-        actual = {
-            r.prefix: r.chargeable
-            for r in forecast.chargeable_series(src, target, target).collect()
-        }
-        for p, row in fc.items():
-            a = actual.get(p, 0)
-            errors_fc += abs(row.forecast - a)
-            errors_naive += abs(row.last_value - a)
-    assert errors_fc <= 1.25 * errors_naive + 1
-
-
-def test_forecast_job_shape(spark, sf001):
+def test_forecast_is_no_worse_than_the_last_count(spark, sf001):
     df = jobs.chargeable_forecast(spark, sf001)
-    assert df.columns == ["prefix", "forecast_month", "months_used", "last_value", "trend", "forecast", "stored_value"]
-    assert df.where(F.col("forecast") < 0).count() == 0
+    assert df.columns == ["month", "prefix", "last_count", "stored", "forecast"]
+    rows = {(r.month, r.prefix): r for r in df.collect()}
+    assert len(rows) == df.count() and all(r.forecast >= 0 for r in rows.values())
+    series = closed_months.chargeable_as_closed(load_sources(spark, sf001), date(2024, 12, 1))
+    actual = {(r.month, r.prefix): r.subscribers for r in series.collect()}
+    assert all(r.last_count == actual.get((add_months(m, -1), p), 0) for (m, p), r in rows.items())
+    miss = {side: sum(abs(r[side] - actual.get(key, 0)) for key, r in rows.items()) for side in ("forecast", "last_count")}
+    assert miss["forecast"] <= miss["last_count"]
+
+
+def test_forecast_reads_only_earlier_months(spark):
+    months = [date(2024, m, 1) for m in range(1, 5)]
+    series = spark.createDataFrame(
+        [(m, p, n) for p, n in (("591", 100), (None, 7)) for m in months] + [(months[3], "592", 5)],
+        "month date, prefix string, subscribers bigint",
+    )
+    got = forecast.forecast_from_series(series, months[1], months[3])
+    short = forecast.forecast_from_series(series.where(F.col("month") < months[3]), months[1], months[3])
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, short.collect()))
+    assert {(r.month, r.prefix, r.last_count) for r in got.collect()} == {
+        (m, p, n) for m in months[1:] for p, n in (("591", 100), (None, 7))
+    }

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 from datetime import date
 
 import pytest
@@ -94,3 +95,37 @@ def test_refresh_all_isolates_a_failure(spark, sf001):
     assert status == {"wide": False, "long": True}
     june = read_kpi_table(spark, long.table_path, schemas.LONG_REPORT).where(F.col("month") == date(2024, 6, 1))
     assert june.count() == reports.long_report(src, month_period(date(2024, 6, 15))).count()
+
+
+def test_warehouse_load_logs_a_failed_month_and_keeps_its_rows(spark, sf0001, monkeypatch):
+    src = load_sources(spark, sf0001)
+    first, last = date(2024, 1, 1), date(2024, 2, 1)
+    names = {kind: f"{kind}_{uuid.uuid4().hex}" for kind in ("wide", "long")}
+    wide, long = read_wide_history(spark, table_path(sf0001, "wide_history")), read_prefix_history(spark, table_path(sf0001, "prefix_history"))
+    tables = {"wide": (names["wide"], wide), "long": (names["long"], long)}
+    real = reports.long_report_from_base
+
+    def failing(base, period, profile):
+        if period.start == first:
+            raise ValueError("no figures")
+        return real(base, period, profile)
+
+    def load():
+        return _sorted(pipeline.kpi_warehouse_load(spark, src, first, last, tables, tempfile.mkdtemp(prefix="load-")))
+
+    try:
+        with monkeypatch.context() as patched:
+            patched.setattr(reports, "long_report_from_base", failing)
+            status = load()
+        january = long.where(F.col("month") == first)
+        assert ("long", first, january.count(), False, "no figures") in status
+        assert [r[3] for r in status].count(False) == 1 and len(status) == 4
+        table = spark.table(names["long"]).select(*long.columns)
+        assert _sorted(table.where(F.col("month") == first)) == _sorted(january)
+        assert _sorted(table.where(F.col("month") == last)) == _sorted(reports.long_report(src, month_period(last)))
+        assert _sorted(table.where(F.col("month") < first)) == _sorted(long.where(F.col("month") < first))
+        again = load()
+        assert all(r[3] and r[4] is None for r in again) and load() == again
+    finally:
+        for name in names.values():
+            spark.sql(f"DROP TABLE IF EXISTS {name}")
