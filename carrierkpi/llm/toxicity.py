@@ -6,6 +6,8 @@ unknown kind, of which the share ``prior`` is toxic too. The risk of calling
 clean text toxic is that over the unlabelled sample less ``prior`` times that
 over the toxic one. A true risk is never negative: where this difference falls
 below zero the model has begun to memorise its sample, and counts it as zero.
+The loss of calling a text toxic lies between 0 and 1. An unbounded one would let a
+few surely toxic texts outweigh all clean ones wherever ``prior`` is a little high.
 
 The model is linear in which words and word beginnings a text contains (an
 insult may carry any ending), hashed to a fixed number of buckets. Buckets that are not clearly more frequent in toxic texts get no
@@ -135,8 +137,8 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
         for rows, features, n in sides:
             z = np.bincount(rows, theta[features], minlength=n) + theta[-1]
             chance = 1 / (1 + np.exp(-z))
-            # Logistic loss and its slope for the toxic label, and for the clean one.
-            for loss, slope in ((np.logaddexp(0, -z), chance - 1), (np.logaddexp(0, z), chance)):
+            # Loss and its slope for the toxic label, and for the clean one.
+            for loss, slope in ((np.logaddexp(0, -z), chance - 1), (chance, chance * (1 - chance))):
                 risks.append(loss.mean())
                 slopes.append(np.append(np.bincount(features, slope[rows], minlength=len(chosen)), slope.sum()) / n)
         clean = risks[3] - prior * risks[1]
@@ -146,6 +148,7 @@ def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, ste
         moment = 0.9 * moment + 0.1 * slope
         spread = 0.999 * spread + 0.001 * slope**2
         theta -= 0.1 * (moment / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.999**step)) + 1e-8)
+        theta[:-1] = np.maximum(theta[:-1], 0)  # all chosen buckets speak for toxic text
     weights[chosen] = theta[:-1]
     return ToxicityModel(weights, float(theta[-1]))
 

@@ -40,3 +40,10 @@ def test_quality_follows_the_statistics(spark):
     odd = spark.createDataFrame([(1, None, "x"), (None, "", "x")], DOCS)
     assert odd.select(trees.score(F.col("text")).alias("p")).where("p BETWEEN 0 AND 1").count() == 2
     assert quality.learn(docs.limit(0), labels).base == 0
+
+
+def test_clean_texts_stay_where_the_prior_is_too_high(spark):
+    """Moderators marked more of the labelled texts than the corpus holds; calm texts must score low all the same."""
+    docs = spark.createDataFrame(_rows(900, lambda i, w: " ".join(w + ["GROBIAN!"] * (i % 9 == 0))), DOCS)
+    labels = docs.where("doc_id % 9 < 5").selectExpr("doc_id", "CAST(doc_id % 9 = 0 AS int) AS toxic")
+    assert toxicity.without_toxic(docs, labels).where("doc_id % 9 > 0").count() == 800
