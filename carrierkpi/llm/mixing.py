@@ -172,8 +172,9 @@ def mixed_documents(docs: DataFrame) -> DataFrame:
     copies = plan.where("size > 0").groupBy(F.col("doc_id").alias("_doc_id")).agg(
         (F.sum("taken") / F.sum("size")).alias("_copies")
     )
-    joined = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(F.col("_doc_id")))
-    return joined.select(*[docs[c] for c in docs.columns if c != "copies"], F.col("_copies").alias("copies"))
+    # Columns are taken from their own side, so those of docs may have any names.
+    joined = docs.join(copies.where("_copies > 0"), docs["doc_id"].eqNullSafe(copies["_doc_id"]))
+    return joined.select(*[docs[c] for c in docs.columns if c != "copies"], copies["_copies"].alias("copies"))
 
 
 def mix_plan(spark: SparkSession, root: str) -> DataFrame:

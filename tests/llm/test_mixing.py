@@ -68,3 +68,10 @@ def test_empty_table(spark):
     empty = spark.createDataFrame([], DOCS)
     schedule, plan = mixing.mix(empty)
     assert schedule.count() == plan.count() == mixing.mixed_documents(empty).count() == 0
+
+
+def test_mixed_documents_keep_columns_of_any_name(spark):
+    docs = _docs(spark).selectExpr("*", "'x' AS _doc_id", "'x' AS _copies", "'x' AS taken", "'x' AS copies")
+    mixed = mixing.mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert mixed.where("_doc_id = 'x' AND _copies = 'x' AND copies > 0").count() == mixed.count() > 0
