@@ -1,8 +1,9 @@
 """Secrets in texts: fixed patterns, and values that would be hard to guess.
 
 Assignments to credential names, access keys and long hexadecimal runs are
-found by fixed patterns. Other credential wording ("pwd: ...", "login is ...")
-also stands before harmless words and placeholders. There the value decides:
+found by fixed patterns. Values with other characters ("password: x#...") and
+other credential wording ("pwd: ...", "login is ...", "Authorization: Bearer ...")
+may as well be harmless words and placeholders. There the value decides:
 a dynamic program finds the cheapest way to spell it as known words, dates,
 repeats, keyboard walks and characters tried one by one. A value that costs at
 least ``SECRET_BITS`` bits that way is a secret.
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from math import log2
+from math import inf, log2
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,9 +33,13 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 _HEX = re.compile(r"[0-9a-f]{16,}")
 _SIGN = re.compile(r"[:=]|\bis\b")
 _VALUE = re.compile(
-    r"""\b(?:pwd|pass|passphrase|passcode|pin|credentials?|auth|authorization|bearer|private[_ -]?key|access[_ -]?key"""
-    r"""|client[_ -]?key|login|passwort|kennwort|contraseña|mot de passe)["']?\x20{0,4}(?:[:=]|\bis\b)\x20{0,4}["']?"""
-    r"""([^\s"'<>]{6,256})""", re.I)
+    r"""(?:(?P<main>password|passwd|secret(?:[_ -]?access)?(?:[_ -]?key)?|token|api[_ -]?key)"""
+    r"""|(?<![^\W_])(?:pwd|pass|passphrase|passcode|pin|credentials?|auth|authorization|bearer|private[_ -]?key"""
+    r"""|access[_ -]?key|client[_ -]?key|login|passwort|kennwort|contraseña|mot de passe))"""
+    r"""["']?\x20{0,4}(?:[:=]|(?P<is>\bis\b))\x20{0,4}(?P<quote>["']?)(?:(?:bearer|basic)\x20{1,4})?"""
+    r"""(?![\w-]{1,40}[:=]\s)(?P<value>[^\s"'<>]{6,})""", re.I)
+#: What follows "the secret is" in ordinary sentences.
+_PLAIN_WORD = re.compile(r"[^\W\d_][a-zß-ÿ-]*")
 
 #: Words that people put into passwords and placeholders, most common first.
 COMMON_WORDS = """
@@ -55,19 +60,29 @@ _NEXT = {a + b for row in WALKS for line in (row, row[::-1]) for a, b in zip(lin
 _DATE = re.compile(r"(?:19|20)[0-9]{2}(?:[-/.]?(?:0[1-9]|1[0-2])(?:[-/.]?(?:0[1-9]|[12][0-9]|3[01]))?)?"
                    r"|(?:0[1-9]|[12][0-9]|3[01])[-/.]?(?:0[1-9]|1[0-2])[-/.]?(?:19|20)?[0-9]{2}")
 _LEET = str.maketrans("4301$5@7", "aeoissat")
+#: Characters back to which a part of a value may begin, unless it is one run or walk.
+_REACH = 64
 
 
 def _character_bits(c: str) -> float:
     return log2(10 if c.isdigit() else 26 if c.islower() else 52 if c.isalpha() else 33)
 
 
-def guess_bits(value: str) -> float:
-    """The base-2 logarithm of the guesses that the cheapest spelling of ``value`` takes."""
-    lower = value.lower()
+def guess_bits(value: str, enough: float = inf) -> float:
+    """The base-2 logarithm of the guesses that the cheapest spelling of ``value`` takes.
+
+    Long values are read only until every spelling takes ``enough``.
+    """
+    lower = "".join(c.lower()[0] for c in value)  # one character for each, so that positions agree
     plain = lower.translate(_LEET)
     best = [0.0]
+    run = walk = 0  # where the current repeats of one character and the current walk began
     for end in range(1, len(value) + 1):
         c = value[end - 1]
+        if end > 1 and value[end - 2] != c:
+            run = end - 1
+        if end > 1 and lower[end - 2 : end] not in _NEXT:
+            walk = end - 1
         cost = best[end - 1] + _character_bits(c)
         for start in range(max(0, end - _LONGEST), end - 1):
             part = lower[start:end]
@@ -76,16 +91,11 @@ def guess_bits(value: str) -> float:
                 bits += 2  # letters written as digits or signs
             if bits is not None:
                 cost = min(cost, best[start] + bits + (value[start:end] != part))
-        start = end - 1
-        while start and value[start - 1] == c:  # the same character over and over
-            start -= 1
-        if end - start > 2:
-            cost = min(cost, best[start] + _character_bits(c) + log2(end - start))
-        start = end - 1
-        while start and lower[start - 1 : start + 1] in _NEXT:
-            start -= 1
-        for begin in range(start, end - 2):
-            cost = min(cost, best[begin] + log2(len(WALKS) * 20) + log2(end - begin))
+        if end - run > 2:  # the same character over and over
+            cost = min(cost, best[run] + _character_bits(c) + log2(end - run))
+        if end - walk > 2:
+            for begin in (walk, *range(max(walk + 1, end - _REACH), end - 2)):
+                cost = min(cost, best[begin] + log2(len(WALKS) * 20) + log2(end - begin))
         for start in range(max(0, end - 10), end - 3):
             if _DATE.fullmatch(value, start, end):
                 cost = min(cost, best[start] + log2(366 * 120 if end - start > 4 else 120))
@@ -93,6 +103,9 @@ def guess_bits(value: str) -> float:
             if value[end - 2 * size : end - size] == value[end - size : end]:
                 cost = min(cost, best[end - size] + log2(size) + 1)
         best.append(cost)
+        # Later parts begin at one of these places.
+        if end % _REACH == 0 and min(best[run], best[walk], *best[-_REACH - 1 :]) >= enough:
+            break
     return best[-1]
 
 
@@ -115,9 +128,12 @@ def all_spans(text: str | None, least_bits: float = SECRET_BITS) -> tuple[list[S
     added = []
     if _SIGN.search(text):
         for m in _VALUE.finditer(text):
-            start, end = m.span(1)
-            end -= len(m[1]) - len(m[1].rstrip(".,;:!?)]}|*#$%&"))
-            if all(end <= s or e <= start for s, _, e in fixed) and guess_bits(text[start:end]) >= least_bits:
+            start, end = m.span("value")
+            if not m["quote"] or text[end : end + 1] != m["quote"]:
+                end = start + len(m["value"].rstrip(".,;:!?)]}|*#$%&"))
+            if m["main"] and m["is"] and _PLAIN_WORD.fullmatch(text, start, end):
+                continue
+            if all(end <= s or e <= start for s, _, e in fixed) and guess_bits(text[start:end], least_bits) >= least_bits:
                 added.append((start, len(KINDS) - 1, end))
     return fixed, sorted(fixed + added)
 

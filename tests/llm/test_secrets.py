@@ -49,3 +49,27 @@ def test_query_columns(spark):
 def test_long_texts():
     for part in ("a", "pwd: ", "token=", "=", "0"):
         secrets.all_spans(part * 200_000)
+
+
+@pytest.mark.parametrize("before", [
+    "password: ", "passwd=", "my secret = '", "token: ", "api-key: ", '{"dbPassword": "', "password is ", "DB_PWD=", "SECRET_KEY=",
+    "AWS_SECRET_ACCESS_KEY=", "CLIENT_KEY: ", "Authorization: Bearer ", "authorization: Basic ", "token: access_key: "])
+def test_hard_values_after_every_credential_name(before):
+    # Made-up values: one has under 12 plain characters before a symbol, one is a long token.
+    long = "".join(random.Random(5).choices("kV9xTq2LwZ7#rB~", k=700))
+    for value in ("kV9#xTq2Lw", "q#" + long):
+        text = f"x {before}{value} and more"
+        assert secrets.all_spans(text)[1] == [(2 + len(before), 3, 2 + len(before) + len(value))]
+
+
+def test_quoted_values_keep_their_last_signs_and_plain_words_are_no_secrets():
+    assert secrets.all_spans("password: 'kV9#xTq2Lw!'")[1] == [(11, 3, 22)]  # made up
+    assert secrets.all_spans("The secret is patience. Password: changeme")[1] == []
+
+
+def test_reading_part_of_a_long_value_does_not_change_the_verdict():
+    rng = random.Random(8)
+    parts = ["a" * 90, "password", "abab" * 30, "qwertyuiop", "x9#", "K", "2024-06-15", "zz"]
+    for _ in range(200):
+        value = "".join(rng.choices(parts, k=rng.randrange(1, 9)))
+        assert (secrets.guess_bits(value, 36) >= 36) == (secrets.guess_bits(value) >= 36)
