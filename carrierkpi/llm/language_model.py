@@ -15,7 +15,9 @@ word's count is cut off, however many words the corpus has.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
+from copy import deepcopy
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import checkpoint_root
-from .recurrent import GatedNetwork
+from .recurrent import GatedNetwork, Moments
 from .tables import fold, read_table
 from .words import words_of
 
@@ -33,9 +35,19 @@ FREQUENT = CLASSES * CLASS_SIZE - 1  # one place is the end of a text
 ENDINGS = 64
 DICTIONARY = 1 << 18
 
-#: Tokens that the network is trained on; counts always cover all documents.
-TRAINING_TOKENS = 1_000_000
+#: A corpus of up to so many tokens is learned in one task, in up to ``PASSES`` passes while they stay below that.
+LONE_TOKENS = 1_000_000
 PASSES = 3
+#: A larger corpus is read once, in rounds: the share of the texts in each, and the rate of learning.
+#: The first is short, so that the tasks of later ones start from a network that already has its direction.
+ROUNDS = ((0.1, 0.004), (0.2, 0.004), (0.3, 0.002), (0.4, 0.001))
+#: Tokens for which a round starts another task.
+TASK_TOKENS = 250_000
+
+#: Tokens that a task trains on at a time, the most streams they are read in, and the least steps.
+_TRAIN, _TRAIN_LANES, _STEPS = 1_000_000, 256, 60
+#: Parts in which the tasks' parameters are averaged.
+_SLICES = 128
 
 #: Tokens of texts that are scored side by side.
 _CHUNK = 2_000_000
@@ -97,6 +109,14 @@ class Vocabulary:
         group[np.argsort(-mass, kind="stable")[: ENDINGS - 1]] = np.arange(ENDINGS - 1)
         return cls(word, count, ids, group, np.bincount(group, mass, minlength=ENDINGS) + 1)
 
+    def id_counts(self, texts: int) -> np.ndarray:
+        """How often each network id occurs in ``texts`` texts."""
+        counts = np.zeros(FREQUENT + 1 + ENDINGS)
+        counts[_END] = texts
+        counts[self.id[self.id > 0]] = self.count[self.id > 0]
+        counts[FREQUENT + 1 :] = self.group_total - 1
+        return counts
+
     def read(self, words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Of each word: its hash, its count (-1 outside the dictionary) and its network id."""
         codes = words.hashes().view(np.int64)
@@ -119,6 +139,7 @@ class LanguageModel:
     tokens: int
     distinct: int
     texts: int
+    trained: int  # tokens that the network has learned from
 
     def score(self, docs: DataFrame, **extra: Column) -> DataFrame:
         """``doc_id``, ``extra`` columns, ``n_tokens``, ``n_known``, ``base_score`` and ``score`` of every row.
@@ -207,11 +228,85 @@ def _scored(batch: pa.RecordBatch, vocabulary: Vocabulary, network: GatedNetwork
             begin, parts = after, []
 
 
-def learn(docs: DataFrame, training_tokens: int = TRAINING_TOKENS) -> LanguageModel:
-    """Count all words of ``docs (doc_id, text)`` and train the network on a part of the texts.
+def _trained(
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: GatedNetwork, rate: float, passes: int
+) -> Iterator[pa.RecordBatch]:
+    """Parameters of ``network`` after training on all texts of a task, in slices, with the number of tokens."""
+    network = deepcopy(network)
+    moments = Moments.of(network.parameters)
+    texts: list[np.ndarray] = []
+    waiting = tokens = 0
+
+    for batch in batches:
+        for first, after, found in words_of(batch.column(0)):
+            ids, begins = _with_ends(vocabulary.read(found)[2], found.row - first, after - first)
+            texts += np.split(ids, begins[1:])
+            waiting += len(ids)
+            tokens += len(ids)
+            if waiting > 2 * _TRAIN:  # what is left for the end is never a short rest
+                cut = int(np.searchsorted(np.cumsum([len(t) for t in texts]), waiting - _TRAIN)) + 1
+                network.train(texts[:cut], _TRAIN_LANES, rate=rate, falls=False, moments=moments, least_steps=_STEPS)
+                texts = texts[cut:]
+                waiting = sum(map(len, texts))
+    if tokens:
+        if passes:
+            network.train(texts * passes, rate=rate)
+        else:
+            network.train(texts, _TRAIN_LANES, rate=rate, falls=False, moments=moments, least_steps=_STEPS)
+        parts = np.array_split(np.concatenate([p.ravel() for p in network.parameters]), _SLICES)
+        columns = [pa.array(range(_SLICES), pa.int32()), pa.array([tokens] * _SLICES), pa.array([p.tobytes() for p in parts])]
+        yield pa.record_batch(columns, names=["slice", "tokens", "weights"])
+
+
+def _averaged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The mean of each slice over all tasks, weighted by their tokens."""
+    sums: dict[int, np.ndarray] = {}
+    tokens: Counter[int] = Counter()
+    for batch in batches:
+        for part, n, weights in zip(*(c.to_pylist() for c in batch.columns)):
+            sums[part] = sums.get(part, 0) + np.frombuffer(weights, np.float32) * float(n)
+            tokens[part] += n
+    means = [(sums[k] / tokens[k]).astype(np.float32).tobytes() for k in sums]
+    columns = [pa.array(list(sums), pa.int32()), pa.array([tokens[k] for k in sums], pa.int64()), pa.array(means, pa.binary())]
+    yield pa.record_batch(columns, names=["slice", "tokens", "weights"])
+
+
+def _train(docs: DataFrame, vocabulary: Vocabulary, network: GatedNetwork, tokens: int) -> int:
+    """Train ``network`` on all texts of ``docs``, which have ``tokens`` tokens; returns how many were read.
 
-    Texts are drawn by a hash of their id, so that about ``training_tokens``
-    tokens are read. An empty table gives a model that knows no word.
+    In each round every task trains a copy on its own texts; the next round starts from the mean of the copies.
+    """
+    sc = docs.sparkSession.sparkContext
+    alone = tokens <= LONE_TOKENS
+    passes = max(1, min(PASSES, LONE_TOKENS // max(1, tokens))) if alone else 0
+    words = sc.broadcast(vocabulary)
+    scale = 1 << 30
+    draw = F.pmod(F.xxhash64(F.lit("network"), "doc_id"), F.lit(scale))
+    shape = "slice int, tokens long, weights binary"
+    begin, seen = 0.0, 0
+    for share, rate in ((1.0, 0.004),) if alone else ROUNDS:
+        after = begin + share
+        part = docs.where((draw >= round(begin * scale)) & (draw < round(after * scale))).select("text")
+        start = sc.broadcast(network)
+
+        def run(batches: Iterator[pa.RecordBatch], start=start, rate=rate) -> Iterator[pa.RecordBatch]:
+            return _trained(batches, words.value, start.value, rate, passes)
+
+        copies = part.coalesce(1 if alone else max(1, int(tokens * share) // TASK_TOKENS)).mapInArrow(run, shape)
+        means = copies.repartition("slice").mapInArrow(_averaged, shape).toArrow().sort_by("slice")
+        if means.num_rows:
+            flat = np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32)
+            for p, values in zip(network.parameters, np.split(flat, np.cumsum([p.size for p in network.parameters])[:-1])):
+                p[...] = values.reshape(p.shape)
+            seen += means.column("tokens")[0].as_py()
+        begin = after
+    return seen
+
+
+def learn(docs: DataFrame) -> LanguageModel:
+    """Count all words of ``docs (doc_id, text)`` and train the network on all texts.
+
+    An empty table gives a model that knows no word.
     """
     spark = docs.sparkSession
     checkpoint_root(spark)
@@ -233,27 +328,9 @@ def learn(docs: DataFrame, training_tokens: int = TRAINING_TOKENS) -> LanguageMo
         *(top.column(c).to_numpy() for c in ("word", "ending", "n")), [(r.ending, r.words, r.tokens) for r in endings]
     )
 
-    shared = spark.sparkContext.broadcast(vocabulary)
-
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for first, after, found in words_of(batch.column("text")):
-                ids, begins = _with_ends(shared.value.read(found)[2], found.row - first, after - first)
-                offsets = pa.array(np.append(begins, len(ids)).astype(np.int32))
-                order = batch.column("draw").slice(first, after - first)
-                yield pa.record_batch([order, pa.ListArray.from_arrays(offsets, pa.array(ids))], names=["draw", "ids"])
-
-    scale = 1 << 30
-    draw = F.pmod(F.xxhash64(F.lit("network"), "doc_id"), F.lit(scale))
-    share = min(1.0, training_tokens / max(1, tokens + texts))
-    drawn = docs.select(draw.alias("draw"), "text").where(F.col("draw") < int(share * scale))
-    rows = drawn.mapInArrow(read, "draw long, ids array<int>").toArrow().sort_by("draw")
-    sample = [x.values.to_numpy() for x in rows.column("ids")]
-    ids = np.concatenate([*sample, np.empty(0, np.int32)])
-    network = GatedNetwork.start(np.bincount(ids, minlength=FREQUENT + 1 + ENDINGS).astype(float), CLASSES, CLASS_SIZE)
-    # A small corpus is read more often, up to PASSES times.
-    network.train(sample * max(1, min(PASSES, training_tokens // max(1, len(ids)))))
-    return LanguageModel(vocabulary, network, counts, tokens + texts, words + (texts > 0), texts)
+    network = GatedNetwork.start(vocabulary.id_counts(texts), CLASSES, CLASS_SIZE)
+    trained = _train(docs, vocabulary, network, tokens + texts)
+    return LanguageModel(vocabulary, network, counts, tokens + texts, words + (texts > 0), texts, trained)
 
 
 def language_model_scores(spark: SparkSession, root: str, folds: int = 7, held_out: int = 2) -> DataFrame:

@@ -22,6 +22,37 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
+@dataclass
+class Moments:
+    """Running means of the gradients and of their squares (Adam)."""
+
+    first: list[np.ndarray]
+    second: list[np.ndarray]
+    steps: int = 0
+
+    @classmethod
+    def of(cls, parameters: list[np.ndarray]) -> Moments:
+        return cls([np.zeros_like(p) for p in parameters], [np.zeros_like(p) for p in parameters])
+
+    def update(self, parameters: list[np.ndarray], slopes: list[np.ndarray], rate: float) -> None:
+        """Move ``parameters`` against their ``slopes``, which are overwritten."""
+        self.steps += 1
+        norm = np.sqrt(sum(float(np.vdot(s, s)) for s in slopes))
+        scale = np.float32(np.sqrt(1 - 0.99**self.steps))
+        for p, s, m, v in zip(parameters, slopes, self.first, self.second):
+            s *= np.float32(1 / max(1.0, norm))
+            m *= np.float32(0.9)
+            m += np.float32(0.1) * s
+            s *= s
+            v *= np.float32(0.99)
+            v += np.float32(0.01) * s
+            np.sqrt(v, out=s)
+            s += np.float32(1e-6) * scale
+            np.divide(m, s, out=s)
+            s *= np.float32(rate / (1 - 0.9**self.steps)) * scale
+            p -= s
+
+
 @dataclass
 class GatedNetwork:
     """Ids below ``inner * size`` are ``size`` to a class; each further id is a class of its own.
@@ -147,13 +178,19 @@ class GatedNetwork:
             d_h = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
             to_across += before.T @ d_h
             carried = (d * (1 - update) + d_h @ self.across.T) * ~fresh[t][:, None]
-        np.add.at(to_into, read.ravel(), inputs.reshape(-1, 3 * n))
+        order = np.argsort(read, axis=None, kind="stable")
+        seen, first = np.unique(read.ravel()[order], return_index=True)
+        to_into[seen] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], first, axis=0)
         return -float(logs.mean()), state, [to_into, to_across, to_classes, to_members]
 
-    def train(self, texts: list[np.ndarray], lanes: int = 64, window: int = 24, rate: float = 0.004) -> list[float]:
+    def train(
+        self, texts: list[np.ndarray], lanes: int = 64, window: int = 24, rate: float = 0.004, falls: bool = True,
+        moments: Moments | None = None, least_steps: int = 200,
+    ) -> list[float]:
         """One pass over ``texts`` (ids of whole texts), in up to ``lanes`` streams; returns the losses.
 
-        Fewer tokens are read in fewer streams, so that the pass still has some hundred steps.
+        Fewer tokens are read in fewer streams, so that the pass still has ``least_steps``.
+        The rate ``falls`` over the second half. ``moments`` carries the optimizer from one call to the next.
         """
         if not texts:
             return []
@@ -162,23 +199,18 @@ class GatedNetwork:
         begins[np.cumsum([0, *map(len, texts[:-1])])] = True
         read = np.concatenate(([0], ids[:-1]))
         read[begins] = len(self.into) - 1
-        lanes = max(1, min(lanes, len(ids) // (window * 200)))
-        length = len(ids) // lanes
-        read, wanted, fresh = (x[: lanes * length].reshape(lanes, length).T for x in (read, ids, begins))
+        lanes = max(1, min(lanes, len(ids) // (window * least_steps)))
+        length = -(-len(ids) // lanes)
+        place = (np.arange(lanes * length) % len(ids)).reshape(lanes, length).T  # the last stream is filled up from the start
+        read, wanted, fresh = read[place], ids[place], begins[place]
         state = np.zeros((lanes, self.hidden), dtype=np.float32)
-        moments = [(np.zeros_like(p), np.zeros_like(p)) for p in self.parameters]
+        moments = moments or Moments.of(self.parameters)
         losses = []
         rounds = range(0, length, window)
-        for number, at in enumerate(rounds, 1):
+        for number, at in enumerate(rounds):
             part = slice(at, at + window)
             loss, state, slopes = self.gradients(state, read[part], wanted[part], fresh[part])
-            norm = np.sqrt(sum(float((s**2).sum()) for s in slopes))
-            now = rate * min(1.0, 2 * (1 - (number - 1) / len(rounds)))  # falls over the second half
-            for p, s, (m, v) in zip(self.parameters, slopes, moments):
-                s /= max(1.0, norm)
-                m += 0.1 * (s - m)
-                v += 0.01 * (s * s - v)
-                p -= now * (m / (1 - 0.9**number)) / (np.sqrt(v / (1 - 0.99**number)) + 1e-6)
+            moments.update(self.parameters, slopes, rate * min(1.0, 2 * (1 - number / len(rounds))) if falls else rate)
             losses.append(loss)
         return losses
 

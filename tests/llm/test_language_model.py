@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from carrierkpi.llm import language_model as lm
@@ -69,3 +70,24 @@ def test_empty_table(spark):
     got = {r.doc_id: r for r in model.score(docs).collect()}
     assert got[1].n_tokens == 3 and got[1].n_known == got[2].n_known == 0
     assert model.score(docs.limit(0)).count() == 0
+
+
+@pytest.mark.parametrize("lone", [1_000_000, 1000])
+def test_network_learns_from_all_texts(spark, monkeypatch, lone):
+    monkeypatch.setattr(lm, "LONE_TOKENS", lone)
+    monkeypatch.setattr(lm, "TASK_TOKENS", 5000)
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(_texts(2500))], "doc_id bigint, text string").repartition(3)
+    model = lm.learn(docs.where("doc_id % 5 > 0"))
+    assert model.trained == model.tokens > 50_000
+    unseen = model.score(docs.where("doc_id % 5 = 0")).collect()
+    assert sum(r.score for r in unseen) > 0.97 * sum(r.base_score for r in unseen)
+
+
+def test_parameters_are_averaged_by_tokens():
+    def copy(tokens: int, value: float) -> pa.RecordBatch:
+        weights = np.full(3, value, np.float32).tobytes()
+        return pa.record_batch([pa.array([7], pa.int32()), pa.array([tokens]), pa.array([weights])], names=["slice", "tokens", "weights"])
+
+    mean = next(lm._averaged(iter([copy(1, 4.0), copy(3, 0.0)])))
+    assert np.frombuffer(mean["weights"][0].as_py(), np.float32).tolist() == [1, 1, 1]
+    assert mean["tokens"].to_pylist() == [4]
