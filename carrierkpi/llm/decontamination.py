@@ -5,13 +5,18 @@ one space. Every benchmark item is cut into windows of ``WINDOW`` bytes, one
 every ``STRIDE`` (an item shorter than that is one window). A document is
 contaminated if some stretch of it becomes a window with at most ``share`` of
 the window's length in edits; so a copied passage of ``WINDOW + STRIDE`` bytes
-is always covered.
+is always covered, wherever it starts in the item.
 
 If a window of length w matches with e edits, both sides share at least
 ``w + 1 - q (e + 1)`` of their q-grams, and the shared ones lie on at most
 ``e + 1`` neighbouring diagonals (position in the document less position in
 the item). So shared q-grams are counted per window in overlapping bands of
 diagonals, and only bands that reach the bound are aligned, within the band.
+
+Copies with many words replaced have no such window. They are found with longer
+windows (``EDITED_WINDOW``) that allow ``EDITED_SHARE`` of edits. Replaced words
+are edits side by side, which spoil far fewer q-grams than scattered ones, so
+there a fixed share of the q-grams is asked for instead of the lemma's bound.
 """
 
 from __future__ import annotations
@@ -29,14 +34,22 @@ from .tables import read_table
 from .words import PUNCTUATION, SPACE, words_of
 
 Q = 12
-WINDOW = 80
-STRIDE = 20
+WINDOW = 50
+STRIDE = 5
 SHARE = 0.05
 
+#: Windows for copies with replaced words; items under ``EDITED_LEAST`` bytes have none.
+EDITED_WINDOW = 160
+EDITED_STRIDE = 40
+EDITED_SHARE = 0.25
+EDITED_LEAST = 80
+#: The part of such a window's length that it must share in q-grams.
+_EDITED_GRAMS = 0.2
+
 #: Benchmark text that one index holds; larger benchmarks get several.
 INDEX_BYTES = 4_000_000
 
-#: Diagonals by which neighbouring bands are apart.
+#: Diagonals by which neighbouring bands are apart, at least.
 _BAND = 16
 #: Regions that are aligned at once.
 _ALIGN = 4096
@@ -84,6 +97,8 @@ class BenchmarkIndex:
     window_start: np.ndarray  # in data
     window_size: np.ndarray
     window_edits: np.ndarray
+    window_grams: np.ndarray  # q-grams that a match shares at least
+    band: int  # diagonals by which neighbouring bands are apart
     code: np.ndarray  # sorted, repeated for each place
     place: np.ndarray  # in data
     first_window: np.ndarray  # of the windows that hold the gram at a place
@@ -91,19 +106,25 @@ class BenchmarkIndex:
     known: np.ndarray  # by the top bits of codes
 
     @classmethod
-    def of(cls, ids: list[str], texts: list[str | None], share: float = SHARE) -> BenchmarkIndex:
+    def of(cls, ids: list[str], texts: list[str | None], share: float = SHARE, edited: bool = False) -> BenchmarkIndex:
+        """Windows for passages with up to ``share`` of edits, or those for ``edited`` copies."""
+        longest, stride, least = (EDITED_WINDOW, EDITED_STRIDE, EDITED_LEAST) if edited else (WINDOW, STRIDE, Q)
         parts, windows, at = [], [], 0
         for first, _, data, offsets in _plain(pa.array(texts, pa.string())):
             for item, (s, e) in enumerate(offsets.T.tolist(), first):
-                size = min(WINDOW, e - s)
-                if size >= Q:
-                    begins = [*range(0, e - s - size, STRIDE), e - s - size]
-                    edits = max(0, min(int(share * size), size // Q - 1))
-                    windows += [(item, at + s + b, size, edits) for b in begins]
+                size = min(longest, e - s)
+                if size >= least:
+                    begins = [*range(0, e - s - size, stride), e - s - size]
+                    if edited:
+                        edits, grams = int(EDITED_SHARE * size), int(_EDITED_GRAMS * size)
+                    else:
+                        edits = max(0, min(int(share * size), size // Q - 1))
+                        grams = size + 1 - Q * (edits + 1)
+                    windows += [(item, at + s + b, size, edits, grams) for b in begins]
             parts.append(data)
             at += len(data)
         data = np.concatenate([*parts, np.zeros(0, np.uint8)])
-        item, start, size, edits = np.array(windows, dtype=np.int64).reshape(-1, 4).T
+        item, start, size, edits, grams = np.array(windows, dtype=np.int64).reshape(-1, 5).T
         codes = _grams(data)
         place = np.arange(len(codes))
         # Windows are sorted by start and end: those that hold a gram are neighbours.
@@ -112,8 +133,8 @@ class BenchmarkIndex:
         order = place[np.argsort(codes[place], kind="stable")]
         known = np.zeros(1 << _FILTER_BITS, dtype=bool)
         known[codes[order] >> np.uint64(64 - _FILTER_BITS)] = True
-        return cls(data, np.array(ids, dtype=object), item, start, size, edits, codes[order], order,
-                   low[order], high[order], known)
+        return cls(data, np.array(ids, dtype=object), item, start, size, edits, grams,
+                   max(_BAND, int(edits.max(initial=0))), codes[order], order, low[order], high[order], known)
 
     def _regions(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
         """(row, window, band) of the bands that share enough q-grams with a window."""
@@ -128,14 +149,14 @@ class BenchmarkIndex:
         row = filled[np.searchsorted(offsets[0][filled], at, side="right") - 1]
         diagonal = at - self.place[entry] + len(self.data)  # never negative
         slack = int(self.window_edits.max())
-        band = diagonal // _BAND
-        again = np.flatnonzero((diagonal % _BAND < slack) & (band > 0))  # where bands overlap
+        band = diagonal // self.band
+        again = np.flatnonzero((diagonal % self.band < slack) & (band > 0))  # where bands overlap
         row, entry = np.append(row, row[again]), np.append(entry, entry[again])
         band = np.append(band, band[again] - 1)
         # Most shared grams stand alone: leave them out before looking at single windows.
-        bound = self.window_size + 1 - Q * (self.window_edits + 1)
+        bound = self.window_grams
         item = self.window_item[self.first_window[entry]]
-        groups = (row * len(self.ids) + item) * ((len(data) + len(self.data)) // _BAND + 1) + band
+        groups = (row * len(self.ids) + item) * ((len(data) + len(self.data)) // self.band + 1) + band
         _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
         often = np.flatnonzero(sizes[group] >= bound.min())
         row, entry, band = row[often], entry[often], band[often]
@@ -149,10 +170,10 @@ class BenchmarkIndex:
         """Which regions hold their window within its edits, by alignment inside the band."""
         row, window, band = regions.T
         slack = int(self.window_edits.max())
-        lanes = np.arange(_BAND + slack)
+        lanes = np.arange(self.band + slack)
         size, edits = self.window_size[window], self.window_edits[window]
         start = self.window_start[window]
-        doc = (start + band * _BAND - len(self.data))[:, None] + lanes
+        doc = (start + band * self.band - len(self.data))[:, None] + lanes
         low, high = offsets[0][row][:, None], offsets[1][row][:, None]
         cost = np.zeros(doc.shape, dtype=np.int16)
         best = np.full(len(regions), np.iinfo(np.int16).max, dtype=np.int16)
@@ -182,18 +203,25 @@ class BenchmarkIndex:
 
 
 def indexes(benchmark: DataFrame, most_bytes: int = INDEX_BYTES) -> Iterator[BenchmarkIndex]:
-    """Indexes over ``benchmark (item_id, text)``, each of up to ``most_bytes`` of text or one item."""
+    """Indexes over ``benchmark (item_id, text)``, two for every ``most_bytes`` of text or one item.
+
+    The first finds passages, the second copies with replaced words.
+    """
     ids, texts, size = [], [], 0
+
+    def both() -> Iterator[BenchmarkIndex]:
+        return (BenchmarkIndex.of(ids, texts, edited=edited) for edited in (False, True))
+
     for row in benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), "text").toLocalIterator():
         length = len(row[1] or "")
         if texts and size + length > most_bytes:
-            yield BenchmarkIndex.of(ids, texts)
+            yield from both()
             ids, texts, size = [], [], 0
         ids.append(row[0])
         texts.append(row[1])
         size += length
     if texts:
-        yield BenchmarkIndex.of(ids, texts)
+        yield from both()
 
 
 def benchmark_items(text: Column, benchmark: DataFrame) -> Column:

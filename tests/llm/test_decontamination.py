@@ -63,7 +63,7 @@ def test_case_and_punctuation_do_not_hide_a_passage_and_texts_do_not_run_togethe
     shouted = "!! ".join(item.upper().split())
     index = dc.BenchmarkIndex.of(["a", "short", "none"], [item, "ba ke", None])
     half = len(item) // 2
-    texts = [shouted, None, "", item[:half][-60:], item[half:][:60], "ba ke", "x " * 300_000 + item]
+    texts = [shouted, None, "", item[:half][-40:], item[half:][:40], "ba ke", "x " * 300_000 + item]
     assert index.items_in(pa.array(texts)) == [["a"], [], [], [], [], [], ["a"]]
 
 
@@ -85,3 +85,23 @@ def test_several_indexes(spark):
     items = [(i, _words(rng, 30)) for i in range(5)]
     benchmark = spark.createDataFrame(items, "item_id int, text string")
     assert sum(1 for _ in dc.indexes(benchmark, most_bytes=300)) > 1
+
+
+def test_short_passages_are_found_wherever_they_start():
+    rng = random.Random(5)
+    item = _words(rng, 40)
+    index = dc.BenchmarkIndex.of(["a"], [item])
+    size = dc.WINDOW + dc.STRIDE
+    texts = [f"{_words(rng, 9)} {item[s : s + size]} {_words(rng, 9)}" for s in range(len(item) - size + 1)]
+    assert len(texts) > 100 and index.items_in(pa.array(texts)) == [["a"]] * len(texts)
+
+
+def test_copies_with_replaced_words(spark):
+    rng = random.Random(6)
+    item = _words(rng, 45)
+    # Made-up copies in which every sixth word is another one, and texts of the same syllables.
+    copies = [" ".join("zyx" if i % 6 == k else w for i, w in enumerate(item.split())) for k in range(6)]
+    rows = [(k, t) for k, t in enumerate(copies + [_words(rng, 60) for _ in range(20)])]
+    benchmark = spark.createDataFrame([(7, item)], "item_id int, text string")
+    kept = dc.without_benchmark(spark.createDataFrame(rows, "doc_id int, text string"), benchmark)
+    assert sorted(r.doc_id for r in kept.collect()) == list(range(6, 26))
