@@ -107,16 +107,19 @@ def _entry_links(max_bits: int, entry_rows: int):
             cuts = np.flatnonzero(np.diff(keys)) + 1
             starts, ends = np.concatenate(([0], cuts)), np.concatenate((cuts, [len(keys)]))
             sizes = ends - starts
-            two = starts[sizes == 2]
+            # However few rows a large entry has left, they belong to it.
+            large = sizes > entry_rows
+            if over is not None:
+                large |= keys[starts] == over
+            two = starts[(sizes == 2) & ~large]
             two = two[np.bitwise_count(fps[two] ^ fps[two + 1]) <= max_bits]
             signed = fps.view(np.int64)
             a += signed[two].tolist()
             b += signed[two + 1].tolist()
-            for s, e in zip(starts[sizes > 2], ends[sizes > 2]):
-                if keys[s] == over or e - s > entry_rows:
-                    a += signed[s:e].tolist()
-                    b += [None] * (e - s)
-                    continue
+            for s, e in zip(starts[large], ends[large]):
+                a += signed[s:e].tolist()
+                b += [None] * (e - s)
+            for s, e in zip(starts[(sizes > 2) & ~large], ends[(sizes > 2) & ~large]):
                 for i, j in _forest(fps[s:e], max_bits):
                     a.append(int(signed[s + i]))
                     b.append(int(signed[s + j]))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
 import pytest
 import xxhash
 from pyspark.sql import functions as F
@@ -101,3 +102,14 @@ def test_very_long_text(spark):
     assert simhash.fingerprint(text) == simhash.fingerprint("word " * 300_000)
     docs = spark.createDataFrame([(1, text)], "doc_id bigint, text string").withColumn("lang", F.lit("en"))
     assert simhash.near_duplicates(docs).first().component_id == 1
+
+
+@pytest.mark.parametrize("rest", [1, 2, 3])
+def test_last_rows_of_a_large_entry_belong_to_it(rest):
+    def batch(keys: list[int], fps: list[int]) -> pa.RecordBatch:
+        return pa.record_batch([pa.array(keys, pa.int64()), pa.array(fps, pa.int64())], names=["entry", "fingerprint"])
+
+    later = list(range(100, 100 + rest))
+    batches = [batch([5] * 6, list(range(6))), batch([5] * rest + [9], [*later, 7])]
+    got = [r for part in simhash._entry_links(3, 5)(iter(batches)) for r in part.to_pylist()]
+    assert sorted(r["a"] for r in got if r["b"] is None) == [*range(6), *later]
