@@ -19,6 +19,7 @@ is a little less full.
 from __future__ import annotations
 
 import heapq
+import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 
@@ -29,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table
-from .tokens import WordIds, tokenizer_file
+from .tokens import WordIds, packed_ids, tokenizer_file
 
 CAPACITY = 2048
 
@@ -161,19 +162,33 @@ def sequences(pieces: DataFrame) -> DataFrame:
     return pieces.groupBy("sequence_id").agg(F.sum("length").alias("length"), joined.alias("ids"))
 
 
+#: Letters that ASCII punctuation follows; an apostrophe may belong to the letters after it.
+_LETTERS_THEN_MARKS = re.compile(r"([^\W\d_]+)([!-&(-/:-@\[-`{-~]+)")
+
+
+def _letters_and_marks(word: bytes) -> tuple[bytes, ...]:
+    """The parts of a word that a tokenizer encodes apart that lower-cases letters and never joins them with marks."""
+    text = word.decode()
+    found = _LETTERS_THEN_MARKS.fullmatch(text)
+    letters, *marks = found.groups() if found else (text,)
+    return tuple(part.encode() for part in (letters.lower() if letters.isascii() and letters.isalpha() else letters, *marks))
+
+
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> WordIds:
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    return WordIds(lambda word: tokenizer.encode(word.decode(), add_special_tokens=False).ids)
+    parts = WordIds(lambda part: packed_ids(tokenizer.encode(part.decode(), add_special_tokens=False).ids), 1_000_000)
+    return WordIds(lambda word: parts.of(_letters_and_marks(word)), 600_000)
 
 
 def word_tokenizer(path: str) -> Callable[[], Callable[[str], bytes]]:
     """Encodes texts by a tokenizer that drops white space, so that words are encoded apart; ``END`` closes each text."""
 
     def start() -> Callable[[str], bytes]:
-        ids, end = _word_ids(path), np.array([END], dtype="<u4").tobytes()
+        ids, end = _word_ids(path), packed_ids([END])
+        # Unlike str.split(), bytes.split() cuts at ASCII white space only, all of which the tokenizer drops.
         return lambda text: ids.of(text.encode().split()) + end
 
     return start

@@ -8,13 +8,10 @@ are kept and a text costs one look-up a word.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 import numpy as np
 
-#: Words kept at a time; beyond that all are forgotten, which costs time only.
-MOST_WORDS = 200_000
-
 #: Longer words seldom repeat and are encoded anew each time.
 LONGEST_KEPT = 64
 
@@ -24,21 +21,29 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
 
 
+def packed_ids(ids: Sequence[int]) -> bytes:
+    """Ids as little-endian unsigned 32-bit numbers."""
+    return np.array(ids, dtype="<u4").tobytes()
+
+
 class WordIds(dict):
-    """Maps a word to its ids as little-endian unsigned 32-bit numbers; unknown words are encoded on demand."""
+    """Maps a word to its packed ids; unknown words are encoded on demand.
+
+    Once ``most`` words are held all are forgotten, which costs time only.
+    """
 
-    def __init__(self, encode: Callable[[str | bytes], Sequence[int]]):
+    def __init__(self, encode: Callable[[bytes], bytes], most: int):
         super().__init__()
-        self.encode = encode
+        self.encode, self.most = encode, most
 
-    def __missing__(self, word: str | bytes) -> bytes:
-        ids = np.array(self.encode(word), dtype="<u4").tobytes()
+    def __missing__(self, word: bytes) -> bytes:
+        ids = self.encode(word)
         if len(word) <= LONGEST_KEPT:
-            if len(self) >= MOST_WORDS:
+            if len(self) >= self.most:
                 self.clear()
             self[word] = ids
         return ids
 
-    def of(self, words: Sequence[str | bytes]) -> bytes:
+    def of(self, words: Iterable[bytes]) -> bytes:
         """The ids of all ``words`` in order."""
         return b"".join(map(self.__getitem__, words))
