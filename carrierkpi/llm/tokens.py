@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Callable, Iterable, Sequence
+from typing import AnyStr
 
 import numpy as np
 
@@ -32,11 +33,11 @@ class WordIds(dict):
     Once ``most`` words are held all are forgotten, which costs time only.
     """
 
-    def __init__(self, encode: Callable[[bytes], bytes], most: int):
+    def __init__(self, encode: Callable[[AnyStr], bytes], most: int):
         super().__init__()
         self.encode, self.most = encode, most
 
-    def __missing__(self, word: bytes) -> bytes:
+    def __missing__(self, word: AnyStr) -> bytes:
         ids = self.encode(word)
         if len(word) <= LONGEST_KEPT:
             if len(self) >= self.most:
@@ -44,6 +45,6 @@ class WordIds(dict):
             self[word] = ids
         return ids
 
-    def of(self, words: Iterable[bytes]) -> bytes:
+    def of(self, words: Iterable[AnyStr]) -> bytes:
         """The ids of all ``words`` in order."""
         return b"".join(map(self.__getitem__, words))
