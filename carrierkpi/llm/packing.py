@@ -22,6 +22,7 @@ import heapq
 import re
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -30,7 +31,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .tables import read_table
-from .tokens import WordIds, packed_ids, tokenizer_file
+from .tokens import LONGEST_KEPT, WordIds, packed_ids, spellings, tokenizer_file
 
 CAPACITY = 2048
 
@@ -176,10 +177,22 @@ def _letters_and_marks(word: bytes) -> tuple[bytes, ...]:
 
 @lru_cache(maxsize=1)
 def _word_ids(path: str) -> WordIds:
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_file(path)
-    parts = WordIds(lambda part: packed_ids(tokenizer.encode(part.decode(), add_special_tokens=False).ids), 1_000_000)
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    vocabulary = {token: i for token, i in tokenizer.get_vocab().items() if token not in special}
+    # The same merges, faster, for one normalised run of letters; a zero byte stands for its end.
+    letters = tiktoken.Encoding("letters", pat_str=r"[\s\S]+", special_tokens={}, mergeable_ranks=spellings(vocabulary, "</w>", b"\0"))
+
+    def encode(part: bytes) -> bytes:
+        text = part.decode()
+        if len(part) <= LONGEST_KEPT and text.isalpha() and text == text.lower() and is_normalized("NFC", text):
+            return packed_ids(letters.encode_ordinary(text + "\0"))
+        return packed_ids(tokenizer.encode(text, add_special_tokens=False).ids)
+
+    parts = WordIds(encode, 1_000_000)
     return WordIds(lambda word: parts.of(_letters_and_marks(word)), 600_000)
 
 

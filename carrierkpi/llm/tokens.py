@@ -27,6 +27,22 @@ def packed_ids(ids: Sequence[int]) -> bytes:
     return np.array(ids, dtype="<u4").tobytes()
 
 
+def spellings(vocabulary: dict[str, int], word_end: str = "", stands_for: bytes = b"") -> dict[bytes, int]:
+    """A byte-level vocabulary by its tokens' bytes; the text ``word_end`` that closes some tokens becomes ``stands_for``.
+
+    Such vocabularies write each byte as one character: printable ones as
+    themselves, the others, in order, as the characters from 256 on.
+    """
+    plain = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    byte = {chr(c): bytes([c]) for c in plain}
+    byte |= {chr(256 + i): bytes([c]) for i, c in enumerate(c for c in range(256) if c not in plain)}
+    out = {}
+    for token, i in vocabulary.items():
+        closes = bool(word_end) and token.endswith(word_end)
+        out[b"".join(byte[c] for c in (token[: -len(word_end)] if closes else token)) + (stands_for if closes else b"")] = i
+    return out
+
+
 class WordIds(dict):
     """Maps a word to its packed ids; unknown words are encoded on demand.
 
