@@ -32,7 +32,7 @@ from pyspark.sql import functions as F
 
 from ..session import new_output_folder
 from .tables import read_table
-from .tokens import WordIds, packed_ids, tokenizer_file
+from .tokens import LONGEST_KEPT, WordIds, packed_ids, spellings, tokenizer_file
 
 #: Ends that a piece merges.
 WORK = 64
@@ -295,22 +295,29 @@ def _letters_and_marks(word: str) -> tuple[str, ...]:
     return found.groups() if found else (word,)
 
 
+#: How byte-level BPE splits text before it merges.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
 @lru_cache(maxsize=1)
 def _bytes_and_pieces(path_a: str, path_b: str) -> Tokenizers:
     import sentencepiece
+    import tiktoken
     from tokenizers import Tokenizer
-    from tokenizers.pre_tokenizers import ByteLevel
 
     a = Tokenizer.from_file(path_a)
     a.encode_special_tokens = True
-    # Byte-level vocabularies write each byte as one character: printable bytes as themselves, the others above 255.
-    plain = [c for c in range(256) if chr(c) in ByteLevel.alphabet()]
-    others = [c for c in range(256) if c not in set(plain)]
-    byte = {chr(c): c for c in plain} | {chr(256 + i): c for i, c in enumerate(others)}
-    special = {i for i, token in a.get_added_tokens_decoder().items() if token.special}
+    special = {token.content for token in a.get_added_tokens_decoder().values()}
+    vocabulary = spellings({token: i for token, i in a.get_vocab().items() if token not in special})
     spelling_a = [b""] * a.get_vocab_size()
-    for token, i in a.get_vocab().items():
-        spelling_a[i] = token.encode() if i in special else bytes(map(byte.__getitem__, token))
+    for token, i in vocabulary.items():
+        spelling_a[i] = token
+    # The same merges and the same split of words, faster; its split needs a deep stack for long texts.
+    short = tiktoken.Encoding("short", pat_str=SPLIT, mergeable_ranks=vocabulary, special_tokens={})
+
+    def encode_a(part: str) -> list[int]:
+        return short.encode_ordinary(part) if len(part) <= LONGEST_KEPT else a.encode(part, add_special_tokens=False).ids
+
     b = sentencepiece.SentencePieceProcessor(model_file=path_b)
     spelling_b = [
         bytes([int(b.id_to_piece(i)[1:-1], 16)]) if b.is_byte(i) else b.id_to_piece(i).replace("▁", " ").encode()
@@ -320,7 +327,7 @@ def _bytes_and_pieces(path_a: str, path_b: str) -> Tokenizers:
     def spelt(ids: list[int], spelling: list[bytes], text: str) -> bytes:
         return packed_ids(ids) if b"".join(map(spelling.__getitem__, ids)) == text.encode() else b""
 
-    parts = WordIds(lambda part: spelt(a.encode(part, add_special_tokens=False).ids, spelling_a, part), 600_000)
+    parts = WordIds(lambda part: spelt(encode_a(part), spelling_a, part), 600_000)
     return Tokenizers(
         WordIds(lambda word: parts.of(_letters_and_marks(" " + word)), 300_000),
         WordIds(lambda word: spelt(b.encode(word), spelling_b, " " + word), 600_000),
