@@ -23,12 +23,6 @@ def partner_code(col: str | Column = "partner") -> Column:
     return F.lower(c)
 
 
-def access_time(col: str | Column = "access") -> Column:
-    """Unix seconds as a timestamp (the session time zone decides its display)."""
-    c = F.col(col) if isinstance(col, str) else col
-    return F.timestamp_seconds(c)
-
-
 def access_date(col: str | Column = "access") -> Column:
     """Unix seconds as the UTC calendar date, whatever the session time zone."""
     c = F.col(col) if isinstance(col, str) else col
@@ -74,3 +68,10 @@ def ntz_micros(col: str | Column) -> Column:
 def ntz_seconds_between(start: str | Column, end: str | Column) -> Column:
     """Wall-clock seconds from ``start`` to ``end`` (both ``timestamp_ntz``), with fractions."""
     return (ntz_micros(end) - ntz_micros(start)) / F.lit(1_000_000.0)
+
+
+def ntz_from_micros(col: str | Column) -> Column:
+    """The wall-clock time of :func:`ntz_micros`, back as ``timestamp_ntz``."""
+    c = F.col(col) if isinstance(col, str) else col
+    seconds = c.cast("decimal(20, 0)") / F.lit(1_000_000).cast("decimal(7, 0)")
+    return F.lit("1970-01-01").cast("timestamp_ntz") + F.make_dt_interval(secs=seconds.cast("decimal(18, 6)"))

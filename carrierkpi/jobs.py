@@ -21,7 +21,8 @@ from .functions.period import Period, month_period
 from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
 from .plans import (
-    activity, adhoc, churn, closed_months, forecast, history, invoices, metrics, pipeline, quality, reports, revenue, usage,
+    activity, adhoc, audience, churn, closed_months, forecast, history, invoices, journeys, metrics, numbers, pipeline, quality,
+    reports, revenue, survival, usage,
 )
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import new_output_folder
@@ -529,3 +530,53 @@ def long_report_as_closed(spark: SparkSession, root: str) -> DataFrame:
     return closed_months.long_report_as_closed(
         load_sources(spark, root), _access_log(spark, root), *month_range(spark), LONG_PROFILE
     )
+
+
+def day_range(spark: SparkSession) -> tuple[date, date]:
+    """First day of the range's first month and last day of its last month."""
+    first, last = month_range(spark)
+    return first, month_period(last).end
+
+
+def rolling_active_users(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct app users of the last 1, 7 and 30 days, for every day of the range and carrier code."""
+    return usage.rolling_active_users(load_sources(spark, root).accounts, _access_log(spark, root), *day_range(spark))
+
+
+def app_sessions(spark: SparkSession, root: str) -> DataFrame:
+    """Each user's sessions: accesses with less than 30 minutes between them."""
+    return usage.app_sessions(_access_log(spark, root))
+
+
+# --- how accounts stay, move and relate --------------------------------------------------
+
+def cover_survival(spark: SparkSession, root: str) -> DataFrame:
+    """Share of accounts that have not asked to cancel after each month, per first plan."""
+    return survival.cover_survival(load_sources(spark, root).subscriptions, as_of(spark))
+
+
+def plan_journeys(spark: SparkSession, root: str) -> DataFrame:
+    """Frequent orders of plans per carrier code, with how many accounts took each."""
+    return journeys.plan_journeys(load_sources(spark, root))
+
+
+def audience_overlap(spark: SparkSession, root: str) -> DataFrame:
+    """Numbers that any two months of the range share, gained and lost, from the stored monthly summaries."""
+    first, last = month_range(spark)
+    summaries = _stored(spark, audience.audience_summaries(load_sources(spark, root), first, last), "audience_summaries")
+    return audience.audience_overlap(summaries, first, last)
+
+
+def mistyped_numbers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of numbers one typing error apart."""
+    return numbers.mistyped_numbers(load_sources(spark, root).accounts)
+
+
+def prefix_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
+    """The longest prefixes that hold one in a hundred of all numbers."""
+    return numbers.prefix_heavy_hitters(load_sources(spark, root).accounts)
+
+
+def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a stored per-prefix series moved to a new level."""
+    return history.kpi_change_points(_prefix_history(spark, root))

@@ -151,3 +151,22 @@ def _all_partner_long() -> str:
 
 
 ALL_PARTNER_LONG_REPORT = _all_partner_long()
+
+COVER_SURVIVAL = """
+WITH known AS (SELECT DISTINCT * FROM mobile_subscriptions WHERE "start" < TIMESTAMP '{AS_OF}' AND mpaid IS NOT NULL),
+joined AS (SELECT mpaid, min("start") AS o, arg_min(coalesce(provider_plan, -1), ("start", id)) AS plan,
+                  max(coalesce("end", TIMESTAMP '{AS_OF}')) AS seen FROM known GROUP BY mpaid),
+asked AS (SELECT mpaid, min(unsubscribed) AS u FROM known JOIN joined USING (mpaid)
+          WHERE unsubscribed >= o AND unsubscribed < TIMESTAMP '{AS_OF}' GROUP BY mpaid),
+ages AS (SELECT nullif(plan, -1) AS first_plan, u IS NOT NULL AS asked, CAST(floor(epoch_us(
+           coalesce(u, greatest(o, least(seen, TIMESTAMP '{AS_OF}'))) - o) / 86400000000) AS INT) AS age
+         FROM joined LEFT JOIN asked USING (mpaid)),
+days AS (SELECT first_plan, age, count(*) FILTER (WHERE asked) AS c,
+                sum(count(*)) OVER (PARTITION BY first_plan ORDER BY age DESC) AS n FROM ages GROUP BY first_plan, age),
+months AS (SELECT first_plan, unnest(generate_series(0, max(age) // 30)) AS k FROM ages GROUP BY first_plan)
+SELECT m.first_plan, CAST(k AS INT) AS months_after,
+  (SELECT count(*) FROM ages a WHERE a.first_plan IS NOT DISTINCT FROM m.first_plan AND age >= 30 * k) AS at_risk,
+  (SELECT count(*) FROM ages a WHERE a.first_plan IS NOT DISTINCT FROM m.first_plan AND asked AND age // 30 = k) AS cancelled,
+  coalesce((SELECT product(1 - c / n) FROM days d WHERE d.first_plan IS NOT DISTINCT FROM m.first_plan AND age < 30 * k), 1) AS survival
+FROM months m
+"""

@@ -82,11 +82,6 @@ ACTIVITY_COLUMNS = ["uid", "msisdn", "start", "end", "unsubscribed", "mail"]
 BILLING_COLUMNS = ["uid", "msisdn", "start", "end", "unsubscribed"]
 
 
-def roster_columns(df: DataFrame, with_mail: bool) -> DataFrame:
-    """The roster's detail columns: account uid and number, the row's dates (and the user's mail)."""
-    return df.select(*(ACTIVITY_COLUMNS if with_mail else BILLING_COLUMNS))
-
-
 def roster_active(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
     """One row per user whose latest access falls in the period, with mail."""
     rows = report_rows(src, profile, needs_users=True).where(

@@ -6,6 +6,8 @@ months and conflicting reloads. Exact repeated rows always count once here.
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -127,3 +129,49 @@ def kpi_restatement_diff(stored_history: DataFrame, computed: DataFrame, period:
         F.col("stored").cast("bigint").alias("stored"),
         F.col("computed").cast("bigint").alias("computed"),
     )
+
+
+def best_cuts(values: np.ndarray) -> list[int]:
+    """Where the runs of the cheapest division of ``values`` begin, but for the first.
+
+    The cost is the sum of squared distances from each run's mean plus, for
+    each cut, twice the variance of all values times the logarithm of their
+    number. Of equal costs fewer cuts win, then earlier ones.
+    """
+    n = len(values)
+    centred = values - values.mean() if n else values
+    squares, sums = (np.concatenate(([0.0], np.cumsum(x))) for x in (centred**2, centred))
+    if n < 2 or values.min() == values.max():
+        return []
+    penalty, equal = 2 * np.log(n) * squares[-1] / n, 1e-9 * squares[-1]
+    # Cheapest division of the first i values, for each i: its cost and cuts.
+    best: list[tuple[float, list[int]]] = [(-penalty, [])]
+    for end in range(1, n + 1):
+        begin = np.arange(end)
+        within = squares[end] - squares[:end] - (sums[end] - sums[:end]) ** 2 / (end - begin)
+        costs = np.array([cost for cost, _ in best]) + within + penalty
+        ties = np.flatnonzero(costs <= costs.min() + equal)
+        cuts = min((best[i][1] + ([int(i)] if i else []) for i in ties), key=lambda c: (len(c), c))
+        best.append((float(costs.min()), cuts))
+    return best[n][1]
+
+
+def kpi_change_points(history: DataFrame) -> DataFrame:
+    """Months from which a stored series holds another level, with the mean before and after, per prefix and metric.
+
+    A series has one value a month, so each fits a task easily; series are independent.
+    """
+
+    def changes(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("month")
+        values = rows["value"].to_numpy(dtype=float)
+        cuts = best_cuts(values)
+        levels = [float(run.mean()) for run in np.split(values, cuts)]
+        return pd.DataFrame({
+            "month": rows["month"].iloc[cuts], "prefix": rows["prefix"].iloc[cuts], "metric": rows["metric"].iloc[cuts],
+            "level_before": levels[:-1], "level_after": levels[1:],
+        })
+
+    schema = "month date, prefix string, metric string, level_before double, level_after double"
+    values = _monthly_values(history).where(F.col("value").isNotNull())
+    return values.groupBy("prefix", "metric").applyInPandas(changes, schema)

@@ -7,7 +7,9 @@ import os
 
 import duckdb
 
-TABLES = ["mobile_accounts", "mobile_subscriptions", "app_users", "wide_kpi_history", "prefix_kpi_history"]
+TABLES = [
+    "mobile_accounts", "mobile_subscriptions", "app_users", "wide_kpi_history", "prefix_kpi_history", "app_access_log",
+]
 
 
 def duck(root: str) -> duckdb.DuckDBPyConnection:

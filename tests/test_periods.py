@@ -52,10 +52,3 @@ def test_wall_clock_arithmetic_ignores_session_zone(spark, zone):
     assert row.day == date(2024, 1, 30)
     assert row.month == date(2024, 1, 1)
     assert row.lit == "2024-06-01 00:00:00"
-
-
-def test_access_time_is_an_instant(spark):
-    from carrierkpi.functions.columns import access_time
-
-    row = spark.range(1).select(access_time(F.lit(1704067200)).cast("long").alias("s")).first()
-    assert row.s == 1704067200

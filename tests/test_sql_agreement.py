@@ -13,7 +13,7 @@ import pytest
 from carrierkpi import jobs
 from carrierkpi.functions.period import month_period
 from carrierkpi.operators import components_sql, intervals_sql
-from carrierkpi.plans import activity_sql, history_sql, metrics_sql, quality_sql
+from carrierkpi.plans import activity_sql, history_sql, metrics_sql, numbers_sql, quality_sql, usage_sql
 
 from sqlcheck import assert_same, duck
 
@@ -74,12 +74,16 @@ CASES = {
     "prefix_history_dedup": history_sql.PREFIX_HISTORY_DEDUP,
     "reactivations_by_month": intervals_sql.REACTIVATIONS_BY_MONTH,
     "account_covered_months": activity_sql.ACCOUNT_COVERED_MONTHS,
+    "rolling_active_users": usage_sql.ROLLING_ACTIVE_USERS,
+    "app_sessions": usage_sql.APP_SESSIONS,
+    "cover_survival": activity_sql.COVER_SURVIVAL,
+    "mistyped_numbers": numbers_sql.MISTYPED_NUMBERS,
 }
 
 
 def _render(sql: str, as_of: date) -> str:
     return metrics_sql.render(
-        sql, month_period(as_of), FIRST=jobs.DEFAULT_FIRST_MONTH, LAST=jobs.DEFAULT_LAST_MONTH
+        sql, month_period(as_of), FIRST=jobs.DEFAULT_FIRST_MONTH, LAST=jobs.DEFAULT_LAST_MONTH, AS_OF=as_of
     )
 
 
