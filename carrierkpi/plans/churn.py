@@ -105,12 +105,18 @@ def features(src: Sources, cutoff: datetime) -> DataFrame:
 def churn_risk_scoring(
     src: Sources, cutoff: datetime, horizon_days: int = 90, seed: int = 11
 ) -> DataFrame:
-    """``mpaid, churn_score`` in [0, 1] for every account of the population at ``cutoff``."""
+    """``mpaid, churn_score`` in [0, 1] for every account of the population at ``cutoff``.
+
+    If no account was live one horizon earlier there is nothing to learn from,
+    and all get the same score.
+    """
     train_cutoff = cutoff - timedelta(days=horizon_days)
     subs = src.subscriptions.dropDuplicates(["id"])
     train = features(src, train_cutoff).join(labels(subs, train_cutoff, horizon_days), "mpaid", "left").na.fill(
         0.0, ["label"]
     )
+    if train.isEmpty():
+        return features(src, cutoff).select("mpaid", F.lit(0.5).alias("churn_score"))
     model = Pipeline(
         stages=[
             VectorAssembler(inputCols=FEATURES, outputCol="features"),

@@ -182,22 +182,31 @@ def kpi_warehouse_load(
     status = []
     for kind, (profile, build, schema) in kinds.items():
         name, history = tables[kind]
-        table = CATALOG + name
-        if not spark.catalog.tableExists(name):
-            write_kpi_table(history, table, schema)
-        base, reasons = None, {}
-        for m in months:
-            try:
-                if base is None:
-                    # Independent of the month, so the sources are joined once for all.
-                    reports.report_base(src, profile).write.mode("overwrite").parquet(f"{staging}/{kind}/base")
-                    base = spark.read.parquet(f"{staging}/{kind}/base")
-                report = build(base, month_period(m, profile.tz), profile)
-                replace_month(spark, table, stage(spark, report, f"{staging}/{kind}/{m.isoformat()}", schema), m, schema)
-            except Exception as error:  # a month's failure must not stop the others
-                log.exception("the %s report failed for %s", kind, m.isoformat())
-                reasons[m] = str(error) or type(error).__name__
-        held = read_kpi_table(spark, table, schema).where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
-        rows = dict(held.groupBy("month").count().collect())
+        rows, reasons = {}, {}
+        try:
+            table = CATALOG + name
+            if not spark.catalog.tableExists(name):
+                write_kpi_table(history, table, schema)
+            base = None
+            for m in months:
+                try:
+                    if base is None:
+                        # Independent of the month, so the sources are joined once for all.
+                        reports.report_base(src, profile).write.mode("overwrite").parquet(f"{staging}/{kind}/base")
+                        base = spark.read.parquet(f"{staging}/{kind}/base")
+                    report = build(base, month_period(m, profile.tz), profile)
+                    replace_month(spark, table, stage(spark, report, f"{staging}/{kind}/{m.isoformat()}", schema), m, schema)
+                except Exception as error:  # a month's failure must not stop the others
+                    log.exception("the %s report failed for %s", kind, m.isoformat())
+                    reasons[m] = _reason(error)
+            held = read_kpi_table(spark, table, schema).where(F.col("month").between(F.lit(months[0]), F.lit(months[-1])))
+            rows = dict(held.groupBy("month").count().collect())
+        except Exception as error:  # nor must a table that cannot be created or read stop the other report
+            log.exception("the table of the %s report cannot be used", kind)
+            reasons = dict.fromkeys(months, _reason(error)) | reasons
         status += [(kind, m, rows.get(m, 0), m not in reasons, reasons.get(m)) for m in months]
     return spark.createDataFrame(status, "report string, month date, rows bigint, succeeded boolean, reason string")
+
+
+def _reason(error: Exception) -> str:
+    return str(error) or type(error).__name__

@@ -129,3 +129,16 @@ def test_warehouse_load_logs_a_failed_month_and_keeps_its_rows(spark, sf0001, mo
     finally:
         for name in names.values():
             spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def test_warehouse_load_goes_on_when_a_table_cannot_be_created(spark, sf0001):
+    src, first = load_sources(spark, sf0001), date(2024, 1, 1)
+    name = f"long_{uuid.uuid4().hex}"
+    wide, long = read_wide_history(spark, table_path(sf0001, "wide_history")), read_prefix_history(spark, table_path(sf0001, "prefix_history"))
+    tables = {"wide": ("no_such_database.wide", wide), "long": (name, long)}
+    try:
+        rows = {r.report: r for r in pipeline.kpi_warehouse_load(spark, src, first, first, tables, tempfile.mkdtemp(prefix="load-")).collect()}
+        assert not rows["wide"].succeeded and "no_such_database" in rows["wide"].reason and rows["wide"].rows == 0
+        assert rows["long"].succeeded and rows["long"].rows == spark.table(name).where(F.col("month") == first).count() > 0
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
