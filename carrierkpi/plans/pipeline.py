@@ -11,6 +11,7 @@ the same file and table as one clean run.
 from __future__ import annotations
 
 import logging
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
@@ -108,14 +109,14 @@ def monthly_refresh_all(
     )
 
 
-BaseBuilder = Callable[[DataFrame, Period, Profile], DataFrame]
+RangeBuilder = Callable[[DataFrame, list[Period], Profile], DataFrame]
 
 
 def _backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile,
-    build: BaseBuilder, schema: StructType,
+    build: RangeBuilder, schema: StructType,
 ) -> DataFrame:
-    """Replace every month of [first, last] in turn, skipping months a stopped run finished.
+    """Compute all months of [first, last] together and replace them in turn, skipping months a stopped run finished.
 
     Progress is a small Parquet log next to the staging folder, one row per
     finished month of a numbered run: a month is logged only after its
@@ -124,9 +125,9 @@ def _backfill(
     marker row without a month, so the next backfill of the same range is a
     new run that recomputes every month.
 
-    The report's base rows (carrier, live rows, plan: independent of the
-    month) are stored once per run, and every month is computed from them,
-    so the sources are scanned and joined once rather than once per month.
+    The report's base rows are read once for each ``MONTHS_AT_ONCE`` months.
+    Every run stages its reports in a folder of its own, so runs that overlap
+    do not replace each other's input.
     """
     months = months_between(first, last)
     log_path = f"{target.staging_path}/_progress/{months[0].isoformat()}_{months[-1].isoformat()}"
@@ -137,15 +138,14 @@ def _backfill(
     run = sum(1 for r in log if r["month"] is None)
     done = {r["month"] for r in log if r["run"] == run and r["month"] is not None}
     todo = [m for m in months if m not in done]
-    if todo:
-        base_path = f"{target.staging_path}/_base"
-        reports.report_base(src, profile).write.mode("overwrite").parquet(base_path)
-        base = spark.read.parquet(base_path)
-    for m in todo:
-        p = month_period(m, profile.tz)
-        staged = stage(spark, build(base, p, profile), f"{target.staging_path}/{m.isoformat()}", schema)
-        replace_month(spark, target.table_path, staged, m, schema)
-        spark.createDataFrame([(run, m)], "run int, month date").write.mode("append").parquet(log_path)
+    folder = f"{target.staging_path}/{uuid.uuid4().hex}"
+    for at in range(0, len(todo), reports.MONTHS_AT_ONCE):
+        part = todo[at : at + reports.MONTHS_AT_ONCE]
+        rows = build(reports.report_base(src, profile), [month_period(m, profile.tz) for m in part], profile)
+        staged = stage(spark, rows, f"{folder}/{part[0].isoformat()}", schema)
+        for m in part:
+            replace_month(spark, target.table_path, staged.where(F.col("month") == F.lit(m)), m, schema)
+            spark.createDataFrame([(run, m)], "run int, month date").write.mode("append").parquet(log_path)
     spark.createDataFrame([(run, None)], "run int, month date").write.mode("append").parquet(log_path)
     table = read_kpi_table(spark, target.table_path, schema)
     return table.where((F.col("month") >= F.lit(months[0])) & (F.col("month") <= F.lit(months[-1])))
@@ -155,14 +155,14 @@ def wide_report_backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile = WIDE_PROFILE
 ) -> DataFrame:
     """Recompute and replace the one-row report for every month of a range."""
-    return _backfill(spark, src, first, last, target, profile, reports.wide_report_from_base, schemas.WIDE_REPORT)
+    return _backfill(spark, src, first, last, target, profile, reports.wide_reports_from_base, schemas.WIDE_REPORT)
 
 
 def long_report_backfill(
     spark: SparkSession, src: Sources, first: date, last: date, target: Target, profile: Profile = LONG_PROFILE
 ) -> DataFrame:
     """Recompute and replace the per-prefix report for every month of a range."""
-    return _backfill(spark, src, first, last, target, profile, reports.long_report_from_base, schemas.LONG_REPORT)
+    return _backfill(spark, src, first, last, target, profile, reports.long_reports_from_base, schemas.LONG_REPORT)
 
 
 def kpi_warehouse_load(
@@ -179,6 +179,7 @@ def kpi_warehouse_load(
         "long": (LONG_PROFILE, reports.long_report_from_base, schemas.LONG_REPORT),
     }
     months = months_between(first, last)
+    staging = f"{staging}/{uuid.uuid4().hex}"  # runs that overlap keep apart
     status = []
     for kind, (profile, build, schema) in kinds.items():
         name, history = tables[kind]

@@ -104,6 +104,63 @@ def long_report_from_base(rows: DataFrame, period: Period, profile: Profile = LO
     return out.select("month", "prefix", "subscribers", "metric")
 
 
+#: Months that one job counts together; longer ranges take several jobs.
+MONTHS_AT_ONCE = 24
+
+
+def counts_by_month(
+    rows: DataFrame, by: Sequence[Column], metrics: Sequence[Metric], profile: Profile, periods: Sequence[Period]
+) -> DataFrame:
+    """The columns of ``long_counts`` for several months at once, with ``month``.
+
+    Every row gets one number per metric, whose bits are the months in which it
+    passes the metric's rule. Joining the bits of each counted key, which
+    happens before the shuffle as well, leaves one row per key however many
+    months it counts in; the months are told apart only after that.
+    """
+    masks = []
+    for m in metrics:
+        mask = F.lit(0).cast("bigint")
+        for i, period in enumerate(periods):
+            mask = mask.bitwiseOR(F.when(m.rule(profile, period), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
+        masks.append(mask)
+    kinds = sorted({m.key for m in metrics})
+    groups = [f"_g{i}" for i in range(len(by))]
+    copies = F.explode(F.array(*[
+        F.struct(
+            F.lit(kind).alias("_kind"), F.col(kind).cast("string").alias("_key"),
+            *[F.col(f"_m{i}") if m.key == kind else F.lit(0).cast("bigint").alias(f"_m{i}") for i, m in enumerate(metrics)],
+        )
+        for kind in kinds
+    ]))
+    marked = rows.select(*kinds, *[c.alias(g) for c, g in zip(by, groups)], *[m.alias(f"_m{i}") for i, m in enumerate(masks)])
+    keys = marked.select(*groups, copies.alias("_copy")).select(*groups, "_copy.*")
+    keys = keys.groupBy(*groups, "_kind", "_key").agg(*[F.bit_or(f"_m{i}").alias(f"_m{i}") for i in range(len(metrics))])
+    months = F.array(*[F.struct(p.month().alias("month"), F.lit(1 << i).cast("bigint").alias("_bit")) for i, p in enumerate(periods)])
+    aggs = []
+    for i in range(len(metrics)):
+        passed = F.col(f"_m{i}").bitwiseAND(F.col("_bit")) > 0
+        aggs += [F.count_if(passed & F.col("_key").isNotNull()).alias(f"_c{i}"), F.bool_or(passed).alias(f"_p{i}")]
+    return keys.select("*", F.inline(months)).groupBy(*groups, "month").agg(*aggs)
+
+
+def wide_reports_from_base(rows: DataFrame, periods: Sequence[Period], profile: Profile = WIDE_PROFILE) -> DataFrame:
+    """The one-row reports of several months (at most ``MONTHS_AT_ONCE``) from rows of ``report_base``."""
+    counts = counts_by_month(rows, [], WIDE_METRICS, profile, periods)
+    every = rows.sparkSession.createDataFrame([(p.start,) for p in periods], "month date")
+    return every.join(counts, "month", "left").select(
+        "month", *[F.coalesce(f"_c{i}", F.lit(0)).alias(m.name) for i, m in enumerate(WIDE_METRICS)]
+    )
+
+
+def long_reports_from_base(rows: DataFrame, periods: Sequence[Period], profile: Profile = LONG_PROFILE) -> DataFrame:
+    """The per-prefix reports of several months (at most ``MONTHS_AT_ONCE``) from rows of ``report_base``."""
+    counts = counts_by_month(rows, [phone_prefix("msisdn", profile.prefix_len)], LONG_METRICS, profile, periods)
+    counts = counts.withColumnsRenamed({"_g0": "prefix", "month": "of"})
+    out = stacked(counts, ["prefix", "of"], LONG_METRICS, MonthColumn("of"))
+    return out.select("month", "prefix", "subscribers", "metric")
+
+
 def all_partner_long_report(src: Sources, period: Period, profile: Profile = LONG_PROFILE) -> DataFrame:
     """The per-prefix report for every carrier code at once.
 

@@ -48,7 +48,7 @@ def test_long_refresh_twice_equals_once_and_keeps_other_months(spark, sf001):
     assert len([f for f in os.listdir(folder) if f.startswith("part-")]) == 1
 
 
-def test_backfill_resumes_after_a_stop(spark, sf001):
+def test_backfill_resumes_after_a_stop(spark, sf001, monkeypatch):
     src = load_sources(spark, sf001)
     first, last = date(2024, 1, 1), date(2024, 4, 1)
     clean = _target(spark, sf001, "wide")
@@ -56,32 +56,45 @@ def test_backfill_resumes_after_a_stop(spark, sf001):
     want_table = _sorted(read_kpi_table(spark, clean.table_path, schemas.WIDE_REPORT))
 
     target = _target(spark, sf001, "wide")
-    real = reports.wide_report_from_base
-    built = []
+    replaced, built, stop = [], [], True
+    real_replace, real_build = pipeline.replace_month, reports.wide_reports_from_base
 
-    def failing(s, p, profile):
-        built.append(p.start)
-        if p.start == date(2024, 3, 1):
+    def replacing(spark, path, rows, month, schema):
+        if stop and month == date(2024, 3, 1):
             raise RuntimeError("stopped")
-        return real(s, p, profile)
+        replaced.append(month)
+        real_replace(spark, path, rows, month, schema)
 
-    with pytest.raises(RuntimeError):
-        pipeline._backfill(spark, src, first, last, target, pipeline.WIDE_PROFILE, failing, schemas.WIDE_REPORT)
-    built.clear()
-
-    def counting(s, p, profile):
-        built.append(p.start)
-        return real(s, p, profile)
+    def building(rows, periods, profile):
+        built.append([p.start.month for p in periods])
+        return real_build(rows, periods, profile)
 
-    got = _sorted(
-        pipeline._backfill(spark, src, first, last, target, pipeline.WIDE_PROFILE, counting, schemas.WIDE_REPORT)
-    )
-    assert built == [date(2024, 3, 1), date(2024, 4, 1)]
+    monkeypatch.setattr(pipeline, "replace_month", replacing)
+    monkeypatch.setattr(reports, "wide_reports_from_base", building)
+    with pytest.raises(RuntimeError):
+        pipeline.wide_report_backfill(spark, src, first, last, target)
+    assert [m.month for m in replaced] == [1, 2]
+    stop = False
+    got = _sorted(pipeline.wide_report_backfill(spark, src, first, last, target))
+    assert [m.month for m in replaced] == [1, 2, 3, 4] and built == [[1, 2, 3, 4], [3, 4]]
     assert got == want
     assert _sorted(read_kpi_table(spark, target.table_path, schemas.WIDE_REPORT)) == want_table
-    built.clear()
-    pipeline._backfill(spark, src, first, last, target, pipeline.WIDE_PROFILE, counting, schemas.WIDE_REPORT)
-    assert built == [date(2024, 1, 1), date(2024, 2, 1), date(2024, 3, 1), date(2024, 4, 1)]
+    pipeline.wide_report_backfill(spark, src, first, last, target)
+    assert built[2:] == [[1, 2, 3, 4]]
+
+
+@pytest.mark.parametrize("at_once", [24, 2])
+def test_months_counted_together_equal_single_reports(spark, odd, monkeypatch, at_once):
+    monkeypatch.setattr(reports, "MONTHS_AT_ONCE", at_once)
+    src = load_sources(spark, odd)
+    first, last = date(2023, 11, 1), date(2024, 4, 1)
+    periods = [month_period(m) for m in pipeline.months_between(first, last)]
+    for kind, single, run in (("wide", reports.wide_report, pipeline.wide_report_backfill), ("long", reports.long_report, pipeline.long_report_backfill)):
+        want = sorted((tuple(r) for p in periods for r in single(src, p).collect()), key=repr)
+        assert _sorted(run(spark, src, first, last, _target(spark, odd, kind))) == want
+    nothing = reports.report_base(src, pipeline.WIDE_PROFILE).limit(0)
+    assert _sorted(reports.wide_reports_from_base(nothing, periods)) == [(p.start, *[0] * 8) for p in periods]
+    assert reports.long_reports_from_base(nothing, periods).count() == 0
 
 
 def test_refresh_all_isolates_a_failure(spark, sf001):
