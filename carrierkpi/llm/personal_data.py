@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .spans import covered
 from .tables import read_table
 
 #: Kinds in the order in which spans are listed.
@@ -216,9 +217,12 @@ def all_spans(text: str | None, accepted: frozenset[int]) -> tuple[list[Span], l
     fixed = fixed_spans(text)
     spans = list(fixed)
     if accepted:
+        taken = covered(text, [(s, e) for _, s, e in fixed])
         for span, code in candidates(text):
-            if code in accepted and all(span[2] <= s or e <= span[1] for _, s, e in spans):
+            _, start, end = span
+            if code in accepted and 1 not in taken[start:end]:
                 spans.append(span)
+                taken[start:end] = b"\1" * (end - start)
     return fixed, sorted(spans)
 
 

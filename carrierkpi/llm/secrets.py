@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from .spans import covered
 from .tables import read_table
 
 #: Kinds in the order in which spans with one start are listed; the last is added by guess cost.
@@ -36,7 +37,7 @@ _VALUE = re.compile(
     r"""(?:(?P<main>password|passwd|secret(?:[_ -]?access)?(?:[_ -]?key)?|token|api[_ -]?key)"""
     r"""|(?<![^\W_])(?:pwd|pass|passphrase|passcode|pin|credentials?|auth|authorization|bearer|private[_ -]?key"""
     r"""|access[_ -]?key|client[_ -]?key|login|passwort|kennwort|contraseña|mot de passe))"""
-    r"""["']?\x20{0,4}(?:[:=]|(?P<is>\bis\b))\x20{0,4}(?P<quote>["']?)(?:(?:bearer|basic)\x20{1,4})?"""
+    r"""["']?\x20*(?:[:=]|(?P<is>\bis\b))\x20*(?P<quote>["']?)(?:(?:bearer|basic)\x20+)?"""
     r"""(?![\w-]{1,40}[:=]\s)(?P<value>[^\s"'<>]{6,})""", re.I)
 #: What follows "the secret is" in ordinary sentences.
 _PLAIN_WORD = re.compile(r"[^\W\d_][a-zß-ÿ-]*")
@@ -127,13 +128,14 @@ def all_spans(text: str | None, least_bits: float = SECRET_BITS) -> tuple[list[S
     fixed = fixed_spans(text)
     added = []
     if _SIGN.search(text):
+        taken = covered(text, [(s, e) for s, _, e in fixed])
         for m in _VALUE.finditer(text):
             start, end = m.span("value")
             if not m["quote"] or text[end : end + 1] != m["quote"]:
                 end = start + len(m["value"].rstrip(".,;:!?)]}|*#$%&"))
             if m["main"] and m["is"] and _PLAIN_WORD.fullmatch(text, start, end):
                 continue
-            if all(end <= s or e <= start for s, _, e in fixed) and guess_bits(text[start:end], least_bits) >= least_bits:
+            if 1 not in taken[start:end] and guess_bits(text[start:end], least_bits) >= least_bits:
                 added.append((start, len(KINDS) - 1, end))
     return fixed, sorted(fixed + added)
 

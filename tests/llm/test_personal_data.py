@@ -49,6 +49,14 @@ def test_long_runs_are_searched_in_linear_time():
         list(pd_.candidates(char * 1_000_000 + " dot "))
 
 
+def test_many_spans_take_linear_time():
+    # Made-up addresses and numbers; comparing every two of them would take minutes.
+    text = "write to 10.20.30.40 or call 0171 555 01 23 today. " * 40_000
+    accepted = frozenset(code for _, code in pd_.candidates(text[:51]))
+    fixed, spans = pd_.all_spans(text, accepted)
+    assert len(fixed) == 40_000 and len(spans) == 40_000 * len(pd_.all_spans(text[:51], accepted)[1]) > 40_000
+
+
 def test_unreliable_labeler_is_found():
     rng = np.random.default_rng(2)
     truth = rng.random(5000) < 0.4

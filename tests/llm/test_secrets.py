@@ -46,6 +46,19 @@ def test_query_columns(spark):
     assert secrets.find_secrets(docs.limit(0)).count() == 0
 
 
+def test_many_spans_take_linear_time():
+    # Made-up values; comparing every two spans would take minutes.
+    text = "pwd: kV9#xTq2Lw! and 0123456789abcdef0123 " * 30_000
+    fixed, spans = secrets.all_spans(text)
+    assert len(fixed) == 30_000 and len(spans) == 60_000
+
+
+def test_any_number_of_spaces_before_a_value():
+    for spaces in (0, 1, 7, 500_000):
+        text = "password" + " " * spaces + ":" + " " * spaces + "kV9#xTq2Lw"  # a made-up value
+        assert [s for s in secrets.all_spans(text)[1] if s[2] == len(text)], spaces
+
+
 def test_long_texts():
     for part in ("a", "pwd: ", "token=", "=", "0"):
         secrets.all_spans(part * 200_000)
