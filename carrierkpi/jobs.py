@@ -21,8 +21,8 @@ from .functions.period import Period, month_period
 from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
 from .plans import (
-    activity, adhoc, audience, churn, closed_months, forecast, history, invoices, journeys, metrics, numbers, pipeline, quality,
-    reports, revenue, survival, usage,
+    activity, adhoc, audience, churn, closed_months, engagement, forecast, history, invoices, journeys, metrics, numbers, pipeline,
+    quality, reports, revenue, survival, usage,
 )
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import new_output_folder
@@ -580,3 +580,13 @@ def prefix_heavy_hitters(spark: SparkSession, root: str) -> DataFrame:
 def kpi_change_points(spark: SparkSession, root: str) -> DataFrame:
     """Months in which a stored per-prefix series moved to a new level."""
     return history.kpi_change_points(_prefix_history(spark, root))
+
+
+def signup_funnel(spark: SparkSession, root: str) -> DataFrame:
+    """How far new accounts get, per month of first cover and carrier code."""
+    return engagement.signup_funnel(load_sources(spark, root), _access_log(spark, root))
+
+
+def uncovered_app_use(spark: SparkSession, root: str) -> DataFrame:
+    """App use of users while none of their accounts had cover, per gap."""
+    return engagement.uncovered_app_use(load_sources(spark, root), _access_log(spark, root))

@@ -76,6 +76,8 @@ CASES = {
     "account_covered_months": activity_sql.ACCOUNT_COVERED_MONTHS,
     "rolling_active_users": usage_sql.ROLLING_ACTIVE_USERS,
     "app_sessions": usage_sql.APP_SESSIONS,
+    "signup_funnel": usage_sql.SIGNUP_FUNNEL,
+    "uncovered_app_use": usage_sql.UNCOVERED_APP_USE,
     "cover_survival": activity_sql.COVER_SURVIVAL,
     "mistyped_numbers": numbers_sql.MISTYPED_NUMBERS,
 }
