@@ -12,6 +12,8 @@ ranges come from ``carrierkpi.first_month`` and ``carrierkpi.last_month``.
 
 from __future__ import annotations
 
+import os
+import secrets
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,8 +23,8 @@ from .functions.period import Period, month_period
 from .operators import components, intervals
 from .operators.joins import subscriber_joined_view as subscriber_joined_view_of
 from .plans import (
-    activity, adhoc, audience, churn, closed_months, engagement, forecast, history, invoices, journeys, metrics, numbers, pipeline,
-    quality, reports, revenue, survival, usage,
+    activity, adhoc, anonymise, audience, churn, closed_months, engagement, forecast, history, invoices,
+    journeys, metrics, numbers, pipeline, quality, reports, revenue, survival, usage,
 )
 from .profile import LONG_PROFILE, WIDE_PROFILE
 from .session import new_output_folder
@@ -590,3 +592,14 @@ def signup_funnel(spark: SparkSession, root: str) -> DataFrame:
 def uncovered_app_use(spark: SparkSession, root: str) -> DataFrame:
     """App use of users while none of their accounts had cover, per gap."""
     return engagement.uncovered_app_use(load_sources(spark, root), _access_log(spark, root))
+
+
+def anonymised_snapshot(spark: SparkSession, root: str) -> DataFrame:
+    """Copies of the source tables without personal data, in a new folder of the output folder.
+
+    The secret is the environment variable ``CARRIERKPI_SECRET`` of the process
+    that starts the job; without one each run draws its own and forgets it.
+    """
+    secret = os.environ.get("CARRIERKPI_SECRET") or secrets.token_hex(32)
+    folder = new_output_folder(spark, "anonymised_snapshot")
+    return anonymise.anonymised_snapshot(spark, load_sources(spark, root), _access_log(spark, root), secret, folder)
