@@ -522,6 +522,11 @@ def revenue_movement(spark: SparkSession, root: str) -> DataFrame:
     return revenue.revenue_movement(load_sources(spark, root), _plan_prices(spark, root), *month_range(spark))
 
 
+def invoice_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """What late subscription rows change in the invoices of earlier months, at each closing of the range."""
+    return revenue.invoice_corrections(load_sources(spark, root), _plan_prices(spark, root), *month_range(spark))
+
+
 def monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     """Active, new, retained, returned and lapsed app users per month of the range and carrier code."""
     return usage.monthly_active_users(load_sources(spark, root).accounts, _access_log(spark, root), *month_range(spark))

@@ -12,13 +12,13 @@ from ..profile import LONG_PROFILE
 from ..sources.tables import Sources
 
 
-def billable_months(subs: DataFrame, until: date, excluded_plan: int = LONG_PROFILE.excluded_plan) -> DataFrame:
-    """``mpaid, month, provider_plan`` for every month up to ``until``'s in which an account is billable.
+def billed_rows(subs: DataFrame, until: date, excluded_plan: int = LONG_PROFILE.excluded_plan) -> DataFrame:
+    """``mpaid, month, provider_plan, latest, created`` of every row and month up to ``until``'s that it bills.
 
     A row bills the months that its cover overlaps and whose last day has come
     before any cancel request; a month's last day itself does not count as
-    cover begun. Of several rows the latest started decides the plan. Rows are
-    expanded only into the months they bill, and combined before the shuffle.
+    cover begun. Of an account's rows the one with the greatest ``latest``
+    decides the plan. Rows are expanded only into the months they bill.
     """
 
     def month_of(column: str) -> Column:
@@ -34,14 +34,18 @@ def billable_months(subs: DataFrame, until: date, excluded_plan: int = LONG_PROF
     spans = subs.where(
         (F.col("provider_plan") != excluded_plan) & F.col("start").isNotNull() & F.col("end").isNotNull()
     ).select(
-        "mpaid", "provider_plan", F.struct("start", "id").alias("latest"), begun.alias("lo"),
+        "mpaid", "provider_plan", F.struct("start", "id").alias("latest"), "created", begun.alias("lo"),
         # least() passes over the NULL of a row without a cancel request.
         F.least(month_of("end"), uncancelled, F.lit(until.replace(day=1))).alias("hi"),
     )
     months = F.explode(F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    return (
-        spans.where("lo <= hi").select("mpaid", months, "provider_plan", "latest")
-        .groupBy("mpaid", "month").agg(F.max_by("provider_plan", "latest").alias("provider_plan"))
+    return spans.where("lo <= hi").select("mpaid", months, "provider_plan", "latest", "created")
+
+
+def billable_months(subs: DataFrame, until: date, excluded_plan: int = LONG_PROFILE.excluded_plan) -> DataFrame:
+    """``mpaid, month, provider_plan`` for every month up to ``until``'s in which an account is billable."""
+    return billed_rows(subs, until, excluded_plan).groupBy("mpaid", "month").agg(
+        F.max_by("provider_plan", "latest").alias("provider_plan")
     )
 
 
@@ -58,16 +62,23 @@ def price_periods(prices: DataFrame) -> DataFrame:
     return days.select(*keys, "price", "valid_from", following.alias("valid_to"))
 
 
-def priced_months(src: Sources, prices: DataFrame, until: date) -> DataFrame:
-    """``mpaid, month, partner_code, price`` of all billable months; ``price`` is NULL where none is agreed."""
-    carriers = src.accounts.select(F.col("id").alias("mpaid"), partner_code().alias("partner_code"))
+def with_prices(months: DataFrame, accounts: DataFrame, prices: DataFrame) -> DataFrame:
+    """``months (mpaid, month, provider_plan)`` with ``partner_code`` and ``price``, NULL where none is agreed."""
+    carriers = accounts.select(F.col("id").alias("mpaid"), partner_code().alias("partner_code"))
     valid = (
         (F.col("partner_code") == F.col("price_partner")) & (F.col("provider_plan") == F.col("price_plan"))
         & (F.col("month") >= F.col("valid_from"))
         & (F.col("valid_to").isNull() | (F.col("month") < F.col("valid_to")))
     )
-    months = billable_months(src.subscriptions, until).join(carriers, "mpaid")
-    return months.join(price_periods(prices), valid, "left").select("mpaid", "month", "partner_code", "price")
+    return months.join(carriers, "mpaid").join(price_periods(prices), valid, "left").drop(
+        "price_partner", "price_plan", "valid_from", "valid_to"
+    )
+
+
+def priced_months(src: Sources, prices: DataFrame, until: date) -> DataFrame:
+    """``mpaid, month, partner_code, price`` of all billable months; ``price`` is NULL where none is agreed."""
+    months = with_prices(billable_months(src.subscriptions, until), src.accounts, prices)
+    return months.select("mpaid", "month", "partner_code", "price")
 
 
 def subscriber_lifetime_value(src: Sources, prices: DataFrame, as_of: date) -> DataFrame:
@@ -130,3 +141,30 @@ def revenue_movement(src: Sources, prices: DataFrame, first: date, last: date) -
         total("p", "v = 0").alias("lost"),
         total("v").alias("closing"),
     )
+
+
+def invoice_corrections(src: Sources, prices: DataFrame, first: date, last: date) -> DataFrame:
+    """What each closing of the range adds to or takes back from the dues of every month so far, per carrier.
+
+    A month closes with the rows written by its end. A row that bills an
+    earlier month enters that month's dues at the first closing that knows it,
+    and counts if it starts later than all rows known before. ``owed`` is the sum
+    of all amounts so far, so earlier closings are worked out as well. An
+    account's rows are reduced to one per month and closing before they are
+    put in order.
+    """
+    keys = ["mpaid", "month"]
+    known = F.greatest("month", F.trunc(F.to_date("created"), "month"))
+    rows = billed_rows(src.subscriptions, last).select(*keys, known.alias("closing"), F.struct("latest", "provider_plan").alias("row"))
+    rows = rows.where(F.col("closing") <= F.lit(last)).groupBy(*keys, "closing").agg(F.max("row").alias("row"))
+    order = Window.partitionBy(*keys).orderBy("closing")
+    plans = rows.select(*keys, "closing", F.max("row").over(order)["provider_plan"].alias("provider_plan"))
+    dues = with_prices(plans, src.accounts, prices).where(F.col("partner_code").isNotNull()).select(
+        *keys, "closing", "partner_code", F.coalesce("price", F.lit(0)).alias("due")
+    )
+    changes = dues.select("*", (F.col("due") - F.coalesce(F.lag("due").over(order), F.lit(0))).alias("change")).where("change <> 0")
+    sums = changes.groupBy(F.col("closing").alias("closing_month"), F.col("month").alias("billed_month"), "partner_code").agg(
+        F.count(F.lit(1)).alias("accounts"), F.sum("change").alias("amount")
+    )
+    so_far = Window.partitionBy("billed_month", "partner_code").orderBy("closing_month")
+    return sums.select("*", F.sum("amount").over(so_far).alias("owed")).where(F.col("closing_month") >= F.lit(first))
