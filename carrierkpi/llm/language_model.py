@@ -35,10 +35,7 @@ FREQUENT = CLASSES * CLASS_SIZE - 1  # one place is the end of a text
 ENDINGS = 64
 DICTIONARY = 1 << 18
 
-#: A corpus of up to so many tokens is learned in one task, in up to ``PASSES`` passes while they stay below that.
-LONE_TOKENS = 1_000_000
-PASSES = 3
-#: A larger corpus is read once, in rounds: the share of the texts in each, and the rate of learning.
+#: The corpus is read once, in rounds: the share of the texts in each, and the rate of learning.
 #: The first is short, so that the tasks of later ones start from a network that already has its direction.
 ROUNDS = ((0.1, 0.004), (0.2, 0.004), (0.3, 0.002), (0.4, 0.001))
 #: Tokens for which a round starts another task.
@@ -229,7 +226,7 @@ def _scored(batch: pa.RecordBatch, vocabulary: Vocabulary, network: GatedNetwork
 
 
 def _trained(
-    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: GatedNetwork, rate: float, passes: int
+    batches: Iterator[pa.RecordBatch], vocabulary: Vocabulary, network: GatedNetwork, rate: float
 ) -> Iterator[pa.RecordBatch]:
     """Parameters of ``network`` after training on all texts of a task, in slices, with the number of tokens."""
     network = deepcopy(network)
@@ -249,10 +246,7 @@ def _trained(
                 texts = texts[cut:]
                 waiting = sum(map(len, texts))
     if tokens:
-        if passes:
-            network.train(texts * passes, rate=rate)
-        else:
-            network.train(texts, _TRAIN_LANES, rate=rate, falls=False, moments=moments, least_steps=_STEPS)
+        network.train(texts, _TRAIN_LANES, rate=rate, falls=False, moments=moments, least_steps=_STEPS)
         parts = np.array_split(np.concatenate([p.ravel() for p in network.parameters]), _SLICES)
         columns = [pa.array(range(_SLICES), pa.int32()), pa.array([tokens] * _SLICES), pa.array([p.tobytes() for p in parts])]
         yield pa.record_batch(columns, names=["slice", "tokens", "weights"])
@@ -277,22 +271,20 @@ def _train(docs: DataFrame, vocabulary: Vocabulary, network: GatedNetwork, token
     In each round every task trains a copy on its own texts; the next round starts from the mean of the copies.
     """
     sc = docs.sparkSession.sparkContext
-    alone = tokens <= LONE_TOKENS
-    passes = max(1, min(PASSES, LONE_TOKENS // max(1, tokens))) if alone else 0
     words = sc.broadcast(vocabulary)
     scale = 1 << 30
     draw = F.pmod(F.xxhash64(F.lit("network"), "doc_id"), F.lit(scale))
     shape = "slice int, tokens long, weights binary"
     begin, seen = 0.0, 0
-    for share, rate in ((1.0, 0.004),) if alone else ROUNDS:
+    for share, rate in ROUNDS:
         after = begin + share
         part = docs.where((draw >= round(begin * scale)) & (draw < round(after * scale))).select("text")
         start = sc.broadcast(network)
 
         def run(batches: Iterator[pa.RecordBatch], start=start, rate=rate) -> Iterator[pa.RecordBatch]:
-            return _trained(batches, words.value, start.value, rate, passes)
+            return _trained(batches, words.value, start.value, rate)
 
-        copies = part.coalesce(1 if alone else max(1, int(tokens * share) // TASK_TOKENS)).mapInArrow(run, shape)
+        copies = part.coalesce(max(1, int(tokens * share) // TASK_TOKENS)).mapInArrow(run, shape)
         means = copies.repartition("slice").mapInArrow(_averaged, shape).toArrow().sort_by("slice")
         if means.num_rows:
             flat = np.frombuffer(b"".join(means.column("weights").to_pylist()), np.float32)
@@ -328,7 +320,7 @@ def learn(docs: DataFrame) -> LanguageModel:
         *(top.column(c).to_numpy() for c in ("word", "ending", "n")), [(r.ending, r.words, r.tokens) for r in endings]
     )
 
-    network = GatedNetwork.start(vocabulary.id_counts(texts), CLASSES, CLASS_SIZE)
+    network = GatedNetwork.start(vocabulary.id_counts(texts), CLASS_SIZE)
     trained = _train(docs, vocabulary, network, tokens + texts)
     return LanguageModel(vocabulary, network, counts, tokens + texts, words + (texts > 0), texts, trained)
 

@@ -18,10 +18,6 @@ _WINDOW = 64
 LANES = 512
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
-    return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-
-
 @dataclass
 class Moments:
     """Running means of the gradients and of their squares (Adam)."""
@@ -55,33 +51,33 @@ class Moments:
 
 @dataclass
 class GatedNetwork:
-    """Ids below ``inner * size`` are ``size`` to a class; each further id is a class of its own.
+    """Ids are put into classes of ``size`` in their order; places after the last id are never predicted.
 
-    ``into`` has a row for each id and one more for the start of a text.
+    ``into`` has a row for each id and one more for the start of a text. The
+    last rows of ``classes`` and of each of ``members`` are biases.
     """
 
-    inner: int
-    size: int
     into: np.ndarray  # (ids + 1, 3 * hidden): update, reset, candidate
     across: np.ndarray  # (hidden, 3 * hidden)
-    classes: np.ndarray  # (hidden + 1, classes); the last row is the bias
-    members: np.ndarray  # (inner, hidden + 1, size)
+    classes: np.ndarray  # (hidden + 1, classes)
+    members: np.ndarray  # (classes, hidden + 1, size)
 
     @classmethod
-    def start(cls, counts: np.ndarray, inner: int, size: int, hidden: int = 32) -> GatedNetwork:
+    def start(cls, counts: np.ndarray, size: int, hidden: int = 32) -> GatedNetwork:
         """A network that predicts every id by its share of ``counts``."""
         rng = np.random.default_rng(4)
 
         def small(*shape: int) -> np.ndarray:
             return rng.normal(0, 0.1, shape).astype(np.float32)
 
-        own = counts[: inner * size].reshape(inner, size) + 0.5
-        by_class = np.concatenate([own.sum(axis=1), counts[inner * size :] + 0.5])
-        classes, members = small(hidden + 1, len(by_class)) * 0.1, small(inner, hidden + 1, size) * 0.1
+        own = np.zeros((-(-len(counts) // size), size))
+        own.flat[: len(counts)] = counts + 0.5
+        by_class = own.sum(axis=1)
+        classes, members = small(hidden + 1, len(own)) * 0.1, small(len(own), hidden + 1, size) * 0.1
         classes[-1] = np.log(by_class / by_class.sum())
-        members[:, -1] = np.log(own / own.sum(axis=1, keepdims=True))
+        members[:, -1] = np.where(own > 0, np.log(np.maximum(own, 0.5) / by_class[:, None]), -1e9)
         across = np.concatenate([np.linalg.qr(rng.normal(size=(hidden, hidden)))[0] for _ in range(3)], axis=1)
-        return cls(inner, size, small(len(counts) + 1, 3 * hidden), (across * 0.7).astype(np.float32), classes, members)
+        return cls(small(len(counts) + 1, 3 * hidden), (across * 0.7).astype(np.float32), classes, members)
 
     @property
     def parameters(self) -> list[np.ndarray]:
@@ -96,14 +92,16 @@ class GatedNetwork:
         n = self.hidden
         x = self.into[ids]
         h = state @ self.across
-        gates = _sigmoid(x[:, : 2 * n] + h[:, : 2 * n])
+        gates, candidate = x[:, : 2 * n] + h[:, : 2 * n], h[:, 2 * n :]
+        gates *= 0.5  # the logistic function by way of tanh
+        np.tanh(gates, out=gates)
+        gates *= 0.5
+        gates += 0.5
         update, reset = gates[:, :n], gates[:, n:]
-        candidate = 2 * _sigmoid(2 * (x[:, 2 * n :] + reset * h[:, 2 * n :])) - 1  # tanh
-        return state + update * (candidate - state), update, reset, candidate, h[:, 2 * n :]
-
-    def class_of(self, ids: np.ndarray) -> np.ndarray:
-        own = self.inner * self.size
-        return np.where(ids < own, ids // self.size, ids - own + self.inner)
+        new = reset * candidate
+        new += x[:, 2 * n :]
+        np.tanh(new, out=new)
+        return state + update * (new - state), update, reset, new, candidate
 
     def outputs(self, states: np.ndarray, wanted: np.ndarray, slopes: bool = False):
         """Natural log-probability of each wanted id after each state.
@@ -111,74 +109,82 @@ class GatedNetwork:
         With ``slopes``, also the gradients of the mean negative log-probability
         for the states, ``classes`` and ``members``.
         """
-        group = self.class_of(wanted)
-        rows = np.arange(len(wanted))
-        scores = states @ self.classes[:-1] + self.classes[-1]
-        scores -= scores.max(axis=1, keepdims=True)
-        picked = scores[rows, group]
-        np.exp(scores, out=scores)
-        total = scores.sum(axis=1)
-        logs = picked - np.log(total)
-        if slopes:
-            scores /= total[:, None]
-            scores[rows, group] -= 1
-            scores /= len(wanted)
-            back = scores @ self.classes[:-1].T
-            to_classes = np.concatenate([states.T @ scores, scores.sum(axis=0, keepdims=True)])
-            to_members = np.zeros_like(self.members)
-        order = np.argsort(group, kind="stable")
-        cuts = np.searchsorted(group[order], np.arange(self.inner + 1))
-        for c in np.flatnonzero(np.diff(cuts)):
-            at = order[cuts[c] : cuts[c + 1]]
-            inside = states[at]
-            scores = inside @ self.members[c, :-1] + self.members[c, -1]
+        size, n = self.members.shape[-1], len(wanted)
+        group = (wanted // size).astype(np.int16)
+        order = np.argsort(group, kind="stable")  # so that a class's rows are neighbours
+        group, place, rows = group[order], wanted[order] % size, np.arange(n)
+        cuts = np.searchsorted(group, np.arange(len(self.members) + 1))
+        used = [(c, slice(cuts[c], cuts[c + 1])) for c in np.flatnonzero(np.diff(cuts))]
+        inside = np.ones((n, self.hidden + 1), dtype=states.dtype)
+        inside[:, :-1] = states[order]
+
+        def chances(scores: np.ndarray, picked: np.ndarray) -> np.ndarray:
+            """Log-probabilities of the picked columns; ``scores`` become the slopes for them."""
             scores -= scores.max(axis=1, keepdims=True)
-            place = wanted[at] - c * self.size
-            picked = scores[np.arange(len(at)), place]
+            logs = scores[rows, picked]
             np.exp(scores, out=scores)
             total = scores.sum(axis=1)
-            logs[at] += picked - np.log(total)
             if slopes:
-                scores /= total[:, None]
-                scores[np.arange(len(at)), place] -= 1
-                scores /= len(wanted)
-                back[at] += scores @ self.members[c, :-1].T
-                to_members[c, :-1] = inside.T @ scores
-                to_members[c, -1] = scores.sum(axis=0)
-        return (logs, back, to_classes, to_members) if slopes else logs
+                scores *= (1 / (total * n))[:, None]
+                scores[rows, picked] -= 1 / n
+            return logs - np.log(total)
+
+        by_class = inside @ self.classes
+        by_member = np.empty((n, size), dtype=states.dtype)
+        for c, part in used:
+            np.matmul(inside[part], self.members[c], out=by_member[part])
+        logs = np.empty(n, dtype=states.dtype)
+        logs[order] = chances(by_class, group) + chances(by_member, place)
+        if not slopes:
+            return logs
+        to_members = np.zeros_like(self.members)
+        ahead = by_class @ self.classes[:-1].T
+        for c, part in used:
+            ahead[part] += by_member[part] @ self.members[c, :-1].T
+            np.matmul(inside[part].T, by_member[part], out=to_members[c])
+        back = np.empty_like(ahead)
+        back[order] = ahead
+        return logs, back, inside.T @ by_class, to_members
 
     def gradients(self, state: np.ndarray, read: np.ndarray, wanted: np.ndarray, fresh: np.ndarray):
         """Loss, end state and gradients over one window of ``(time, lane)`` ids.
 
         ``fresh`` marks positions where a new text begins and the state is empty.
         """
-        n, steps = self.hidden, []
-        for t in range(len(read)):
-            state = state * ~fresh[t][:, None]
-            new, *kept = self.step(state, read[t])
-            steps.append((state, *kept))
-            state = new
-        states = np.stack([*(s[0] for s in steps[1:]), state])
-        if fresh[1:].any():  # the stored states were emptied for the next text
-            for t in np.flatnonzero(fresh[1:].any(axis=1)):
-                before, update, _, candidate, _ = steps[t]
-                states[t] = before + update * (candidate - before)
+        n, steps = self.hidden, len(read)
+        before, states, update, reset, candidate, h = np.empty((6, *read.shape, n), dtype=state.dtype)
+        begins = fresh.any(axis=1)
+        for t in range(steps):
+            before[t] = state * ~fresh[t][:, None] if begins[t] else state
+            state, update[t], reset[t], candidate[t], h[t] = self.step(before[t], read[t])
+            states[t] = state
         logs, back, to_classes, to_members = self.outputs(states.reshape(-1, n), wanted.ravel(), slopes=True)
         back = back.reshape(states.shape)
-        to_into, to_across = np.zeros_like(self.into), np.zeros_like(self.across)
+        # Slopes of a step's parts for each unit of the new state's slope, for all steps at once.
+        stays = 1 - update
+        of_update = (candidate - before) * update * stays
+        of_candidate = update * (1 - candidate * candidate)
+        of_reset = h * reset * (1 - reset)
+        inputs = np.empty((*read.shape, 3 * n), dtype=state.dtype)
+        inner = np.empty_like(inputs)
         carried = np.zeros_like(state)
-        inputs = np.empty((*read.shape, 3 * n), dtype=np.float32)
-        for t in reversed(range(len(read))):
-            before, update, reset, candidate, h = steps[t]
+        backwards = np.ascontiguousarray(self.across.T)
+        for t in reversed(range(steps)):
             d = back[t] + carried
-            d_candidate = d * update * (1 - candidate**2)
-            d_update = d * (candidate - before) * update * (1 - update)
-            d_reset = d_candidate * h * reset * (1 - reset)
-            inputs[t] = np.concatenate([d_update, d_reset, d_candidate], axis=1)
-            d_h = np.concatenate([d_update, d_reset, d_candidate * reset], axis=1)
-            to_across += before.T @ d_h
-            carried = (d * (1 - update) + d_h @ self.across.T) * ~fresh[t][:, None]
-        order = np.argsort(read, axis=None, kind="stable")
+            d_candidate = d * of_candidate[t]
+            np.multiply(d, of_update[t], out=inner[t, :, :n])
+            np.multiply(d_candidate, of_reset[t], out=inner[t, :, n : 2 * n])
+            np.multiply(d_candidate, reset[t], out=inner[t, :, 2 * n :])
+            inputs[t, :, 2 * n :] = d_candidate
+            d *= stays[t]
+            carried = inner[t] @ backwards
+            carried += d
+            if begins[t]:
+                carried *= ~fresh[t][:, None]
+        inputs[..., : 2 * n] = inner[..., : 2 * n]
+        to_across = before.reshape(-1, n).T @ inner.reshape(-1, 3 * n)
+        to_into = np.zeros_like(self.into)
+        order = np.argsort(read.astype(np.int32), axis=None, kind="stable")
         seen, first = np.unique(read.ravel()[order], return_index=True)
         to_into[seen] = np.add.reduceat(inputs.reshape(-1, 3 * n)[order], first, axis=0)
         return -float(logs.mean()), state, [to_into, to_across, to_classes, to_members]

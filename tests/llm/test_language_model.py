@@ -72,10 +72,9 @@ def test_empty_table(spark):
     assert model.score(docs.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("lone", [1_000_000, 1000])
-def test_network_learns_from_all_texts(spark, monkeypatch, lone):
-    monkeypatch.setattr(lm, "LONE_TOKENS", lone)
-    monkeypatch.setattr(lm, "TASK_TOKENS", 5000)
+@pytest.mark.parametrize("task", [250_000, 5000])
+def test_network_learns_from_all_texts(spark, monkeypatch, task):
+    monkeypatch.setattr(lm, "TASK_TOKENS", task)
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(_texts(2500))], "doc_id bigint, text string").repartition(3)
     model = lm.learn(docs.where("doc_id % 5 > 0"))
     assert model.trained == model.tokens > 50_000

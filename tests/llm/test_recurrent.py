@@ -10,7 +10,7 @@ from carrierkpi.llm.recurrent import GatedNetwork
 
 
 def _network(hidden=5) -> GatedNetwork:
-    net = GatedNetwork.start(np.arange(1, 9.0), inner=2, size=3, hidden=hidden)
+    net = GatedNetwork.start(np.arange(1, 9.0), size=3, hidden=hidden)
     for name in ("into", "across", "classes", "members"):
         setattr(net, name, getattr(net, name).astype(np.float64))
     return net
@@ -60,6 +60,6 @@ def test_whole_texts_in_lanes_equal_one_at_a_time(monkeypatch, window):
 
 def test_learns_an_order():
     texts = [np.array([1, 2, 3, 4, 5, 6, 0] * 3) for _ in range(400)]
-    net = GatedNetwork.start(np.ones(8), inner=2, size=3, hidden=16)
+    net = GatedNetwork.start(np.ones(8), size=3, hidden=16)
     losses = net.train(texts, lanes=8, rate=0.02)
     assert losses[0] > 1.8 and losses[-1] < 0.2
