@@ -10,8 +10,9 @@ The loss of calling a text toxic lies between 0 and 1. An unbounded one would le
 few surely toxic texts outweigh all clean ones wherever ``prior`` is a little high.
 
 The model is linear in which words and word beginnings a text contains (an
-insult may carry any ending), hashed to a fixed number of buckets. Buckets that are not clearly more frequent in toxic texts get no
-weight, so a long text gathers no score from its many ordinary words.
+insult may carry any ending), hashed to a fixed number of buckets. Buckets that are not clearly more frequent
+in toxic texts get no weight, so a long text gathers no score from its many
+ordinary words, and of the unlabelled texts only the other buckets are fetched.
 """
 
 from __future__ import annotations
@@ -24,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .tables import fold, read_table
 from .words import PUNCTUATION, SPACE, words_of
 
@@ -35,8 +37,9 @@ FOLDS = 5
 STEMS = (6, 4)
 
 #: Most documents that the model is fitted on; scoring covers all.
-MOST_TOXIC = 3_000
-MOST_UNLABELLED = 10_000
+MOST_TOXIC = 5_000
+MOST_UNLABELLED = 20_000
+
 
 def word_buckets(texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray]]:
     """``(first row, next row, row, bucket)`` of the words and word beginnings of groups of texts.
@@ -101,25 +104,20 @@ def _without_near_copies(rows: list[np.ndarray], sketch: int = 16) -> list[np.nd
     return kept
 
 
-def fit(toxic: list[np.ndarray], unlabelled: list[np.ndarray], prior: float, steps: int = 400) -> ToxicityModel:
-    """Minimise the non-negative risk over word buckets of toxic and unlabelled texts.
-
-    Near copies among the toxic texts count once. Without any toxic text every
-    score is 0.
-    """
-    toxic = _without_near_copies(toxic)
-    weights = np.zeros(BUCKETS, dtype=np.float32)
-    if not toxic or not unlabelled:
-        return ToxicityModel(weights, -50.0)
+def telling_buckets(toxic: list[np.ndarray], unlabelled: np.ndarray, n_u: int) -> np.ndarray:
+    """Buckets clearly more frequent in ``toxic`` texts than in ``n_u`` others, which hold them ``unlabelled`` times."""
+    n_p, p, u = len(toxic), np.bincount(np.concatenate(toxic), minlength=BUCKETS), unlabelled
+    share = (p + u + 1) / (n_p + n_u + 2)
+    lift = (p / n_p - u / n_u) / np.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))
+    return np.flatnonzero((lift >= 4) & (p >= 3) & (p * n_u >= 3 * u * n_p))
 
-    def frequency(rows: list[np.ndarray]) -> np.ndarray:
-        return np.bincount(np.concatenate(rows), minlength=BUCKETS)
 
+def fit(
+    toxic: list[np.ndarray], unlabelled: list[np.ndarray], chosen: np.ndarray, prior: float, steps: int = 400
+) -> ToxicityModel:
+    """Minimise the non-negative risk over the ``chosen`` buckets of toxic and unlabelled texts, some of each."""
+    weights = np.zeros(BUCKETS, dtype=np.float32)
     n_p, n_u = len(toxic), len(unlabelled)
-    p, u = frequency(toxic), frequency(unlabelled)
-    share = (p + u + 1) / (n_p + n_u + 2)
-    lift = (p / n_p - u / n_u) / np.sqrt(share * (1 - share) * (1 / n_p + 1 / n_u))
-    chosen = np.flatnonzero((lift >= 4) & (p >= 3) & (p * n_u >= 3 * u * n_p))
     place = np.full(BUCKETS, -1)
     place[chosen] = np.arange(len(chosen))
 
@@ -182,11 +180,24 @@ def learn(
                  + 2 * drawn("any", most_unlabelled, n_docs).cast("int")).alias("sample"), "text")
         .where("sample > 0")
     )
-    rows = sample.mapInArrow(_distinct_buckets, "sample int, buckets array<int>").toArrow()
-    found = [x.values.to_numpy() for x in rows.column("buckets")]
-    kind = rows.column("sample").to_numpy()
-    toxic, unlabelled = ([r for r, k in zip(found, kind) if k & bit] for bit in (1, 2))
-    return fit(toxic, unlabelled, min(0.5, n_toxic / max(1, n)))
+    checkpoint_root(docs.sparkSession)
+    found = sample.mapInArrow(_distinct_buckets, "sample int, buckets array<int>").checkpoint()
+
+    def fetched(rows: DataFrame) -> list[np.ndarray]:
+        return [x.values.to_numpy() for x in rows.select("buckets").toArrow().column(0)]
+
+    toxic = _without_near_copies(fetched(found.where("sample IN (1, 3)")))
+    others = found.where("sample >= 2")
+    n_others = others.count()
+    if not toxic or not n_others:  # every score is 0
+        return ToxicityModel(np.zeros(BUCKETS, dtype=np.float32), -50.0)
+    counts = others.select(F.explode("buckets").alias("bucket")).groupBy("bucket").count().toArrow()
+    frequency = np.zeros(BUCKETS, dtype=np.int64)
+    frequency[counts.column("bucket").to_numpy()] = counts.column("count").to_numpy()
+    chosen = telling_buckets(toxic, frequency, n_others)
+    wanted = F.split(F.lit(",".join(map(str, chosen))), ",").cast("array<int>") if len(chosen) else F.array().cast("array<int>")
+    unlabelled = fetched(others.select(F.array_intersect("buckets", wanted).alias("buckets")))
+    return fit(toxic, unlabelled, chosen, min(0.5, n_toxic / max(1, n)))
 
 
 def without_toxic(docs: DataFrame, labels: DataFrame, threshold: float = 0.5) -> DataFrame:

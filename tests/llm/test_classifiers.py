@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from carrierkpi.llm import quality, toxicity
@@ -47,3 +49,29 @@ def test_clean_texts_stay_where_the_prior_is_too_high(spark):
     docs = spark.createDataFrame(_rows(900, lambda i, w: " ".join(w + ["GROBIAN!"] * (i % 9 == 0))), DOCS)
     labels = docs.where("doc_id % 9 < 5").selectExpr("doc_id", "CAST(doc_id % 9 = 0 AS int) AS toxic")
     assert toxicity.without_toxic(docs, labels).where("doc_id % 9 > 0").count() == 800
+
+
+def test_fit_reaches_the_least_risk():
+    """With one bucket, the risk can be minimised by trying all weights and biases on a grid."""
+    rng = np.random.default_rng(3)
+    toxic = [np.array([7] if x else [], dtype=np.int64) for x in rng.random(200) < 0.8]
+    others = [np.array([7] if x else [], dtype=np.int64) for x in rng.random(900) < 0.2]
+    prior = 0.2
+
+    def risk(weight, bias):
+        def chance(rows):
+            return 1 / (1 + np.exp(-(np.array([len(r) for r in rows]) * weight + bias)))
+
+        clean = chance(others).mean() - prior * chance(toxic).mean()
+        return -prior * np.log(chance(toxic)).mean() + max(0.0, clean) + 0.5e-4 * weight**2
+
+    model = toxicity.fit(toxic, others, np.array([7]), prior, steps=2000)
+    least = min(risk(w, b) for w in np.arange(0, 12, 0.25) for b in np.arange(-10, 4, 0.25))
+    assert risk(float(model.weights[7]), model.bias) == pytest.approx(least, abs=0.01)
+
+
+def test_telling_buckets():
+    toxic = [np.array([1, 2, 5])] * 30 + [np.array([2])] * 10
+    counts = np.zeros(toxicity.BUCKETS, dtype=np.int64)
+    counts[[1, 2, 3]] = 5, 90, 50
+    assert toxicity.telling_buckets(toxic, counts, 100).tolist() == [1, 5]
