@@ -51,8 +51,9 @@ INDEX_BYTES = 4_000_000
 
 #: Diagonals by which neighbouring bands are apart, at least.
 _BAND = 16
-#: Regions that are aligned at once.
+#: Regions that are aligned at once, and pairs of equal q-grams that are counted at once.
 _ALIGN = 4096
+_PAIRS = 1_000_000
 _FILTER_BITS = 22
 
 
@@ -120,7 +121,10 @@ class BenchmarkIndex:
                     else:
                         edits = max(0, min(int(share * size), size // Q - 1))
                         grams = size + 1 - Q * (edits + 1)
-                    windows += [(item, at + s + b, size, edits, grams) for b in begins]
+                    text = data[s:e].tobytes()
+                    # Windows of a repetitive item are alike; the first of them finds all that the others would.
+                    distinct = {text[b : b + size]: b for b in reversed(begins)}
+                    windows += [(item, at + s + b, size, edits, grams) for b in sorted(distinct.values())]
             parts.append(data)
             at += len(data)
         data = np.concatenate([*parts, np.zeros(0, np.uint8)])
@@ -136,12 +140,26 @@ class BenchmarkIndex:
         return cls(data, np.array(ids, dtype=object), item, start, size, edits, grams,
                    max(_BAND, int(edits.max(initial=0))), codes[order], order, low[order], high[order], known)
 
-    def _regions(self, data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """(row, window, band) of the bands that share enough q-grams with a window."""
+    def _regions(self, data: np.ndarray, offsets: np.ndarray) -> Iterator[np.ndarray]:
+        """(row, window, band) of the bands that share enough q-grams with a window; some come twice."""
         codes = _grams(data)
         at = np.flatnonzero(self.known[codes >> np.uint64(64 - _FILTER_BITS)])
         low, high = (np.searchsorted(self.code, codes[at], side=s) for s in ("left", "right"))
         at, low, count = at[low < high], low[low < high], (high - low)[low < high]
+        # All pairs of a window and a band lie within so many bytes of the text.
+        reach = int(self.window_size.max() + self.window_edits.max()) + self.band
+        pairs = np.cumsum(count)
+        begin = 0
+        while begin < len(at):
+            after = max(begin + 1, int(np.searchsorted(pairs, pairs[begin] - count[begin] + _PAIRS, side="right")))
+            end = int(np.searchsorted(at, at[after - 1] + reach, side="right"))
+            yield self._crowded(data, offsets, at[begin:end], low[begin:end], count[begin:end])
+            begin = after if end < len(at) else end
+
+    def _crowded(
+        self, data: np.ndarray, offsets: np.ndarray, at: np.ndarray, low: np.ndarray, count: np.ndarray
+    ) -> np.ndarray:
+        """Regions among the q-grams at ``at``, each of which has ``count`` entries in the index from ``low`` on."""
         spread = np.repeat(np.arange(len(at)), count)
         entry = low[spread] + np.arange(len(spread)) - (np.cumsum(count) - count)[spread]
         at = at[spread]
@@ -156,15 +174,17 @@ class BenchmarkIndex:
         # Most shared grams stand alone: leave them out before looking at single windows.
         bound = self.window_grams
         item = self.window_item[self.first_window[entry]]
-        groups = (row * len(self.ids) + item) * ((len(data) + len(self.data)) // self.band + 1) + band
-        _, group, sizes = np.unique(groups, return_inverse=True, return_counts=True)
+        bands = (len(data) + len(self.data)) // self.band + 1
+        _, group, sizes = np.unique((row * len(self.ids) + item) * bands + band, return_inverse=True, return_counts=True)
         often = np.flatnonzero(sizes[group] >= bound.min())
         row, entry, band = row[often], entry[often], band[often]
         windows = self.after_window[entry] - self.first_window[entry]
         spread = np.repeat(np.arange(len(entry)), windows)
         window = self.first_window[entry][spread] + np.arange(len(spread)) - (np.cumsum(windows) - windows)[spread]
-        found, shared = np.unique(np.stack([row[spread], window, band[spread]], axis=1), axis=0, return_counts=True)
-        return found[shared >= bound[found[:, 1]]]
+        found, shared = np.unique((row[spread] * len(bound) + window) * bands + band[spread], return_counts=True)
+        found, band = np.divmod(found, bands)
+        row, window = np.divmod(found, len(bound))
+        return np.stack([row, window, band], axis=1)[shared >= bound[window]]
 
     def _matches(self, data: np.ndarray, offsets: np.ndarray, regions: np.ndarray) -> np.ndarray:
         """Which regions hold their window within its edits, by alignment inside the band."""
@@ -194,11 +214,21 @@ class BenchmarkIndex:
         found: list[set[str]] = [set() for _ in range(len(texts))]
         if len(self.code):
             for first, _, data, offsets in _plain(texts):
-                regions = self._regions(data, offsets)
-                for at in range(0, len(regions), _ALIGN):
-                    part = regions[at : at + _ALIGN]
-                    for row, window, _ in part[self._matches(data, offsets, part)]:
-                        found[first + row].add(self.ids[self.window_item[window]])
+                known = np.empty(0, dtype=np.int64)  # pairs of row and item that need no further look
+                for regions in self._regions(data, offsets):
+                    tries = 4  # regions of a pair to look at: most pairs are settled by the first ones
+                    while len(regions):
+                        pairs = regions[:, 0] * len(self.ids) + self.window_item[regions[:, 1]]
+                        unsettled = ~np.isin(pairs, known)
+                        regions, pairs = regions[unsettled], pairs[unsettled]
+                        _, begins, sizes = np.unique(pairs, return_index=True, return_counts=True)
+                        part = np.flatnonzero(np.arange(len(pairs)) - np.repeat(begins, sizes) < tries)[:_ALIGN]
+                        if len(part):
+                            hits = np.unique(pairs[part][self._matches(data, offsets, regions[part])])
+                            for row, item in zip(*divmod(hits, len(self.ids))):
+                                found[first + row].add(self.ids[item])
+                            known, regions = np.append(known, hits), np.delete(regions, part, axis=0)
+                        tries *= 4
         return [sorted(x) for x in found]
 
 

@@ -105,3 +105,34 @@ def test_copies_with_replaced_words(spark):
     benchmark = spark.createDataFrame([(7, item)], "item_id int, text string")
     kept = dc.without_benchmark(spark.createDataFrame(rows, "doc_id int, text string"), benchmark)
     assert sorted(r.doc_id for r in kept.collect()) == list(range(6, 26))
+
+
+def test_repetitive_texts_take_bounded_work(monkeypatch):
+    words = ["again and ", "na ", "abcdefg"]
+    items = {w: (w * 200)[:360] for w in words} | {"plain": _words(random.Random(8), 40)}
+    texts = [w * 20_000 for w in words] + ["na no " * 20_000, "na " * 9, items["plain"] + " na" * 20_000]
+    want = [["again and "], ["na "], ["abcdefg"], [], [], ["na ", "plain"]]
+    crowded, sizes = dc.BenchmarkIndex._crowded, []
+
+    def counted(self, data, offsets, at, low, count):
+        sizes.append(int(count.sum()))
+        return crowded(self, data, offsets, at, low, count)
+
+    monkeypatch.setattr(dc.BenchmarkIndex, "_crowded", counted)
+    monkeypatch.setattr(dc, "_PAIRS", 20_000)
+    index = dc.BenchmarkIndex.of(list(items), list(items.values()))
+    assert index.items_in(pa.array(texts)) == want
+    assert len(sizes) > 10 and max(sizes) < 40_000
+
+
+def test_passages_across_the_borders_of_counted_parts(monkeypatch):
+    rng = random.Random(9)
+    items = {str(i): _words(rng, 30) for i in range(5)}
+    texts = [" ".join(_words(rng, 5) + " " + items[str(rng.randrange(5))][20:90] for _ in range(3)) for _ in range(30)]
+    for edited in (False, True):
+        index = dc.BenchmarkIndex.of(list(items), list(items.values()), edited=edited)
+        whole = index.items_in(pa.array(texts))
+        with monkeypatch.context() as m:
+            m.setattr(dc, "_PAIRS", 7)
+            assert index.items_in(pa.array(texts)) == whole
+        assert edited or all(whole)
