@@ -2,29 +2,29 @@
 
 Whether a number lapsed at an end of cover depends only on rows written before
 the alert is due. Rows arrive in any order, so a late one can withdraw an alert
-or raise an earlier one. The stream keeps, for each number, every end of cover
+or raise an earlier one. The sink keeps, for each number, every end of cover
 with the earliest time a row with that end was written; that is all it takes to
-judge each end anew. Every batch emits only what changed: alerts raised and
-withdrawn.
+judge each end anew. Every batch adds its ends and then writes only what
+changed: alerts raised and withdrawn.
 
-``foreachBatch`` writes each batch's changes under its batch id, replacing that
-folder when the batch is replayed after a failure, and the checkpoint holds
-offsets and state; so a restart neither loses nor repeats an alert. A second,
-small stream keeps the latest time a row was written: alerts due after it wait.
+A row that was written at some time changes nothing about cover that ended more
+than the days of grace before it. So a batch reads back only the ends after
+that, and its work follows the cover still running, not the whole history.
 
-A number's rows of a batch come to one task in chunks and are reduced to its
-distinct ends, so a number with very many rows needs little memory.
+``foreachBatch`` writes each batch's ends and changes under its batch id,
+replacing them when the batch is replayed after a failure, and judges only by
+batches up to its own; the checkpoint holds the offsets. So a restart neither
+loses nor repeats an alert. Alerts due after the latest time a row was written
+wait.
+
+Ends are compared within each number's days and then over the days, so a number
+with very many rows is spread over tasks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.columns import ntz_from_micros, ntz_micros
 from .subscriptions import subscription_stream
@@ -32,49 +32,68 @@ from .subscriptions import subscription_stream
 DAY = 86_400_000_000
 
 #: Stands for cover without an end, which is later than any other.
-OPEN = np.iinfo(np.int64).max
+OPEN = (1 << 63) - 1
+
 
+def _due(grace: int) -> Column:
+    """When an alert about ``ended`` is due; all times are in microseconds."""
+    return F.when(F.col("ended") == OPEN, OPEN).otherwise(F.col("ended") + grace)
 
-def lapsed(ends: np.ndarray, written: np.ndarray, grace: int) -> np.ndarray:
-    """Which of one number's ``ends`` of cover (rising) were not renewed when their alert was due.
 
-    ``written`` has the earliest time a row with that end was written; all in microseconds.
+def ends_of_cover(rows: DataFrame, accounts: DataFrame, grace_days: int) -> DataFrame:
+    """``msisdn, ended, written``: each number's ends of cover and when a row first told of them.
+
+    Rows written when their own alert was due say nothing about any end and are left out.
     """
-    later = np.append(np.minimum.accumulate(written[::-1])[::-1][1:], OPEN)
-    due = np.where(ends == OPEN, 0, np.minimum(ends, OPEN - grace) + grace)
-    return (ends != OPEN) & (written < due) & (later >= due)
+    numbers = accounts.where(F.col("msisdn").isNotNull()).select("id", "msisdn")
+    in_time = rows.where(F.col("end").isNull() | (F.col("created") < F.col("end") + F.expr(f"INTERVAL '{grace_days}' DAY")))
+    times = in_time.select("mpaid", F.coalesce(ntz_micros("end"), F.lit(OPEN)).alias("ended"), ntz_micros("created").alias("written"))
+    known = numbers.join(times, F.col("mpaid") == F.col("id"))
+    return known.groupBy("msisdn", "ended").agg(F.min("written").alias("written"))
 
 
-def alert_changes(stream: DataFrame, accounts: DataFrame, grace_days: int = 3) -> DataFrame:
-    """``msisdn, ended, change``: alerts raised (1) or withdrawn (-1) by the rows of each batch; ``ended`` in microseconds."""
-    grace = grace_days * DAY
+def alert_changes(ends: DataFrame, batch_id: int, grace: int) -> DataFrame:
+    """``msisdn, ended, change``: alerts that the rows of a batch raised (1) or withdrew (-1).
 
-    def update(key: tuple, chunks: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        ends, written = (np.array(s, dtype=np.int64) for s in (state.get if state.exists else ([], [])))
-        before = ends[lapsed(ends, written, grace)]
-        for chunk in chunks:
-            both = pd.Series(np.append(written, chunk["written"]), np.append(ends, chunk["ended"])).groupby(level=0).min()
-            ends, written = both.index.to_numpy(dtype=np.int64), both.to_numpy(dtype=np.int64)
-        state.update((ends.tolist(), written.tolist()))
-        after = ends[lapsed(ends, written, grace)]
-        raised, withdrawn = np.setdiff1d(after, before), np.setdiff1d(before, after)
-        yield pd.DataFrame({
-            "msisdn": key[0], "ended": np.append(raised, withdrawn), "change": [1] * len(raised) + [-1] * len(withdrawn),
-        })
-
-    numbers = accounts.where(F.col("msisdn").isNotNull()).select(F.col("id").alias("account"), "msisdn")
-    rows = stream.join(numbers, F.col("mpaid") == F.col("account")).select(
-        "msisdn", F.coalesce(ntz_micros("end"), F.lit(int(OPEN))).alias("ended"), ntz_micros("created").alias("written")
+    ``ends (msisdn, ended, written, batch)`` has those of the batch and of all before it.
+    """
+    day = F.floor(F.col("ended") / DAY).alias("day")
+    each = ends.select("msisdn", day, "ended", "written", "batch").repartition("msisdn", "day")
+    each = each.groupBy("msisdn", "day", "ended").agg(
+        F.min("written").alias("now"), F.min(F.when(F.col("batch") < batch_id, F.col("written"))).alias("before")
     )
-    return rows.groupBy("msisdn").applyInPandasWithState(
-        update, "msisdn string, ended bigint, change int", "ends array<bigint>, written array<bigint>", "update",
-        GroupStateTimeout.NoTimeout,
+    later = Window.partitionBy("msisdn").orderBy(F.desc("day")).rowsBetween(Window.unboundedPreceding, -1)
+    days = each.groupBy("msisdn", "day").agg(F.min("now").alias("now"), F.min("before").alias("before")).select(
+        "msisdn", "day", F.min("now").over(later).alias("now_on_later_days"), F.min("before").over(later).alias("before_on_later_days")
     )
+    same_day = Window.partitionBy("msisdn", "day").orderBy(F.desc("ended")).rowsBetween(Window.unboundedPreceding, -1)
 
+    def lapsed(when: str) -> Column:
+        renewed = F.least(F.col(f"{when}_that_day"), F.col(f"{when}_on_later_days"))  # passes over NULL
+        stands = (F.col("ended") != OPEN) & (F.col(when) < _due(grace)) & (F.coalesce(renewed, F.lit(OPEN)) >= _due(grace))
+        return F.coalesce(stands, F.lit(False)).cast("int")
+
+    judged = each.withColumns({f"{when}_that_day": F.min(when).over(same_day) for when in ("now", "before")}).join(days, ["msisdn", "day"])
+    return judged.select("msisdn", "ended", (lapsed("now") - lapsed("before")).alias("change")).where("change <> 0")
+
+
+def _write_changes(spark: SparkSession, accounts: DataFrame, sink: str, grace_days: int):
+    """``foreachBatch`` writer: the batch's latest time, its ends of cover and the alerts that they change."""
+
+    grace = grace_days * DAY
 
-def _write(folder: str):
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{folder}/batch={batch_id}")
+        batch.agg(F.max("created").alias("latest")).select(ntz_micros("latest").alias("latest")).write.mode("overwrite").parquet(
+            f"{sink}/clock/batch={batch_id}"
+        )
+        # Sorted, so that later batches read only the part of each file that still matters.
+        own = f"{sink}/ends/batch={batch_id}"
+        ends_of_cover(batch, accounts, grace_days).sortWithinPartitions("ended").write.mode("overwrite").parquet(own)
+        columns = "msisdn string, ended bigint, written bigint"
+        first = spark.read.schema(columns).parquet(own).agg(F.min("written")).first()[0]
+        ends = spark.read.schema(f"{columns}, batch bigint").parquet(f"{sink}/ends").where(F.col("batch") <= batch_id)
+        ends = ends.where(F.col("ended") > first - grace) if first is not None else ends.limit(0)
+        alert_changes(ends, batch_id, grace).write.mode("overwrite").parquet(f"{sink}/changes/batch={batch_id}")
 
     return write
 
@@ -96,14 +115,7 @@ def run_lapse_alerts(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring the alerts up to date with everything landed; return them."""
-    changes = alert_changes(subscription_stream(spark, landing, max_files_per_trigger), accounts, grace_days)
-    written = subscription_stream(spark, landing, max_files_per_trigger).select(ntz_micros("created").alias("written"))
-    clock = written.agg(F.max("written").alias("latest"))
-    queries = [
-        rows.writeStream.outputMode("update").foreachBatch(_write(f"{sink}/{name}"))
-        .option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
-        for name, rows in (("changes", changes), ("clock", clock))
-    ]
-    for query in queries:
-        query.awaitTermination()
+    stream = subscription_stream(spark, landing, max_files_per_trigger)
+    writer = stream.writeStream.foreachBatch(_write_changes(spark, accounts, sink, grace_days))
+    writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start().awaitTermination()
     return alerts_from_sink(spark, sink, grace_days)

@@ -10,6 +10,7 @@ import pytest
 
 from carrierkpi.sources import schemas
 from carrierkpi.sources.tables import load_sources
+from carrierkpi.streaming import lapses
 from carrierkpi.streaming.lapses import run_lapse_alerts
 from carrierkpi.streaming.lapses_sql import LAPSE_ALERTS
 
@@ -50,3 +51,12 @@ def test_a_late_renewal_withdraws_an_alert(spark):
     assert land((3, 1, day(20), day(13))) == {first}  # written when the alert was due: too late
     assert land((4, 2, day(15), day(12)), (5, 3, None, day(30))) == {("591", day(20), day(23))}  # the other account renewed in time
     assert land((6, 1, None, day(22))) == set()  # cover without an end
+
+
+def test_changes_of_a_batch_need_no_python_per_number(spark):
+    day = lapses.DAY
+    ends = [("1", 10 * day, day, 0), ("1", 20 * day, 14 * day, 0), ("1", 15 * day, 12 * day, 1), ("1", 10 * day, day, 1),
+            ("2", 10 * day, day, 1), ("3", 10 * day, day, 0), ("3", lapses.OPEN, 5 * day, 1)]
+    got = lapses.alert_changes(spark.createDataFrame(ends, "msisdn string, ended bigint, written bigint, batch bigint"), 1, 3 * day)
+    assert {tuple(r) for r in got.collect()} == {("1", 10 * day, -1), ("2", 10 * day, 1), ("3", 10 * day, -1)}
+    assert "Python" not in got._jdf.queryExecution().toString() and "Pandas" not in got._jdf.queryExecution().toString()
