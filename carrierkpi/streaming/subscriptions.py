@@ -5,24 +5,20 @@ late rows (written long after their start) and repeated rows included. The
 accounts and users tables are static.
 
 Every result here counts distinct keys per group (distinct numbers per prefix
-and metric, distinct row ids or accounts per day and carrier). Each
-micro-batch joins its rows to the static tables and turns them into the
-result's (group, key) tuples; ``dropDuplicates`` on the tuple, with no
-watermark, keeps only tuples never seen before, so a row is never dropped for
+and metric, distinct row ids and accounts per day and carrier). Each
+micro-batch joins its rows to the static tables, turns them into the result's
+(group, key) tuples and stores them under its batch id. Tuples that no earlier
+batch has stored are new, so their count per group is an exact increment of
+the answer, stored under the batch id as well. A row is never dropped for
 arriving late and a repeat never counts twice.
 
-Every tuple that passes the de-duplication is new, so a micro-batch's tuple
-count per group is an exact increment of the answer. ``foreachBatch`` writes
-each batch's increments (and, for the report, its tuples) under the batch id,
-replacing that folder if the batch is replayed after a failure. The
-checkpoint holds the source offsets and the de-duplication state, so a
-restart after a stop neither loses nor double-counts a row, and reading the
-result sums a few rows per batch. Distinct accounts per day do not add up
-across batches by row id, so a second stream keyed by (day, carrier, account)
-maintains them.
-
-State grows with the number of distinct tuples, which is the size of the
-answer itself; for very large key sets use the RocksDB state store provider.
+``foreachBatch`` replaces a batch's folders if it is replayed after a failure,
+and compares it only with batches before it; the checkpoint holds the source
+offsets. So a restart after a stop neither loses nor double-counts a row, and
+reading the result sums a few rows per batch.
+
+What was seen lies in files, not in the memory of executors, and is compared in
+one shuffle. Daily counts read back only months in which the batch has rows.
 """
 
 from __future__ import annotations
@@ -58,7 +54,7 @@ def metric_tuples(
     stream: DataFrame, accounts: DataFrame, users: DataFrame, period: Period,
     metrics: list[Metric] = LONG_METRICS, profile: Profile = LONG_PROFILE,
 ) -> DataFrame:
-    """Distinct ``(prefix, metric, key)`` tuples of the rows that pass each metric's rule.
+    """``(prefix, metric, key)`` tuples, not yet distinct, of the rows that pass each metric's rule.
 
     ``key`` is the counted column as text (NULL kept), so a group whose rows
     all lack a key is still present, with a count of 0.
@@ -74,15 +70,17 @@ def metric_tuples(
     exploded = rows.select(
         phone_prefix("msisdn", profile.prefix_len).alias("prefix"), F.explode(F.filter(tagged, lambda x: x.isNotNull())).alias("t")
     ).select("prefix", F.col("t.metric").alias("metric"), F.col("t.key").alias("key"))
-    return exploded.dropDuplicates(["prefix", "metric", "key"])
+    return exploded
 
 
-def _write_batch(sink: str):
-    """``foreachBatch`` writer: the batch's new tuples and their counts per (prefix, metric)."""
+def _write_batch(spark: SparkSession, sink: str):
+    """``foreachBatch`` writer: the batch's distinct tuples, and the number of new ones per (prefix, metric)."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{sink}/tuples/batch={batch_id}")
-        counts = batch.groupBy("prefix", "metric").agg(F.count("key").alias("subscribers"))
+        batch.distinct().write.mode("overwrite").parquet(f"{sink}/tuples/batch={batch_id}")
+        seen = _sink(spark, f"{sink}/tuples", "prefix string, metric string, key string, batch bigint")
+        first = seen.where(F.col("batch") <= batch_id).groupBy("prefix", "metric", "key").agg(F.min("batch").alias("batch"))
+        counts = first.where(F.col("batch") == batch_id).groupBy("prefix", "metric").agg(F.count("key").alias("subscribers"))
         counts.write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}")
 
     return write
@@ -92,7 +90,7 @@ def start_counting(
     tuples: DataFrame, sink: str, checkpoint: str, available_now: bool = True, processing_time: str | None = None
 ) -> StreamingQuery:
     """Maintain tuples and per-(prefix, metric) counts under ``sink``, one folder per batch."""
-    writer = tuples.writeStream.foreachBatch(_write_batch(sink)).option("checkpointLocation", checkpoint)
+    writer = tuples.writeStream.foreachBatch(_write_batch(tuples.sparkSession, sink)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -119,55 +117,53 @@ def prefix_counts_from_sink(spark: SparkSession, sink: str) -> DataFrame:
     return _counts(spark, sink).select("prefix", "subscribers")
 
 
-def daily_tuples(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
-    """Distinct ``(day, partner_code, id, mpaid)`` of rows with a value in ``day_column``.
+def daily_tuples(rows: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
+    """``(month, day, partner_code, mpaid, id)`` of subscription rows with a value in ``day_column``.
 
     Rows join their account (inner); accounts without a partner are left out.
-    Copies share their id, so each new tuple adds one row to its day.
     """
-    return _daily(stream, accounts, day_column).dropDuplicates(["day", "partner_code", "id", "mpaid"])
-
-
-def _daily(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
-    rows = _enriched(stream, accounts.where(F.col("partner").isNotNull()), None).where(
-        F.col(day_column).isNotNull()
-    )
-    return rows.select(
-        F.to_date(F.col(day_column)).alias("day"), partner_code().alias("partner_code"),
-        F.col("sub_id").alias("id"), "mpaid",
+    known = _enriched(rows.where(F.col(day_column).isNotNull()), accounts.where(F.col("partner").isNotNull()), None)
+    day = F.to_date(F.col(day_column))
+    return known.select(
+        F.trunc(day, "month").alias("month"), day.alias("day"), partner_code().alias("partner_code"), "mpaid",
+        F.col("sub_id").alias("id"),
     )
 
 
-def daily_account_tuples(stream: DataFrame, accounts: DataFrame, day_column: str) -> DataFrame:
-    """Distinct ``(day, partner_code, mpaid)``: each new one adds one account to its day."""
-    return _daily(stream, accounts, day_column).select("day", "partner_code", "mpaid").dropDuplicates(
-        ["day", "partner_code", "mpaid"]
+def new_per_day(seen: DataFrame, batch_id: int) -> DataFrame:
+    """``day, partner_code, rows, accounts``: row ids and accounts that a batch is the first to have on a day.
+
+    ``seen`` has the :func:`daily_tuples` of the batch and of those before it, with their ``batch``.
+    """
+    by_id = seen.repartition("day", "mpaid").groupBy("day", "partner_code", "mpaid", "id").agg(F.min("batch").alias("batch"))
+    by_account = by_id.groupBy("day", "partner_code", "mpaid").agg(
+        F.count_if(F.col("batch") == batch_id).alias("rows"), F.min("batch").alias("batch")
+    )
+    return by_account.where("rows > 0").groupBy("day", "partner_code").agg(
+        F.sum("rows").alias("rows"), F.count_if(F.col("batch") == batch_id).alias("accounts")
     )
 
 
-def _write_daily(sink: str, name: str):
-    """``foreachBatch`` writer: the batch's new tuples counted per day and carrier, by batch id."""
+def _write_daily(spark: SparkSession, sink: str):
+    """``foreachBatch`` writer: the batch's tuples, and what they add to each day and carrier."""
+    columns = "month date, day date, partner_code string, mpaid bigint, id bigint"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("day", "partner_code").agg(F.count(F.lit(1)).alias("n"))
-        counts.write.mode("overwrite").parquet(f"{sink}/{name}/batch={batch_id}")
+        own = f"{sink}/tuples/batch={batch_id}"
+        # Sorted, so that later batches read only the months they need.
+        batch.sortWithinPartitions("month").write.mode("overwrite").parquet(own)
+        months = [r.month for r in _sink(spark, own, columns).select("month").distinct().collect()]
+        seen = _sink(spark, f"{sink}/tuples", f"{columns}, batch bigint")
+        seen = seen.where((F.col("batch") <= batch_id) & F.col("month").isin(months))
+        new_per_day(seen.drop("month"), batch_id).write.mode("overwrite").parquet(f"{sink}/counts/batch={batch_id}")
 
     return write
 
 
 def daily_counts_from_sink(spark: SparkSession, sink: str, rows_name: str) -> DataFrame:
     """Distinct row ids and accounts per day and carrier code: the sums of the increments."""
-
-    def total(name: str) -> DataFrame:
-        t = _sink(spark, f"{sink}/{name}", "day date, partner_code string, n bigint, batch bigint")
-        return t.groupBy("day", "partner_code").agg(F.sum("n").alias(name))
-
-    out = total("rows").join(total("accounts"), ["day", "partner_code"], "full_outer")
-    return out.select(
-        "day", "partner_code",
-        F.coalesce(F.col("rows"), F.lit(0)).alias(rows_name),
-        F.coalesce(F.col("accounts"), F.lit(0)).alias("accounts"),
-    )
+    counts = _sink(spark, f"{sink}/counts", "day date, partner_code string, rows bigint, accounts bigint, batch bigint")
+    return counts.groupBy("day", "partner_code").agg(F.sum("rows").alias(rows_name), F.sum("accounts").alias("accounts"))
 
 
 def run_long_report(
@@ -196,13 +192,7 @@ def run_daily(
     sink: str, checkpoint: str, max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Bring a daily per-carrier count up to date (new starts or cancellation requests)."""
-    queries = []
-    for name, tuples in (("rows", daily_tuples), ("accounts", daily_account_tuples)):
-        stream = subscription_stream(spark, landing, max_files_per_trigger)
-        writer = tuples(stream, accounts, day_column).writeStream.foreachBatch(_write_daily(sink, name))
-        queries.append(
-            writer.option("checkpointLocation", f"{checkpoint}/{name}").trigger(availableNow=True).start()
-        )
-    for q in queries:
-        q.awaitTermination()
+    tuples = daily_tuples(subscription_stream(spark, landing, max_files_per_trigger), accounts, day_column)
+    writer = tuples.writeStream.foreachBatch(_write_daily(spark, sink)).option("checkpointLocation", checkpoint)
+    writer.trigger(availableNow=True).start().awaitTermination()
     return daily_counts_from_sink(spark, sink, rows_name)

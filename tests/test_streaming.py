@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import os
 import tempfile
+from datetime import datetime
 
 from pyspark.sql import functions as F
 
 from carrierkpi import jobs
+from carrierkpi.sources import schemas
 from carrierkpi.sources.tables import load_sources
 from carrierkpi.streaming import subscriptions as streams
 
@@ -71,3 +73,21 @@ def test_daily_counts_equal_batch(spark, odd):
         .agg(F.count_distinct(src.subscriptions["id"]).alias("requests"), F.count_distinct("mpaid").alias("accounts"))
     )
     assert _sorted(got) == _sorted(want.select("day", "partner_code", "requests", "accounts"))
+
+
+def test_late_and_repeated_rows_add_only_what_is_new_and_nothing_stays_in_memory(spark):
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing, sink, ckpt = (os.path.join(work, x) for x in ("landing", "sink", "ckpt"))
+    accounts = spark.createDataFrame([(1, None, "591", "Beta"), (2, None, "592", "beta"), (3, None, "593", None)], schemas.ACCOUNTS)
+
+    def land(*rows):
+        table = [(i, account, start, None, None, None, None, datetime(2024, 5, 1)) for i, account, start in rows]
+        _land(spark.createDataFrame(table, schemas.SUBSCRIPTIONS), landing)
+        got = streams.run_daily(spark, landing, accounts, "start", "new_rows", sink, ckpt)
+        return {(r.day.isoformat(), r.partner_code): (r.new_rows, r.accounts) for r in got.collect()}
+
+    march, april = datetime(2024, 3, 9, 23), datetime(2024, 4, 1)
+    assert land((1, 1, march), (1, 1, march), (2, 3, march)) == {("2024-03-09", "beta"): (1, 1)}
+    assert land((3, 1, april), (4, 2, None)) == {("2024-03-09", "beta"): (1, 1), ("2024-04-01", "beta"): (1, 1)}
+    assert land((1, 1, march), (5, 1, march), (6, 2, march)) == {("2024-03-09", "beta"): (3, 2), ("2024-04-01", "beta"): (1, 1)}
+    assert not any(folder.endswith("state") for folder, _, _ in os.walk(ckpt))
