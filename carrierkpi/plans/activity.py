@@ -339,26 +339,60 @@ def reactivations_by_month(src: Sources) -> DataFrame:
     )
 
 
-def covered_months(subs: DataFrame) -> DataFrame:
-    """Distinct ``(mpaid, month)`` pairs where a counted row covers the month.
+# Months that are held as the bits of one number.
+BITS = 60
 
-    A row with an end covers month M when ``start < first day of M+1`` and
-    ``end > first day of M``: from the month of start to the month of the
-    instant just before end. Each row expands only into its own months.
-    """
-    rows = subs.where(
+
+def _cover_spans(subs: DataFrame) -> DataFrame:
+    """``mpaid, m0, m1``: the months in which each counted row's cover begins and ends."""
+    return subs.where(
         F.col("end").isNotNull() & F.col("start").isNotNull() & F.col("mpaid").isNotNull()
     ).select(
         "mpaid",
         F.trunc("start", "month").alias("m0"),
         F.trunc(F.col("end") - F.expr("INTERVAL 1 MICROSECOND"), "month").alias("m1"),
     )
+
+
+def covered_months(subs: DataFrame) -> DataFrame:
+    """Distinct ``(mpaid, month)`` pairs where a counted row covers the month.
+
+    A row with an end covers month M when ``start < first day of M+1`` and
+    ``end > first day of M``: from the month of start to the month of the
+    instant just before end. Each row expands only into its own months.
+    """
+    rows = _cover_spans(subs)
     months = F.when(
         F.col("m0") <= F.col("m1"), F.sequence("m0", "m1", F.expr("INTERVAL 1 MONTH"))
     ).otherwise(F.array().cast("array<date>"))
     return rows.select("mpaid", F.explode(months).alias("month")).distinct()
 
 
+def _months_with_cover(subs: DataFrame) -> DataFrame:
+    """``mpaid, first_month, last_month, covered_months``: :func:`covered_months` counted per account.
+
+    The months of five years are the bits of one number, so an account needs
+    one or two small rows instead of a row for each month.
+    """
+    begin = F.lit("1970-01-01").cast("date")
+    spans = _cover_spans(subs).where("m0 <= m1").select(
+        "mpaid", "m0", "m1", *[F.months_between(m, begin).cast("bigint").alias(n) for m, n in (("m0", "lo"), ("m1", "hi"))]
+    )
+    part = F.sequence(F.floor(F.col("lo") / BITS), F.floor(F.col("hi") / BITS))
+    parts = spans.select("mpaid", "m0", "m1", "lo", "hi", F.explode(part).alias("part"))
+    low = F.greatest(F.col("lo") - F.col("part") * BITS, F.lit(0)).cast("int")
+    high = F.least(F.col("hi") - F.col("part") * BITS, F.lit(BITS - 1)).cast("int")
+    bits = parts.select("mpaid", "part", "m0", "m1", low.alias("low"), high.alias("high")).withColumn(
+        "bits", F.expr("shiftleft(shiftleft(1L, high - low + 1) - 1L, low)")
+    )
+    return bits.groupBy("mpaid", "part").agg(F.min("m0").alias("m0"), F.max("m1").alias("m1"), F.bit_or("bits").alias("bits")).groupBy(
+        "mpaid"
+    ).agg(
+        F.min("m0").alias("first_month"), F.max("m1").alias("last_month"),
+        F.sum(F.bit_count("bits").cast("bigint")).alias("covered_months"),
+    )
+
+
 def account_covered_months(src: Sources) -> DataFrame:
     """Per account: first and last covered month, months with cover and months without inside that span.
 
@@ -366,11 +400,7 @@ def account_covered_months(src: Sources) -> DataFrame:
     subscriber and how often its cover lapsed. Accounts join their carrier
     code (NULL when the account row is missing or has no partner).
     """
-    per_account = covered_months(src.subscriptions).groupBy("mpaid").agg(
-        F.min("month").alias("first_month"),
-        F.max("month").alias("last_month"),
-        F.count(F.lit(1)).alias("covered_months"),
-    )
+    per_account = _months_with_cover(src.subscriptions)
     accounts = src.accounts.select(F.col("id").alias("account_id"), partner_code().alias("partner_code"))
     joined = per_account.join(accounts, F.col("mpaid") == F.col("account_id"), "left")
     span = F.months_between(F.col("last_month"), F.col("first_month")).cast("bigint") + F.lit(1)

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import random
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
 from carrierkpi.operators.intervals import account_tenure, coverage_islands, island_openings
+from carrierkpi.plans import activity
 from carrierkpi.sources import schemas
+from carrierkpi.sources.tables import Sources
 
 T0 = datetime(2024, 1, 1)
 
@@ -93,3 +95,15 @@ def test_tenure_and_openings(spark):
     }
     firsts = {(m, min(s for (mm, s) in islands if mm == m)) for m, _ in islands}
     assert openings == set(islands) - firsts
+
+
+def test_covered_months_over_many_years(spark):
+    spans = [(1, datetime(1969, 11, 5), datetime(1970, 2, 1)), (1, datetime(2019, 12, 31), datetime(2030, 1, 1, 1)),
+             (1, datetime(2020, 5, 1), datetime(2020, 7, 1)), (2, datetime(2024, 3, 1), datetime(2024, 3, 1)),
+             (3, datetime(2024, 12, 31), datetime(2025, 1, 1))]
+    subs = spark.createDataFrame([(i, a, s, e, None, None, None, s) for i, (a, s, e) in enumerate(spans)], schemas.SUBSCRIPTIONS)
+    got = activity.account_covered_months(Sources(spark.createDataFrame([], schemas.ACCOUNTS), subs, spark.createDataFrame([], schemas.USERS)))
+    assert {tuple(r) for r in got.collect()} == {
+        (1, None, date(1969, 11, 1), date(2030, 1, 1), 3 + 122, 723 - 125), (3, None, date(2024, 12, 1), date(2024, 12, 1), 1, 0),
+    }
+    assert "INTERVAL '1' MONTH" not in got._jdf.queryExecution().toString()  # no row for each month
