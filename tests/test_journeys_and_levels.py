@@ -71,6 +71,15 @@ def test_prefix_heavy_hitters(spark, percent):
     assert numbers.prefix_heavy_hitters(accounts.limit(0), percent).count() == 0
 
 
+def test_pairs_of_numbers_with_repeated_digits_need_no_distinct(spark):
+    rows = spark.createDataFrame([("11",), ("111",), ("1",), ("",), ("112",), ("121",)], "number string")
+    got = numbers.one_error_pairs(rows)
+    assert sorted(map(tuple, got.collect())) == [
+        ("", "1"), ("1", "11"), ("11", "111"), ("11", "112"), ("11", "121"), ("111", "112"), ("111", "121"),
+    ]
+    assert "Aggregate" not in got._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_numbers_one_error_apart(spark):
     texts = ["12", "123", "132", "23", "1", "", "1123", "1 23", "+123", "aaaa", "aaa", "aaaaa", "ab", "ba", "é", "e", None]
     rows = [(i, i % 3, t, None) for i, t in enumerate(texts)] + [(100 + i, i, "123", None) for i in range(5)]
