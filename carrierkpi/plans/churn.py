@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.columns import ntz_literal, ntz_seconds_between
+from ..session import checkpoint_root
 from ..sources.tables import Sources
 
 DAY = 86400.0
@@ -115,6 +116,9 @@ def churn_risk_scoring(
     train = features(src, train_cutoff).join(labels(subs, train_cutoff, horizon_days), "mpaid", "left").na.fill(
         0.0, ["label"]
     )
+    # Fitting reads the rows several times; kept, they are built from the tables only once.
+    checkpoint_root(train.sparkSession)
+    train = train.checkpoint()
     if train.isEmpty():
         return features(src, cutoff).select("mpaid", F.lit(0.5).alias("churn_score"))
     model = Pipeline(
