@@ -1,10 +1,10 @@
 """Allowing or blocking URLs by host rules and by mined combinations of URL tokens.
 
 Host rules decide on the URLs that they cover. These verdicts are also the
-labels from which Spark's FP-growth mines combinations of URL tokens (top-level
-domain, site, parts of the path, ...) that go with one verdict. Combinations
-with enough support and confidence become rules for all other URLs, unless a
-smaller combination says the same at least as surely. An inverted index from
+labels from which combinations of URL tokens (top-level domain, site, parts of
+the path, ...) that go with one verdict are mined. Combinations with enough
+support and confidence become rules for all other URLs, unless a smaller
+combination says the same at least as surely. An inverted index from
 tokens to rules finds those that a URL fulfils; the surest decides.
 """
 
@@ -16,18 +16,15 @@ from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import pyarrow as pa
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..session import checkpoint_root
 from .tables import read_table
 
 SUPPORT = 0.002
 CONFIDENCE = 0.9
 
-#: Tokens of one URL from which combinations are mined. Their number doubles with each token.
-COMBINED = 12
-
 #: Verdicts of the page crawl, by host and beginning of the path.
 HOST_RULES = (
     ("com/", "allow"), ("example.com/en/", "block"), ("www.example.com/en/", "allow"), ("net/es/", "block"),
@@ -129,16 +126,57 @@ def pruned(found: Sequence[tuple[frozenset[str], str, float, float]]) -> list[tu
     return [(tokens, says) for tokens, says, _ in kept]
 
 
+def combinations(baskets: DataFrame, least: float) -> DataFrame:
+    """``tokens, urls, by_verdict``: combinations of two and more tokens that can say more than smaller ones.
+
+    ``baskets (tokens, verdict, urls)`` has sorted tokens and the number of URLs
+    with them. Combinations grow by one token a step. One is left out, with all
+    that contain it, if no verdict has ``least`` of its URLs, or if a part of it
+    has the same URLs or only URLs of one verdict: the part is then as sure and
+    has as much support. So tokens that always come together end a step, and
+    URLs may have any number of them.
+    """
+    checkpoint_root(baskets.sparkSession)
+    found = None
+    parts = None
+    grown = baskets.select("verdict", "urls", F.array().cast("array<string>").alias("tokens"), F.col("tokens").alias("rest"))
+    while True:
+        grown = grown.select("*", F.posexplode("rest").alias("at", "token")).select(
+            "verdict", "urls", F.concat("tokens", F.array("token")).alias("tokens"),
+            F.expr("slice(rest, at + 2, size(rest))").alias("rest"),
+        )
+        counts = grown.groupBy("tokens", "verdict").agg(F.sum("urls").alias("n")).groupBy("tokens").agg(
+            F.sum("n").alias("urls"), F.max("n").alias("most"),
+            F.map_from_entries(F.collect_list(F.struct("verdict", "n"))).alias("by_verdict"),
+        ).where(F.col("most") >= least)
+        if parts is not None:
+            # Each combination with one token left out must be among those of the step before, with more URLs.
+            without = F.explode(F.transform("tokens", lambda t: F.array_remove("tokens", t))).alias("part")
+            fewer = counts.select("tokens", "urls", without).join(parts, "part").where("urls < part_urls")
+            whole = fewer.groupBy("tokens").agg(F.count(F.lit(1)).alias("parts")).where(F.col("parts") == F.size("tokens"))
+            counts = counts.join(whole.select("tokens"), "tokens")
+        counts = counts.checkpoint()
+        if parts is not None:
+            found = counts if found is None else found.union(counts)
+        mixed = counts.where("most < urls")
+        if found is not None and mixed.isEmpty():
+            return found.select("tokens", "urls", "by_verdict")
+        parts = mixed.select(F.col("tokens").alias("part"), F.col("urls").alias("part_urls"))
+        # What is left of URLs is often equal: one row for each rest.
+        grown = grown.where(F.size("rest") > 0).join(mixed.select("tokens"), "tokens", "left_semi").groupBy(
+            "verdict", "tokens", "rest"
+        ).agg(F.sum("urls").alias("urls")).checkpoint()
+
+
 def learn(labels: DataFrame, support: float = SUPPORT, confidence: float = CONFIDENCE) -> TokenRules:
     """Mine token rules from ``labels (url, verdict)``.
 
     Each distinct URL counts once. Spark first counts every token with every
     verdict. This gives all rules of one token, and says which tokens can be
-    part of larger ones: rare tokens can't, and those that always go with one
-    verdict need no others beside them. Of the rest, a URL's ``COMBINED``
-    tokens that tell most about the verdict are mined for combinations, so the
-    number of rules is bounded by ``support``, however long URLs are. The
-    default verdict is ``allow``, also where nothing could be mined.
+    part of larger ones: rare tokens can't, and those that all URLs have or that
+    always go with one verdict add nothing. All others are mined for
+    :func:`combinations`. The default verdict is ``allow``, also where nothing
+    could be mined.
     """
 
     @F.arrow_udf("array<string>")
@@ -146,34 +184,30 @@ def learn(labels: DataFrame, support: float = SUPPORT, confidence: float = CONFI
         return pa.array([url_tokens(u.as_py()) for u in urls], pa.list_(pa.string()))
 
     known = labels.where("url IS NOT NULL AND verdict IS NOT NULL").groupBy("url").agg(F.min("verdict").alias("verdict"))
-    shares = {r.verdict: r["count"] for r in known.groupBy("verdict").count().collect()}
-    urls = sum(shares.values())
+    urls = known.count()
     parts = known.select("verdict", tokens(F.col("url")).alias("tokens"))
     counted = parts.select("verdict", F.explode("tokens").alias("token")).groupBy("token", "verdict").count()
     often = counted.groupBy("token").agg(
         F.sum("count").alias("n"), F.map_from_entries(F.collect_list(F.struct("verdict", "count"))).alias("by_verdict")
-    ).where(F.col("n") >= support * urls).collect()
-
-    found: list[tuple[frozenset[str], str, float, float]] = []
-    tells: dict[str, float] = {}
-    for r in often:
-        sure = {v: n / r.n for v, n in r.by_verdict.items()}
-        found += [(frozenset([r.token]), v, c, r.by_verdict[v] / urls) for v, c in sure.items()
-                  if c >= confidence and r.by_verdict[v] >= support * urls]
-        if max(sure.values()) < 1:
-            # How far the verdicts of the token's URLs are from those of all, in standard deviations.
-            tells[r.token] = max(abs(sure.get(v, 0) - n / urls) for v, n in shares.items()) * r.n**0.5
+    ).where(F.array_max(F.map_values("by_verdict")) >= support * urls).collect()
 
-    @F.arrow_udf("array<string>")
-    def telling(lists: pa.Array) -> pa.Array:
-        kept = ([t for t in x.as_py() if t in tells] for x in lists)
-        return pa.array([sorted(x, key=lambda t: (-tells[t], t))[:COMBINED] for x in kept], pa.list_(pa.string()))
-
-    baskets = parts.select(F.concat(telling(F.col("tokens")), F.array(F.concat(F.lit("verdict="), "verdict"))).alias("items"))
-    model = FPGrowth(itemsCol="items", minSupport=support, minConfidence=confidence).fit(baskets)
-    rules = model.associationRules.where(F.col("consequent")[0].startswith("verdict=") & (F.size("antecedent") > 1))
-    rows = rules.select("antecedent", "consequent", "confidence", "support").collect()
-    found += [(frozenset(r.antecedent), r.consequent[0].removeprefix("verdict="), r.confidence, r.support) for r in rows]
+    def rules(some: frozenset[str], n: int, by_verdict: dict[str, int]) -> list[tuple[frozenset[str], str, float, float]]:
+        return [(some, v, c / n, c / urls) for v, c in by_verdict.items() if c >= support * urls and c / n >= confidence]
+
+    found = [x for r in often for x in rules(frozenset([r.token]), r.n, r.by_verdict)]
+    mixed = {r.token for r in often if max(r.by_verdict.values()) < r.n < urls}
+    if len(mixed) > 1:
+
+        @F.arrow_udf("array<string>")
+        def combined(lists: pa.Array) -> pa.Array:
+            return pa.array([sorted(mixed.intersection(x.as_py())) for x in lists], pa.list_(pa.string()))
+
+        baskets = parts.select("verdict", combined(F.col("tokens")).alias("tokens")).groupBy("tokens", "verdict").agg(
+            F.count(F.lit(1)).alias("urls")
+        )
+        sure = F.array_max(F.map_values("by_verdict")) / F.col("urls") >= confidence
+        for r in combinations(baskets, support * urls).where(sure).collect():
+            found += rules(frozenset(r.tokens), r.urls, r.by_verdict)
     return TokenRules(pruned(found))
 
 

@@ -51,6 +51,21 @@ def test_parts_far_into_a_url_are_learned(spark):
     assert rules.verdict("http://new.net/k/l/m/good") == "allow"
 
 
+def test_every_token_of_a_long_url_can_be_combined(spark):
+    # Either part of the path alone says nothing; each of the fourteen query keys says a little.
+    keys = "&".join(f"{k}=1" for k in "abcdefghijklmn")
+    labels = []
+    for i in range(200):
+        buy, pills = i % 2 == 0, i // 2 % 2 == 0
+        query = keys if buy != pills or i % 5 < 3 else ""
+        url = f"http://s{i}.shop.org/{'buy' if buy else 'see'}/{'pills' if pills else 'books'}?{query}"
+        labels.append((url, "block" if buy == pills else "allow"))
+    rules = url_rules.learn(spark.createDataFrame(labels, "url string, verdict string"), support=0.15)
+    assert len(rules.rules) == 4
+    assert rules.verdict(f"https://new.net/buy/pills?{keys}") == rules.verdict(f"https://new.net/see/books?{keys}") == "block"
+    assert rules.verdict("https://new.net/buy/books") == "allow"
+
+
 def test_rules_equal_counting_every_combination(spark):
     labels = {f"http://{a}.{b}.org/{c}/{d}": "block" if (a, c) == ("m", "p") or d == "7x" and i % 3 else "allow"
               for i, (a, b, c, d) in enumerate((a, b, c, d) for a in "mn" for b in "stu" for c in "pqr" for d in ("7x", "y", "z"))}
