@@ -124,19 +124,29 @@ def counts_by_month(
         for i, period in enumerate(periods):
             mask = mask.bitwiseOR(F.when(m.rule(profile, period), F.lit(1 << i).cast("bigint")).otherwise(F.lit(0).cast("bigint")))
         masks.append(mask)
-    kinds = sorted({m.key for m in metrics})
     groups = [f"_g{i}" for i in range(len(by))]
+    marked = rows.select(
+        *sorted({m.key for m in metrics}), *[c.alias(g) for c, g in zip(by, groups)],
+        *[m.alias(f"_m{i}") for i, m in enumerate(masks)],
+    )
+    months = F.array(*[F.struct(p.month().alias("month"), F.lit(1 << i).cast("bigint").alias("_bit")) for i, p in enumerate(periods)])
+    return counts_of_marked(marked, groups, metrics, months)
+
+
+def counts_of_marked(marked: DataFrame, groups: Sequence[str], metrics: Sequence[Metric], months: Column) -> DataFrame:
+    """The columns of ``long_counts`` per group and month, from rows with one number of month bits per metric (``_m0``, ...).
+
+    ``months`` is an array of ``(month, _bit)``, which may depend on the group.
+    """
     copies = F.explode(F.array(*[
         F.struct(
             F.lit(kind).alias("_kind"), F.col(kind).cast("string").alias("_key"),
             *[F.col(f"_m{i}") if m.key == kind else F.lit(0).cast("bigint").alias(f"_m{i}") for i, m in enumerate(metrics)],
         )
-        for kind in kinds
+        for kind in sorted({m.key for m in metrics})
     ]))
-    marked = rows.select(*kinds, *[c.alias(g) for c, g in zip(by, groups)], *[m.alias(f"_m{i}") for i, m in enumerate(masks)])
     keys = marked.select(*groups, copies.alias("_copy")).select(*groups, "_copy.*")
     keys = keys.groupBy(*groups, "_kind", "_key").agg(*[F.bit_or(f"_m{i}").alias(f"_m{i}") for i in range(len(metrics))])
-    months = F.array(*[F.struct(p.month().alias("month"), F.lit(1 << i).cast("bigint").alias("_bit")) for i, p in enumerate(periods)])
     aggs = []
     for i in range(len(metrics)):
         passed = F.col(f"_m{i}").bitwiseAND(F.col("_bit")) > 0

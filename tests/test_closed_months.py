@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 from pyspark.sql import Window
@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from carrierkpi.functions.columns import ntz_literal
 from carrierkpi.functions.period import add_months, local_midnight_epoch, month_period
 from carrierkpi.plans import closed_months, reports
+from carrierkpi.profile import LONG_PROFILE
 from carrierkpi.sources import schemas
 from carrierkpi.sources.tables import Sources, load_sources, read_source, table_path
 
@@ -43,3 +44,15 @@ def test_equals_the_report_on_the_tables_of_that_time(spark, request, where):
         month = add_months(first, n)
         want |= {tuple(r) for r in reports.long_report(tables_at_close(src, log, month), month_period(month)).collect()}
     assert got == want and want
+
+
+def test_a_number_is_held_once_a_year_and_counted_every_month(spark):
+    accounts = spark.createDataFrame([(1, None, "591", "x"), (2, None, "591", "x"), (3, None, None, "x")], schemas.ACCOUNTS)
+    accounts = accounts.withColumn("partner", F.lit(LONG_PROFILE.partner))
+    begin, end = datetime(2021, 11, 3), datetime(2024, 2, 1)
+    rows = [(i, i, begin, end, None, 1, 1, begin) for i in (1, 2, 3)]
+    src = Sources(accounts, spark.createDataFrame(rows, schemas.SUBSCRIPTIONS), None)
+    got = closed_months.chargeable_as_closed(src, date(2024, 6, 1))
+    months = [add_months(date(2021, 11, 1), n) for n in range(28)]
+    assert {tuple(r) for r in got.collect()} == {(m, *x) for m in months for x in (("591", 1), (None, 0))}
+    assert "hashpartitioning(closed_month" not in got._jdf.queryExecution().toString()
