@@ -29,9 +29,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from ..functions.columns import partner_code, phone_prefix
 from ..functions.period import Period
+from ..functions.predicates import of_partner
 from ..operators.joins import with_users
 from ..plans.metrics import LONG, LONG_METRICS, Metric, base_filter
 from ..profile import LONG_PROFILE, Profile
+from ..session import checkpoint_root
 from ..sources import schemas
 
 
@@ -43,11 +45,9 @@ def subscription_stream(spark: SparkSession, landing: str, max_files_per_trigger
     return reader.parquet(landing)
 
 
-def _enriched(stream: DataFrame, accounts: DataFrame, users: DataFrame | None) -> DataFrame:
-    """Stream-static join of arriving rows to their account (and user)."""
-    subs = stream.withColumnRenamed("id", "sub_id")
-    rows = subs.join(accounts, F.col("mpaid") == F.col("id"), "inner")
-    return with_users(rows, users) if users is not None else rows
+def _enriched(stream: DataFrame, accounts: DataFrame) -> DataFrame:
+    """Stream-static join of arriving rows to their account."""
+    return stream.withColumnRenamed("id", "sub_id").join(accounts, F.col("mpaid") == F.col("id"), "inner")
 
 
 def metric_tuples(
@@ -59,8 +59,12 @@ def metric_tuples(
     ``key`` is the counted column as text (NULL kept), so a group whose rows
     all lack a key is still present, with a count of 0.
     """
-    needs_users = any(m.needs_users for m in metrics)
-    rows = _enriched(stream, accounts, users if needs_users else None).where(base_filter(profile))
+    known = accounts.where(of_partner(profile.partner))
+    if any(m.needs_users for m in metrics):
+        # Joined and stored once, not in every micro-batch.
+        checkpoint_root(accounts.sparkSession)
+        known = with_users(known, users).checkpoint()
+    rows = _enriched(stream, known).where(base_filter(profile))
     tagged = F.array(
         *[
             F.when(m.rule(profile, period), F.struct(F.lit(m.label).alias("metric"), F.col(m.key).cast("string").alias("key")))
@@ -122,7 +126,7 @@ def daily_tuples(rows: DataFrame, accounts: DataFrame, day_column: str) -> DataF
 
     Rows join their account (inner); accounts without a partner are left out.
     """
-    known = _enriched(rows.where(F.col(day_column).isNotNull()), accounts.where(F.col("partner").isNotNull()), None)
+    known = _enriched(rows.where(F.col(day_column).isNotNull()), accounts.where(F.col("partner").isNotNull()))
     day = F.to_date(F.col(day_column))
     return known.select(
         F.trunc(day, "month").alias("month"), day.alias("day"), partner_code().alias("partner_code"), "mpaid",
